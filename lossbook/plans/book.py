@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossbook.models.scorecard import Scorecard
 from lossbook.operators import portfolio
 from lossbook.operators.evidence import Cuts, analyst_cuts
 from lossbook.operators.provisioning import provision
@@ -19,6 +18,7 @@ MONTH_ENDS = (date(2024, 10, 31), date(2024, 11, 30), date(2024, 12, 31))
 RUN_DATE = MONTH_ENDS[-1]
 
 SCORED_BOOK = (LOANS, BORROWERS, PREDICTIONS)
+MODELLING_BOOK = (LOANS, BORROWERS, FEATURE_CUTS)
 
 
 def loans_with_borrowers(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,3 @@ def provisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def cuts(spark: SparkSession, folder: str) -> Cuts:
     return analyst_cuts(read_table(spark, folder, FEATURE_CUTS))
-
-
-def scorecard(spark: SparkSession, folder: str) -> Scorecard:
-    return Scorecard.fit(loans_with_borrowers(spark, folder), cuts(spark, folder))

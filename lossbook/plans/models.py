@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.jobs.features import build_woe_dataset
-from lossbook.jobs.predictions import train_and_score
+from lossbook.jobs.predictions import fit_scorecard, train_and_score
 from lossbook.models import evaluation, recalibration
 from lossbook.models.boosted import BoostedModel, fit_boosted
 from lossbook.models.logistic import LogisticModel, fit_logistic
@@ -55,13 +55,14 @@ def boosted_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def scorecard_table(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard fitted on all loans: base points, and the points that each bin adds."""
-    return book.scorecard(spark, folder).table().drop("lower_bound", "upper_bound")
+    scorecard = Scorecard.fit(book.loans_with_borrowers(spark, folder), book.cuts(spark, folder))
+    return scorecard.table().drop("lower_bound", "upper_bound")
 
 
 def score_new_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loans that a load would add, scored with a scorecard that was saved from the stored book."""
-    warehouse = Warehouse.trial_copy(spark, folder)
-    book.scorecard(spark, folder).save(warehouse)
+    warehouse = Warehouse.trial_copy(spark, folder, *book.MODELLING_BOOK)
+    fit_scorecard(warehouse)
     feed, borrower_feed, borrowers, loans = read_tables(spark, folder, LOAN_FEED, BORROWER_FEED, BORROWERS, LOANS)
     screened = loading.screen_loans(feed, loading.borrowers_after_load(borrower_feed, borrowers))
     arrivals = loading.new_loans(screened, loans).where("borrower_code IS NOT NULL")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.jobs.predictions import fit_scorecard
 from lossbook.plans import book
 from lossbook.sources.inputs import stream_table
 from lossbook.sources.schemas import (
@@ -30,8 +31,8 @@ def stream_loan_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_loan_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """PD and points of each arriving loan of a stored borrower, from a scorecard saved beforehand."""
-    warehouse = Warehouse.trial_copy(spark, folder, BORROWERS)
-    book.scorecard(spark, folder).save(warehouse)
+    warehouse = Warehouse.trial_copy(spark, folder, *book.MODELLING_BOOK)
+    fit_scorecard(warehouse)
     loans.start_loan_scoring(warehouse, stream_table(spark, folder, LOAN_FEED)).awaitTermination()
     return warehouse.read(loans.LOAN_SCORES)
 

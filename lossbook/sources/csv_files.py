@@ -7,8 +7,14 @@ from pyspark.sql.types import StructType
 
 from lossbook.sources.files import Files
 
-# Quotes are doubled as in RFC 4180, and outer white space belongs to the value.
-DIALECT = dict(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+# Quotes are doubled as in RFC 4180, no other character escapes, and outer white space belongs to the value.
+DIALECT = dict(
+    header=True,
+    escape='"',
+    charToEscapeQuoteEscaping='"',
+    ignoreLeadingWhiteSpace=False,
+    ignoreTrailingWhiteSpace=False,
+)
 
 # Values may span lines, so one file is read by one task. This keeps a file to a few hundred megabytes.
 ROWS_PER_FILE = 1_000_000
