@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lossbook.jobs.base import job
-from lossbook.operators.joins import broadcast_if_small, lookup
+from lossbook.operators.joins import lookup
 from lossbook.operators.servicing import latest_reports, with_reported_values
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.schemas import BORROWERS, LOANS, SNAPSHOT
 from lossbook.sources.scratch import materialize
+from lossbook.sources.sizes import sized_join
 from lossbook.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ def apply_loan_updates(warehouse: Warehouse, updates: DataFrame, policy: Provisi
     The loan table does not record when a value was reported, so pass all of a period's messages together.
     """
     warehouse.require(LOANS)
-    reported = warehouse.read(LOANS).join(broadcast_if_small(latest_reports(updates)), "loan_code", "left")
+    reported = sized_join(warehouse.read(LOANS), latest_reports(updates), "loan_code", "left")
     warehouse.replace(LOANS, with_reported_values(reported, policy))
 
 
@@ -34,9 +35,10 @@ def remove_borrowers(warehouse: Warehouse, requests: DataFrame) -> None:
     warehouse.require(BORROWERS, LOANS)
     borrowers, loans = warehouse.read(BORROWERS), warehouse.read(LOANS)
     codes = requests.select("borrower_code").distinct()
-    leaving = materialize(borrowers.join(codes, "borrower_code", "left_semi").select("borrower_id"))
+    leaving = materialize(sized_join(borrowers, codes, "borrower_code", "left_semi").select("borrower_id"))
     if warehouse.exists(SNAPSHOT):
-        their_loans = lookup(loans, leaving, "borrower_id", "loan_id", "left_semi").select("loan_id")
-        warehouse.replace(SNAPSHOT, warehouse.read(SNAPSHOT).join(their_loans, "loan_id", "left_anti"))
+        # Once written, these ids have a known size, which usually spares the snapshot a shuffle.
+        theirs = materialize(lookup(loans, leaving, "borrower_id", "loan_id", "left_semi").select("loan_id"))
+        warehouse.replace(SNAPSHOT, sized_join(warehouse.read(SNAPSHOT), theirs, "loan_id", "left_anti"))
     warehouse.replace(LOANS, lookup(loans, leaving, "borrower_id", "loan_id", "left_anti"))
-    warehouse.replace(BORROWERS, borrowers.join(leaving, "borrower_id", "left_anti"))
+    warehouse.replace(BORROWERS, sized_join(borrowers, leaving, "borrower_id", "left_anti"))

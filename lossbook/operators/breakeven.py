@@ -23,7 +23,8 @@ from lossbook.functions.numeric import money_sum
 from lossbook.operators.provisioning import provision
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.inputs import literal_frame
-from lossbook.sources.scratch import reusable
+from lossbook.sources.scratch import materialize
+from lossbook.sources.sizes import spread
 
 # Haircuts are tried in steps of 1 / STEPS.
 STEPS = 10_000
@@ -42,8 +43,8 @@ def breakeven_haircut(
     ``haircut`` and ``stressed_ecl`` are null where no haircut does.
     """
     weight = impairment.default_weight(F.col("ifrs9_stage"), F.col("pd_12m"), F.col("pd_lifetime"))
-    loans = reusable(
-        provision(scored_loans, policy).select(
+    loans = materialize(
+        provision(spread(scored_loans), policy).select(
             "ifrs9_stage", "ead", "collateral_value", "ecl_amount", weight.alias("weight")
         )
     )
@@ -72,7 +73,8 @@ def breakeven_haircut(
 def _bends(loans: DataFrame, policy: ProvisionPolicy) -> DataFrame:
     """Per stage, a list with at most one entry per step: how the unrounded total's line changes there."""
     ead, collateral = F.col("ead").cast("double"), F.col("collateral_value").cast("double")
-    at_floor, at_cap = (1 - F.try_divide(ead * float(1 - lgd), collateral) for lgd in (policy.lgd_floor, policy.lgd_cap))
+    at_floor = 1 - F.try_divide(ead * float(1 - policy.lgd_floor), collateral)
+    at_cap = 1 - F.try_divide(ead * float(1 - policy.lgd_cap), collateral)
     slope = F.col("weight").cast("double") * collateral
     start = F.lit(float(policy.haircut))
     ends = F.array(

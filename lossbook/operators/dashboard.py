@@ -9,6 +9,7 @@ from lossbook.functions.impairment import STAGE_NAMES, is_impaired
 from lossbook.functions.numeric import money_sum
 from lossbook.operators.joins import lookup
 from lossbook.operators.provisioning import coverage, provision_totals
+from lossbook.sources.sizes import sized_join
 
 
 def staging_matrix(
@@ -24,7 +25,7 @@ def staging_matrix(
             money_sum(F.when(in_stage, F.col("ead"))).alias(f"ead_stage{number}"),
             money_sum(F.when(in_stage, F.col("ecl_amount"))).alias(f"ecl_stage{number}"),
         ]
-    staged = snapshot.where(stage.isin(*STAGE_NAMES)).join(loans.select("loan_id", "borrower_id"), "loan_id")
+    staged = sized_join(snapshot.where(stage.isin(*STAGE_NAMES)), loans.select("loan_id", "borrower_id"), "loan_id")
     segments = borrowers.select("borrower_id", segment)
     return lookup(staged, segments, "borrower_id", "loan_id", keys_like=loans).groupBy(segment).agg(*cells)
 
@@ -33,7 +34,7 @@ def portfolio_totals(snapshot: DataFrame, loans: DataFrame) -> DataFrame:
     """One row of headline figures for the whole snapshot."""
     loan_count, *amounts = provision_totals()
     return (
-        snapshot.join(loans.select("loan_id", "borrower_id"), "loan_id", "left")
+        sized_join(snapshot, loans.select("loan_id", "borrower_id"), "loan_id", "left")
         .agg(
             loan_count,
             F.count_distinct("borrower_id").alias("borrower_count"),

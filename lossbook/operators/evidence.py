@@ -16,6 +16,7 @@ from lossbook.functions.numeric import step_function
 from lossbook.operators.joins import lookup
 from lossbook.policy import MODEL_FEATURES, WOE_SUFFIX, FeatureSet
 from lossbook.sources.inputs import literal_frame
+from lossbook.sources.scratch import settle
 
 # Each numeric feature's ascending bin limits. A value equal to a limit belongs to the bin above it.
 Cuts = Mapping[str, Sequence[Decimal]]
@@ -99,7 +100,7 @@ def woe_table(outcomes: DataFrame, cuts: Cuts, features: FeatureSet = MODEL_FEAT
         ],
         "feature_name string, value decimal(18,4), bin string, lower_bound decimal(14,4), upper_bound decimal(14,4)",
     )
-    counts = value_counts(coarsened(outcomes, cuts), features)
+    counts = settle(value_counts(coarsened(outcomes, cuts), features))
     goods, bads = evidence.smoothed(F.col("good_count")), evidence.smoothed(F.col("bad_count"))
     per_feature = counts.groupBy("feature_name").agg(F.sum(goods).alias("all_goods"), F.sum(bads).alias("all_bads"))
     all_goods, all_bads = F.col("all_goods"), F.col("all_bads")

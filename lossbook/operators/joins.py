@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.sources.sizes import input_bytes, is_small
+from lossbook.sources.sizes import input_bytes, is_small, shuffle_partitions, sized_join
 
 SALT = "_salt"
 
@@ -36,13 +36,31 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """The values that would each fill at least a quarter of an average shuffle partition."""
-        parts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
+        """The values that would each fill a quarter of an average shuffle partition; none in a small input."""
+        if is_small(rows):
+            return cls(key)
+        parts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
         share = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_SHARE))
         sample = rows.select(key).sample(share, seed=0).select(F.xxhash64(key).alias("hash"))
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(parts + 1))
         total = counts.pop(None, 0)
-        return cls(key, tuple(sorted(hashed for hashed, count in counts.items() if count * parts >= total)), parts)
+        return cls(key, tuple(hashed for hashed, count in counts.items() if count * parts >= total), parts)
+
+    @property
+    def join_columns(self) -> list[str]:
+        """What to join the two sides from :meth:`salted` on."""
+        return [self.key, SALT] if self.hashes else [self.key]
+
+    def salted(self, many: DataFrame, few: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
+        """Both sides of a join, prepared so that a hot key's rows in ``many`` go to several tasks.
+
+        The salt comes from the data, not from chance, so a task that is run again sends rows the same way.
+        """
+        if not self.hashes:
+            return many, few
+        # Equal numbers of different widths have different hashes.
+        few = few.withColumn(self.key, F.col(self.key).try_cast(many.schema[self.key].dataType))
+        return many.selectExpr("*", self.one_salt_sql(spread_by)), few.selectExpr("*", self.all_salts_sql())
 
     def one_salt_sql(self, spread_by: str) -> str:
         """Select item for the side with many rows per key: ``spread_by`` sends a hot row to one part."""
@@ -57,27 +75,6 @@ class HotKeys:
         return f"xxhash64({self.key}) IN ({listed})" if listed else "false"
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for broadcast if their inputs are small. They must not outgrow those inputs."""
-    return F.broadcast(rows) if is_small(rows) else rows
-
-
-def salted_join(
-    many: DataFrame, few: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner", also_on: tuple[str, ...] = ()
-) -> DataFrame:
-    """Join on ``hot.key``, with each hot key's rows in ``many`` spread over several tasks.
-
-    The salt comes from the data, not from chance, so a task that is run again sends its rows the same way.
-    """
-    on = [hot.key, *also_on]
-    if not hot.hashes:
-        return many.join(few, on, how)
-    # Equal numbers of different widths have different hashes.
-    few = few.withColumn(hot.key, F.col(hot.key).try_cast(many.schema[hot.key].dataType))
-    many, few = many.selectExpr("*", hot.one_salt_sql(spread_by)), few.selectExpr("*", hot.all_salts_sql())
-    return many.join(few, [*on, SALT], how).drop(SALT)
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -86,12 +83,12 @@ def lookup(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension: by broadcast if it is small, otherwise with the hot keys salted.
+    """Join facts to a dimension: by broadcast if either is small, otherwise with the hot keys salted.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` names a column that tells apart
     the facts of one key. Hot keys are sought in ``keys_like`` where that is cheaper to read than the facts.
     """
-    if is_small(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+    if is_small(dimension) or is_small(facts):
+        return sized_join(facts, dimension, key, how)
     hot = HotKeys.find(facts if keys_like is None else keys_like, key)
-    return salted_join(facts, dimension, hot, spread_by, how)
+    return sized_join(*hot.salted(facts, dimension, spread_by), hot.join_columns, how).drop(SALT)

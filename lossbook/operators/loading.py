@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from lossbook.functions.impairment import default_flag
 from lossbook.operators.joins import lookup
-from lossbook.operators.merging import first_per_key
+from lossbook.operators.merging import first_per_key, not_stored
 from lossbook.operators.validation import BORROWER_RULES, LOAN_RULES
 from lossbook.policy import BORROWER_FEATURES
-from lossbook.sources.scratch import reusable
+from lossbook.sources.scratch import materialize
 
 
 def new_borrowers(feed: DataFrame, borrowers: DataFrame) -> DataFrame:
     """For each code that is not stored, its first valid message, in stored types."""
     valid = BORROWER_RULES.accepted(BORROWER_RULES.screen(feed)).drop("received_at")
-    first = first_per_key(valid, ["borrower_code"], ["feed_id"])
-    return first.join(borrowers.select("borrower_code"), "borrower_code", "left_anti")
+    return not_stored(first_per_key(valid, ["borrower_code"], ["feed_id"]), borrowers, "borrower_code")
 
 
 def borrowers_after_load(feed: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -63,18 +62,14 @@ def first_valid_loans(screened: DataFrame) -> DataFrame:
 
 def new_loans(screened: DataFrame, loans: DataFrame) -> DataFrame:
     """For each code that is not stored, its first valid message."""
-    return first_valid_loans(screened).join(loans.select("loan_code"), "loan_code", "left_anti")
+    return not_stored(first_valid_loans(screened), loans, "loan_code")
 
 
 def loan_outcomes(screened: DataFrame, loans: DataFrame) -> DataFrame:
     """What the load does with each message: 'loaded', 'repeat', 'already_stored' or a reject reason."""
-    messages = reusable(screened.select("feed_id", "loan_code", "reject_reason", "copy_count"))
-    loaded = (
-        messages.where("reject_reason IS NULL")
-        .groupBy("loan_code")
-        .agg(F.min("feed_id").alias("loaded_id"))
-        .join(loans.select("loan_code"), "loan_code", "left_anti")
-    )
+    messages = materialize(screened.select("feed_id", "loan_code", "reject_reason", "copy_count"))
+    first = messages.where("reject_reason IS NULL").groupBy("loan_code").agg(F.min("feed_id").alias("loaded_id"))
+    loaded = not_stored(first, loans, "loan_code")
     if_valid = (
         F.when(F.col("loaded_id").isNull(), "already_stored")
         .when(F.col("loaded_id") < F.col("feed_id"), "repeat")

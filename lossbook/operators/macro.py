@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.functions import scoring
+from lossbook.functions.impairment import STAGE_NAMES
 from lossbook.functions.numeric import money_sum
 from lossbook.operators.merging import last_per_key
 from lossbook.operators.provisioning import provision, provision_totals
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.inputs import literal_frame
+from lossbook.sources.scratch import settle
+from lossbook.sources.sizes import spread
 
 INDICATORS = ("gdp_growth_pct", "unemployment_rate_pct", "ecb_refi_rate_pct")
 
@@ -99,17 +102,16 @@ def scenario_ecl(
     Loans are staged anew in every scenario. Losses grow faster in bad times than they shrink in good ones,
     which is why IFRS 9 asks for the weighted figure instead of the most likely one.
     """
-    factors = sorted({row.intensity_factor for row in outlook.collect()})
-    shifted = scored_loans.withColumn("intensity_factor", F.explode(F.lit(factors))).withColumns(
-        {name: _shifted(F.col(name), F.col("intensity_factor")) for name in ("pd_12m", "pd_lifetime")}
+    factors = F.lit(sorted({row.intensity_factor for row in outlook.collect()}))
+    shifted = (
+        spread(scored_loans)
+        .withColumn("intensity_factor", F.explode(factors))
+        .withColumns({name: _shifted(F.col(name), F.col("intensity_factor")) for name in ("pd_12m", "pd_lifetime")})
     )
-    by_stage = [F.count_if(F.col("ifrs9_stage") == stage).alias(f"loans_stage{stage}") for stage in (1, 2, 3)]
-    totals = provision(shifted, policy).groupBy("intensity_factor").agg(*by_stage, *provision_totals())
-    measures = totals.columns[1:]
-    per_scenario = (
-        outlook.join(literal_frame(outlook.sparkSession, totals.collect(), totals.schema), "intensity_factor")
-        .select(*outlook.columns, *measures)
-        .withColumn("weighted_ecl", F.expr("CAST(weight * total_ecl AS decimal(22,2))"))
+    by_stage = [F.count_if(F.col("ifrs9_stage") == stage).alias(f"loans_stage{stage}") for stage in STAGE_NAMES]
+    totals = settle(provision(shifted, policy).groupBy("intensity_factor").agg(*by_stage, *provision_totals()))
+    per_scenario = outlook.join(totals, "intensity_factor").selectExpr(
+        *outlook.columns, *totals.columns[1:], "CAST(weight * total_ecl AS decimal(22,2)) AS weighted_ecl"
     )
     weighted = per_scenario.groupBy(F.lit("weighted").alias("scenario"), "loan_count", "total_ead").agg(
         money_sum("weighted_ecl").alias("total_ecl")

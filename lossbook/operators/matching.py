@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.operators.joins import HotKeys, lookup, salted_join
-from lossbook.sources.sizes import is_small
+from lossbook.operators.joins import SALT, HotKeys, lookup
 
 # A loan and a borrower message belong together if they are received at most this far apart.
 MATCH_DAYS = 7
@@ -44,11 +43,11 @@ def matched_pairs(loans: DataFrame, arrivals: DataFrame, days: int = MATCH_DAYS)
 
     own = slot("borrower_received_at")
     nearby = arrivals.withColumn("_slot", F.explode(F.sequence(own - 1, own + 1)))
-    hot = HotKeys("borrower_code") if is_small(loans) else HotKeys.find(loans, "borrower_code")
-    slotted = loans.withColumn("_slot", slot("loan_received_at"))
+    hot = HotKeys.find(loans, "borrower_code")
+    slotted, nearby = hot.salted(loans.withColumn("_slot", slot("loan_received_at")), nearby, "loan_feed_id")
     apart = f"INTERVAL {24 * days} HOURS"
     return (
-        salted_join(slotted, nearby, hot, "loan_feed_id", also_on=("_slot",))
+        slotted.join(nearby, [*hot.join_columns, "_slot"])
         .where(f"borrower_received_at BETWEEN loan_received_at - {apart} AND loan_received_at + {apart}")
-        .drop("_slot")
+        .drop("_slot", SALT)
     )

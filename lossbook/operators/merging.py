@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lossbook.operators.ordering import number_rows
 from lossbook.sources.schemas import Table
+from lossbook.sources.sizes import sized_join
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,6 +23,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(F.max(_packed(rows, key, order)).alias("row")).select(*key, "row.*")
 
 
+def not_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Of incoming rows, one per key, those whose key is new."""
+    return sized_join(incoming, stored.select(key), key, "left_anti")
+
+
 def stacked(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of DataFrames that have the same columns."""
     return reduce(DataFrame.unionByName, parts)
@@ -42,7 +48,7 @@ def upserted_rows(
     id above all stored ones, the present time and the values in ``on_insert``. New ids may have gaps.
     """
     initial = {table.id_column: F.col("_new_id"), "created_at": F.localtimestamp(), **(on_insert or {})}
-    matched = incoming.join(stored.select(*table.key, *initial), list(table.key), "left")
+    matched = sized_join(incoming, stored.select(*table.key, *initial), table.key, "left")
     numbered = number_rows(matched, "_new_id", after=highest_id(stored.select(table.id_column)))
     is_new = F.col(table.id_column).isNull()
     filled = {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in initial.items()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lossbook.sources.inputs import literal_frame
@@ -25,21 +25,30 @@ def running_totals(rows: DataFrame, order: Column, measures: Sequence[str], by:
     """
     chunks = _ordered_chunks(rows, [*by, order])
     part = [*by, _CHUNK]
-    in_group = Window.partitionBy(*by).orderBy(_CHUNK)
-    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    in_group, in_part = Window.partitionBy(*by).orderBy(_CHUNK), Window.partitionBy(*part).orderBy(order)
+
+    def sums(prefix: str, window: WindowSpec, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {prefix + name: F.sum(name).over(frame) for name in measures}
+
+    # Only a chunk's first and last group can reach beyond it, so this has at most two rows per chunk.
+    across_chunks = (
         chunks.groupBy(*part)
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            *part,
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"running_{name}") for name in measures),
-            *(F.sum(name).over(whole).alias(f"overall_{name}") for name in measures),
-        )
+        .withColumns(sums("_earlier_", in_group, -1) | sums("_group_", in_group, Window.unboundedFollowing))
+        .withColumn("_chunks", F.count("*").over(Window.partitionBy(*by)))
+        .where("_chunks > 1")
+        .drop(*measures)
     )
-    so_far = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return chunks.join(offsets, part).withColumns(
-        {f"running_{name}": F.sum(name).over(so_far) + F.col(f"running_{name}") for name in measures}
+    return (
+        _chunk_per_task(chunks)
+        .withColumns(sums("_so_far_", in_part, Window.currentRow) | sums("_part_", in_part, Window.unboundedFollowing))
+        .join(F.broadcast(across_chunks), part, "left")
+        .selectExpr(
+            *rows.columns,
+            *(f"coalesce(_earlier_{name}, 0) + _so_far_{name} AS running_{name}" for name in measures),
+            *(f"coalesce(_group_{name}, _part_{name}) AS overall_{name}" for name in measures),
+        )
     )
 
 
@@ -58,7 +67,8 @@ def with_previous(rows: DataFrame, by: str, order: Sequence[str], value: str, na
     )
     in_chunk = Window.partitionBy(_CHUNK, by).orderBy(*order)
     previous = F.when(F.row_number().over(in_chunk) > 1, F.lag(value).over(in_chunk)).otherwise(F.col(name))
-    return chunks.join(F.broadcast(handed_on), [_CHUNK, by], "left").withColumn(name, previous).drop(_CHUNK)
+    continued = _chunk_per_task(chunks).join(F.broadcast(handed_on), [_CHUNK, by], "left")
+    return continued.withColumn(name, previous).drop(_CHUNK)
 
 
 def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
@@ -81,3 +91,8 @@ def _ordered_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     Range limits come from a sample, so the labels are written down before anything relies on them twice.
     """
     return materialize(rows.repartitionByRange(*order).withColumn(_CHUNK, F.spark_partition_id()))
+
+
+def _chunk_per_task(chunks: DataFrame) -> DataFrame:
+    """Give each chunk, which is one file, its own task. Hashing so few numbers would put several in one."""
+    return chunks.repartitionById(max(len(chunks.inputFiles()), 1), _CHUNK)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.evidence import loan_outcome, outcome_sums
-from lossbook.operators.joins import broadcast_if_small, lookup
+from lossbook.operators.joins import lookup
 from lossbook.policy import MODEL_FEATURES
+from lossbook.sources.sizes import sized_join
 
 IDENTIFIERS = ("loan_id", "borrower_code")
 LABEL = "is_defaulted"
@@ -25,7 +26,7 @@ def modelling_frame(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 def scored_borrowers(borrowers: DataFrame, predictions: DataFrame) -> DataFrame:
     """Borrowers beside their predictions; unscored borrowers drop out."""
-    return borrowers.join(predictions.drop("pred_id", "calc_date", "created_at"), "borrower_code")
+    return sized_join(borrowers, predictions.drop("pred_id", "calc_date", "created_at"), "borrower_code")
 
 
 def scored_loans(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -43,4 +44,4 @@ def scored_outcomes(loans: DataFrame, borrowers: DataFrame, predictions: DataFra
         .groupBy("borrower_id")
         .agg(*outcome_sums(), F.sum("current_balance").alias("total_ead"))
     )
-    return per_borrower.join(broadcast_if_small(scored_borrowers(borrowers, predictions)), "borrower_id")
+    return sized_join(per_borrower, scored_borrowers(borrowers, predictions), "borrower_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.scoring import is_probability
+from lossbook.operators.merging import not_stored
 from lossbook.operators.validation import FeedRules
 from lossbook.policy import STANDARD_SCALE, ScoreScale
 
@@ -27,27 +28,23 @@ def fault_counts(feed: DataFrame, rules: FeedRules) -> DataFrame:
     return feed.agg(columns.alias("columns")).select(F.lit(rules.feed.name).alias("table_name"), F.inline("columns"))
 
 
-def repeated_keys(rows: DataFrame, key: Column | str, id_column: str) -> DataFrame:
-    """Non-null key values held by several rows, with the number of rows and of different row ids."""
+def repeated_keys(rows: DataFrame, key: Column, message_id: str | None = None) -> DataFrame:
+    """Non-null key values held by several rows, with the number of rows and of versions.
+
+    Rows with the same ``message_id`` are copies of one version. Without it, every row is a version.
+    """
+    versions = F.count_distinct(message_id) if message_id else F.count("*")
     return (
-        rows.select(key, id_column)
-        .toDF("key_value", "row_id")
-        .where("key_value IS NOT NULL")
-        .groupBy("key_value")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("row_id").alias("version_count"))
-        .where("row_count > 1")
+        rows.groupBy(key.alias("key_value"))
+        .agg(F.count("*").alias("row_count"), versions.alias("version_count"))
+        .where("key_value IS NOT NULL AND row_count > 1")
     )
 
 
 def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Non-null foreign keys that no parent has. Counting first means that each is looked up once."""
-    return (
-        children.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count("*").alias("row_count"))
-        .join(parents.select(key), key, "left_anti")
-        .select(F.col(key).cast("string").alias("missing_key"), "row_count")
-    )
+    named = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
+    return not_stored(named, parents, key).selectExpr(f"string({key}) AS missing_key", "row_count")
 
 
 def acceptance_checks(

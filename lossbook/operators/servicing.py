@@ -17,6 +17,7 @@ from lossbook.functions.numeric import ratio
 from lossbook.operators.joins import lookup
 from lossbook.operators.ordering import with_previous
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
+from lossbook.sources.sizes import sized_join
 
 REPORTED_FIELDS = ("current_balance", "collateral_value", "days_past_due")
 
@@ -45,7 +46,7 @@ def with_message_counts(loans: DataFrame, updates: DataFrame) -> DataFrame:
     activity = updates.groupBy("loan_code").agg(
         F.count_distinct("update_id").alias("update_count"), F.max("event_time").alias("last_event_time")
     )
-    return loans.join(activity, "loan_code", "left").fillna({"update_count": 0})
+    return sized_join(loans, activity, "loan_code", "left").fillna({"update_count": 0})
 
 
 def loans_as_of(
@@ -53,7 +54,7 @@ def loans_as_of(
 ) -> DataFrame:
     """Each loan once per ``calc_date``, as the messages up to the end of that day leave it."""
     return with_reported_values(
-        loans.join(_reports_by_date(updates, dates, REPORTED_FIELDS), "loan_code", "left")
+        sized_join(loans, _reports_by_date(updates, dates, REPORTED_FIELDS), "loan_code", "left")
         .select("*", F.posexplode(F.lit(list(dates))).alias("_place", "calc_date"))
         .withColumn("reported", F.expr("reports[_place]"))
         .drop("reports", "_place"),
@@ -75,7 +76,7 @@ def roll_rates(
     )
     leaving = F.sum("loan_count").over(Window.partitionBy("month_end", "from_class"))
     return (
-        loans.join(_reports_by_date(updates, month_ends, ["days_past_due"]), "loan_code", "left")
+        sized_join(loans, _reports_by_date(updates, month_ends, ["days_past_due"]), "loan_code", "left")
         .groupBy(*classes)
         .count()
         .selectExpr(f"inline(array({moves}))", "count")

@@ -50,7 +50,9 @@ def ecl_quantiles(provisions: DataFrame, levels: Sequence[Decimal] = QUANTILE_LE
             F.expr(f"{_quantiles_sql('ecl_amount', levels, TAIL_ACCURACY)} AS ecls"),
         )
         .select("*", F.posexplode(F.lit(list(levels)).cast("array<decimal(4,3)>")).alias("place", "quantile_level"))
-        .selectExpr("ifrs9_stage", "quantile_level", "loan_count", "eads[place] AS ead_value", "ecls[place] AS ecl_value")
+        .selectExpr(
+            "ifrs9_stage", "quantile_level", "loan_count", "eads[place] AS ead_value", "ecls[place] AS ecl_value"
+        )
     )
 
 
@@ -81,7 +83,8 @@ def estimated_discrimination(scored_loans: DataFrame, by: str = "model_type", po
     for count in ("good_count", "bad_count"):
         totals[f"running_{count}"] = F.sum(count).over(whole.orderBy("pd_12m"))
         totals[f"overall_{count}"] = F.sum(count).over(whole)
-    return stand_ins.withColumns(totals).groupBy(*group).agg(*rank_measures()).withColumnRenamed("all_bads", "bad_count")
+    measured = stand_ins.withColumns(totals).groupBy(*group).agg(*rank_measures())
+    return measured.withColumnRenamed("all_bads", "bad_count")
 
 
 def distinct_borrowers(loans: DataFrame, policy: ProvisionPolicy = STANDARD_POLICY) -> DataFrame:

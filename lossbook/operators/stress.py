@@ -15,6 +15,7 @@ from lossbook.operators.portfolio import loans_with_borrowers, scored_borrowers
 from lossbook.operators.provisioning import provision, provision_totals
 from lossbook.operators.scores import as_predictions
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
+from lossbook.sources.sizes import spread
 
 HAIRCUTS = tuple(map(Decimal, ("0.00", "0.10", "0.20", "0.30", "0.40", "0.50")))
 PD_FACTORS = tuple(map(Decimal, ("1.00", "1.25", "1.50", "2.00", "3.00")))
@@ -36,7 +37,7 @@ def haircut_sensitivity(
         for haircut in haircuts
     ]
     return (
-        provision(scored_loans, policy)
+        provision(spread(scored_loans), policy)
         .groupBy("ifrs9_stage")
         .agg(*provision_totals(), F.array(*cases).alias("cases"))
         .select("*", F.inline("cases"))
@@ -56,7 +57,8 @@ def pd_stress(
 ) -> DataFrame:
     """Totals per factor and stage when every twelve-month PD is multiplied and the loans are staged anew."""
     stressed = (
-        scored_loans.withColumn("pd_factor", F.explode(F.lit(list(factors))))
+        spread(scored_loans)
+        .withColumn("pd_factor", F.explode(F.lit(list(factors))))
         .withColumn("pd_12m", scoring.stored_pd(clamp(F.col("pd_12m") * F.col("pd_factor"), 0, 1)))
         .withColumn("pd_lifetime", scoring.stored_lifetime_pd(F.col("pd_12m")))
     )

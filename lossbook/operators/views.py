@@ -12,7 +12,6 @@ from lossbook.functions.scoring import score_band_sql
 from lossbook.operators.joins import SALT, HotKeys
 from lossbook.operators.provisioning import TOP_EXPOSURES
 from lossbook.sources.schemas import BORROWERS, FEATURE_VALUES, LOANS, PREDICTIONS, SNAPSHOT, Table
-from lossbook.sources.sizes import is_small
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class View:
 
 def large_borrowers(loans: DataFrame) -> HotKeys:
     """The borrowers whose loans a view spreads over tasks. A view stays right when they change."""
-    return HotKeys("borrower_id") if is_small(loans) else HotKeys.find(loans, "borrower_id")
+    return HotKeys.find(loans, "borrower_id")
 
 
 def _rounded_quotient(dividend: str, divisor: str, digits: int) -> str:
@@ -69,7 +68,7 @@ PORTFOLIO_OVERVIEW = View(
            credit_score_bureau, loan_amount, interest_rate_pct, term_months, collateral_value,
            current_balance AS ead, days_past_due, is_defaulted, pd_12m, pd_lifetime, scorecard_points,
            ifrs9_stage, lgd, ecl_amount, {stage_name_sql("ifrs9_stage")} AS ifrs9_stage_name
-    FROM loans JOIN borrowers USING (borrower_id, {SALT}) LEFT JOIN provisions USING (loan_id)
+    FROM loans LEFT JOIN provisions USING (loan_id) JOIN borrowers USING (borrower_id, {SALT})
     """,
 )
 

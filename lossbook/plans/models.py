@@ -23,6 +23,8 @@ from lossbook.sources.schemas import BORROWER_FEED, BORROWERS, LOAN_FEED, LOANS,
 from lossbook.sources.scratch import materialize
 from lossbook.sources.warehouse import Warehouse
 
+_LOAN_PD = ("loan_id", "is_defaulted", "split", "pd_12m")
+
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each modelling loan's place in the 80/20 split that keeps the share of defaults."""
@@ -32,13 +34,13 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_pd(spark: SparkSession, folder: str) -> DataFrame:
     """Every loan's PD from the logistic model that is fitted on the train loans."""
     data = _SplitBook.of(spark, folder)
-    return data.loan_pds(data.logistic())
+    return data.logistic().score(data.encoded_loans()).select(*_LOAN_PD)
 
 
 def boosted_pd(spark: SparkSession, folder: str) -> DataFrame:
     """Every loan's PD from the boosted trees that are fitted on the train loans."""
     data = _SplitBook.of(spark, folder)
-    return data.loan_pds(data.boosted())
+    return data.boosted().score_loans(data.encoded_loans(), data.profiles).select(*_LOAN_PD)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,5 +126,5 @@ class _SplitBook(NamedTuple):
     def boosted(self) -> BoostedModel:
         return fit_boosted(self.profiles.where(TRAIN_ROWS), MODEL_FEATURES.encoded)
 
-    def loan_pds(self, model: LogisticModel | BoostedModel) -> DataFrame:
-        return model.score(encode(self.loans, self.bins)).select("loan_id", "is_defaulted", "split", "pd_12m")
+    def encoded_loans(self) -> DataFrame:
+        return encode(self.loans, self.bins)

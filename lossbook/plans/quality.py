@@ -18,6 +18,7 @@ from lossbook.sources.schemas import (
     PREDICTIONS,
     SCORE_FEED,
     SNAPSHOT,
+    STORED_TABLES,
 )
 
 # Each table's business key, as SQL. A borrower should have one score a day.
@@ -51,7 +52,8 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that occur more than once in a feed or stored table."""
     findings = []
     for table, key in BUSINESS_KEYS.items():
-        repeated = quality.repeated_keys(read_table(spark, folder, table), F.expr(key), table.id_column)
+        message_id = None if table in STORED_TABLES else table.id_column
+        repeated = quality.repeated_keys(read_table(spark, folder, table), F.expr(key), message_id)
         findings.append(repeated.select(F.lit(table.name).alias("table_name"), "*"))
     return stacked(findings)
 

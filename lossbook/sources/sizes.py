@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_TASKS_FOR_SMALL_INPUT = 4
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -14,7 +19,32 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """True if all inputs together lie within ``spark.sql.autoBroadcastJoinThreshold``."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """True if the inputs, cut into so many parts, lie within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return input_bytes(rows) <= limit * parts
+
+
+def sized_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in the cheapest way that the sizes of its inputs allow.
+
+    Neither side may outgrow its inputs, and ``right`` must have few rows per key.
+    """
+    on = [on] if isinstance(on, str) else list(on)
+    if is_small(right):
+        right = F.broadcast(right)
+    elif is_small(left):
+        # A small feed or batch picks its partners during the scan, so the large table is never shuffled.
+        right = right.join(F.broadcast(left.select(*on)), on, "left_semi")
+    elif is_small(right, parts=shuffle_partitions(right.sparkSession)):
+        right = right.hint("shuffle_hash")
+    return left.join(right, on, how)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among a few tasks before costly work on each row; one task would read it all."""
+    return rows.repartition(_TASKS_FOR_SMALL_INPUT) if is_small(rows) else rows

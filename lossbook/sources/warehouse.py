@@ -28,6 +28,7 @@ from lossbook.sources.files import Files
 from lossbook.sources.inputs import literal_frame, table_path
 from lossbook.sources.schemas import Table
 from lossbook.sources.scratch import scratch_path
+from lossbook.sources.sizes import sized_join
 
 # Appended folders are merged into one when a table has this many.
 MAX_FOLDERS = 32
@@ -54,7 +55,7 @@ class Manifest:
 
 def overlaid(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes, and the rows whose key they do not mention."""
-    return rows.join(changes.select(*key), list(key), "left_anti").unionByName(changes).select(*rows.columns)
+    return sized_join(rows, changes.select(*key), key, "left_anti").unionByName(changes).select(*rows.columns)
 
 
 class Warehouse:
@@ -126,7 +127,7 @@ class Warehouse:
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Of rows with distinct keys, add those whose key is not stored yet."""
-        self.append(table, rows.join(self.read(table).select(*table.key), list(table.key), "left_anti"))
+        self.append(table, sized_join(rows, self.read(table).select(*table.key), table.key, "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of those with the same key, usually without a rewrite."""

@@ -23,7 +23,8 @@ from lossbook.sources.schemas import (
     TIMESTAMP,
     Table,
 )
-from lossbook.sources.scratch import materialize
+from lossbook.sources.scratch import materialize, reusable
+from lossbook.sources.sizes import sized_join
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.runner import start_stream
 
@@ -73,14 +74,13 @@ def start_loan_load(warehouse: Warehouse, feed: DataFrame, every: str | None = N
         borrowers = warehouse.read(BORROWERS).select("borrower_code", "borrower_id")
         screened = materialize(loading.screen_loans(batch, borrowers))
         warehouse.insert_absent(REJECTED_LOANS, loading.rejected(screened))
+        first = loading.first_valid_loans(screened)
+        stored = warehouse.read(LOANS).select("loan_code", "loan_id", "created_at")
         sources = warehouse.read(LOAN_SOURCES).withColumnRenamed("feed_id", "standing_id")
-        winners = (
-            loading.first_valid_loans(screened)
-            .join(warehouse.read(LOANS).select("loan_code", "loan_id", "created_at"), "loan_code", "left")
-            .join(sources, "loan_code", "left")
-            # The last case completes a batch that stopped between the two writes below.
-            .where(f"loan_id IS NULL OR feed_id < standing_id OR batch = {number}")
-        )
+        with_stored = reusable(sized_join(first, stored, "loan_code", "left"))
+        # The last case completes a batch that stopped between the two writes below.
+        wins = f"loan_id IS NULL OR feed_id < standing_id OR batch = {number}"
+        winners = sized_join(with_stored, sources, "loan_code", "left").where(wins)
         loans = number_rows(winners, "new_id", after=highest_book_id(warehouse)).withColumns(
             {
                 "loan_id": F.coalesce("loan_id", "new_id"),
@@ -107,7 +107,7 @@ def start_loan_scoring(warehouse: Warehouse, feed: DataFrame, every: str | None
     def score(batch: DataFrame, _: int) -> None:
         borrowers = warehouse.read(BORROWERS).select("borrower_code", *BORROWER_FEATURES)
         loans = loading.valid_loans(loading.screen_loans(batch.where("borrower_code IS NOT NULL"), borrowers))
-        warehouse.insert_absent(LOAN_SCORES, scorecard.score(loans, spread_by="feed_id"))
+        warehouse.insert_absent(LOAN_SCORES, scorecard.score(reusable(loans), spread_by="feed_id"))
 
     return start_stream(warehouse, "loan_scoring", feed, score, every)
 
@@ -124,7 +124,7 @@ def start_borrower_match(
     def match(batch: DataFrame, _: int) -> None:
         loans = materialize(matching.loans_awaiting_borrowers(batch.where("is_loan"), warehouse.read(BORROWERS)))
         arrivals = matching.borrower_arrivals(batch.where("NOT is_loan"))
-        earlier_loans = warehouse.read(LOAN_ARRIVALS).join(loans, "loan_feed_id", "left_anti")
+        earlier_loans = sized_join(warehouse.read(LOAN_ARRIVALS), loans, "loan_feed_id", "left_anti")
         warehouse.insert_absent(LOAN_ARRIVALS, loans)
         warehouse.insert_absent(BORROWER_ARRIVALS, arrivals)
 

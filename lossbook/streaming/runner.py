@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lossbook.sources.schemas import Table
 from lossbook.sources.scratch import materialize, scratch_scope
 from lossbook.sources.warehouse import Warehouse
 
@@ -43,6 +44,11 @@ def start_stream(
         return writer.start()
 
 
+def keep_current(warehouse: Warehouse, table: Table, figures: DataFrame, every: str | None) -> StreamingQuery:
+    """Upsert the changing rows of a streaming aggregation into a table with the same key."""
+    return start_stream(warehouse, table.name, figures, lambda rows, _: warehouse.upsert(table, rows), every)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep state in RocksDB, not on the heap, unless the session says otherwise."""

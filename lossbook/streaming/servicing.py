@@ -24,8 +24,9 @@ from lossbook.sources.schemas import (
     Table,
 )
 from lossbook.sources.scratch import reusable
+from lossbook.sources.sizes import sized_join
 from lossbook.sources.warehouse import Warehouse
-from lossbook.streaming.runner import start_stream
+from lossbook.streaming.runner import keep_current, start_stream
 
 LIVE_PROVISIONS = Table(
     "live_provisions", dict(loan_id=BIGINT, last_event_time=TIMESTAMP, **LOAN_PROVISION), key=("loan_id",)
@@ -56,7 +57,8 @@ def start_provision_refresh(
     warehouse.require(LOANS, BORROWERS, PREDICTIONS)
 
     def refresh(reports: DataFrame, _: int) -> None:
-        loans = reusable(servicing.with_reported_values(warehouse.read(LOANS).join(reports, "loan_code"), policy))
+        reported = sized_join(warehouse.read(LOANS), reports, "loan_code")
+        loans = reusable(servicing.with_reported_values(reported, policy))
         scored = scored_loans(loans, warehouse.read(BORROWERS), warehouse.read(PREDICTIONS))
         warehouse.upsert(LIVE_PROVISIONS, provision(scored, policy))
 
@@ -87,5 +89,4 @@ def start_default_alerts(
 
 def start_daily_arrears(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each event day's message volume, reported arrears and late arrivals current."""
-    days = servicing.daily_arrears(updates.dropDuplicates(["update_id"]))
-    return start_stream(warehouse, "daily_arrears", days, lambda rows, _: warehouse.upsert(DAILY_ARREARS, rows), every)
+    return keep_current(warehouse, DAILY_ARREARS, servicing.daily_arrears(updates.dropDuplicates(["update_id"])), every)

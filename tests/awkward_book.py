@@ -17,7 +17,8 @@ from tests.support import write_parquet
 
 FEED_FILES = 3
 
-ODD_CODES = ["", " ", " B7", "B7 ", "b7", 'B"7', "B,7", "B\n7", "B\r\n7", "B\\", "#B7", "null", "Bé", "Bé", "😀" * 20]
+ODD_CODES = ["", " ", " B7", "B7 ", "b7", 'B"7', "B,7", "B\n7", "B\r\n7", "B\\", "#B7", "null"]
+ODD_CODES += ["Bé", "Bé", "😀" * 20]
 BORROWER_CODES = [f"B{number}" for number in range(285)] + ODD_CODES
 NEW_BORROWER_CODES = [f"N{number}" for number in range(30)] + ["n1", "N1 "]
 LOAN_CODES = [f"L{number}" for number in range(895)] + ["l1", "L1 ", 'L"1,\n', "Lé", "L😀"]

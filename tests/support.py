@@ -71,8 +71,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, or
         got, wanted = (sorted(rows, key=_exact_values) for rows in (got, wanted))
     for got_row, wanted_row in zip(got, wanted, strict=True):
         if got_row != wanted_row:
-            close = (pytest.approx(value, rel=1e-9, abs=1e-11) if isinstance(value, float) else value for value in wanted_row)
-            assert got_row == tuple(close)
+            assert got_row == tuple(map(_close_if_double, wanted_row))
 
 
 def assert_ids_extend(after: list[dict], before: list[dict], id_column: str, key: str) -> None:
@@ -93,5 +92,9 @@ def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
 
+def _close_if_double(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-11) if isinstance(value, float) else value
+
+
 def _exact_values(row: tuple) -> list[tuple]:
     return [(value is None, value) for value in row if not isinstance(value, float)]

@@ -55,7 +55,8 @@ def test_monotone_bins(spark, folder):
         for direction, classes in {"rising": (goods, bads), "falling": (bads, goods)}.items():
             rates = brute_force.isotonic_rates(*classes)
             cuts[direction] = [cut for place, cut in enumerate(candidates) if rates[place] != rates[place + 1]]
-            worth[direction] = brute_force.evidence(brute_force.bin_numbers(values, cuts[direction]), loans.bad).iv.sum()
+            numbers = brute_force.bin_numbers(values, cuts[direction])
+            worth[direction] = brute_force.evidence(numbers, loans.bad).iv.sum()
         best = max(worth, key=worth.get)
         assert set(rows.direction) == {best}
         assert_intervals(rows, values, loans.bad, cuts[best])

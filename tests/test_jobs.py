@@ -119,7 +119,8 @@ def test_a_stopped_removal_is_completed_by_the_next_run(spark, awkward, stocked)
 
 def test_provisioning_takes_its_haircut_and_date_and_drops_the_old_snapshot(awkward, stocked):
     provisions.provision_book(stocked, date(2025, 3, 31), ProvisionPolicy(haircut=Decimal("0.35")))
-    expected = f"SELECT loan_id, DATE '2025-03-31' AS calc_date, ecl_amount FROM ({book_sql.provisions_sql(haircut='0.35')})"
+    fresh = book_sql.provisions_sql(haircut="0.35")
+    expected = f"SELECT loan_id, DATE '2025-03-31' AS calc_date, ecl_amount FROM ({fresh})"
     assert_same(stocked.read(SNAPSHOT).select("loan_id", "calc_date", "ecl_amount"), run_sql(awkward, expected))
 
 
@@ -196,8 +197,9 @@ def test_full_run(spark, medium, warehouse, caplog):
     assert (overview.pd_lifetime.astype(float) - (1 - (1 - pds) ** 3)).abs().max() < 3e-6
     assert overview.scorecard_points.is_monotonic_decreasing
 
-    assert_same(warehouse.read(SNAPSHOT).drop("ecl_id", "created_at"), on_warehouse(warehouse, medium, provisions_sql.SNAPSHOT_SQL))
-    assert_same(spark.table("vw_feature_iv_rankings").drop("iv_id"), on_warehouse(warehouse, medium, features_sql.FEATURE_RANKING_SQL))
+    snapshot, ranking = warehouse.read(SNAPSHOT), spark.table("vw_feature_iv_rankings")
+    assert_same(snapshot.drop("ecl_id", "created_at"), on_warehouse(warehouse, medium, provisions_sql.SNAPSHOT_SQL))
+    assert_same(ranking.drop("iv_id"), on_warehouse(warehouse, medium, features_sql.FEATURE_RANKING_SQL))
     assert_ids_extend(records(warehouse.read(PREDICTIONS)), records(stored), "pred_id", "borrower_code")
     untouched = warehouse.read(PREDICTIONS).where(F.col("model_type") != predictions.MODEL_TYPE)
     assert untouched.count() > 0 and untouched.exceptAll(stored).isEmpty()
@@ -236,7 +238,8 @@ def test_a_stopped_period_end_run_leaves_whole_tables_and_then_completes(spark,
 
     for table, rows in written.items():
         assert_same(stocked.read(table), rows)
-    assert_same(stocked.read(PREDICTIONS).drop("pred_id", "created_at"), run_sql(awkward, loading_sql.MERGED_PREDICTIONS_SQL))
+    merged = run_sql(awkward, loading_sql.MERGED_PREDICTIONS_SQL)
+    assert_same(stocked.read(PREDICTIONS).drop("pred_id", "created_at"), merged)
     snapshot = stocked.read(SNAPSHOT).drop("ecl_id", "created_at")
     for rows, query in (
         (snapshot, provisions_sql.SNAPSHOT_SQL),
@@ -244,7 +247,8 @@ def test_a_stopped_period_end_run_leaves_whole_tables_and_then_completes(spark,
         (stocked.read(schemas.TOP_EXPOSURES_REPORT), provisions_sql.TOP_EXPOSURES_SQL),
     ):
         assert_same(rows, on_warehouse(stocked, awkward, query), ordered=rows is not snapshot)
-    assert_same(spark.table("vw_ifrs9_ecl_summary").select("total_ecl"), stocked.read(schemas.STAGING_REPORT).select("total_ecl"))
+    view, report = spark.table("vw_ifrs9_ecl_summary"), stocked.read(schemas.STAGING_REPORT)
+    assert_same(view.select("total_ecl"), report.select("total_ecl"))
 
     by_code = stocked.read(LOANS).select("loan_id", "loan_code").join(snapshot, "loan_id").drop("loan_id")
     assert_same(resume_after_stop(spark, awkward), by_code)

@@ -47,9 +47,8 @@ def test_only_inputs_of_a_known_small_size_count_as_small(spark):
 def test_running_totals_equal_a_plain_window(spark, large_data_plans, by):
     rows = spark.range(3000).selectExpr("id", "IF(id % 2 = 0, 0, id % 50) AS group", "id % 11 - 3 AS amount")
     whole = Window.partitionBy(*by)
-    expected = rows.withColumns(
-        {"running_amount": F.sum("amount").over(whole.orderBy(F.desc("id"))), "overall_amount": F.sum("amount").over(whole)}
-    )
+    running, overall = (F.sum("amount").over(window) for window in (whole.orderBy(F.desc("id")), whole))
+    expected = rows.withColumns({"running_amount": running, "overall_amount": overall})
     actual = running_totals(rows, F.desc("id"), ["amount"], by)
     assert_same(actual.select(*expected.columns), expected)
     assert largest_task_share(actual.where("running_amount IS NOT NULL")) < 1 / 3
@@ -73,7 +72,6 @@ def test_rows_keep_their_gapless_numbers(spark, size):
     "query",
     [
         features.information_value,
-        features.woe_table,
         features.approx_feature_quantiles,
         provisions.provision_cube,
         provisions.arrears_roll_rates,
@@ -88,6 +86,10 @@ def test_the_loans_are_scanned_once_and_stay_in_the_jvm(spark, awkward, large_da
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_the_evidence_table_does_not_return_to_the_loans_for_its_totals(spark, awkward, large_data_plans):
+    assert "fact_loans" not in executed_plan(features.woe_table(spark, awkward))
+
+
 def test_summaries_read_only_what_they_need(spark, small):
     plan = executed_plan(provisions.stage_triggers(spark, small))
     assert not any(column in plan for column in ("loan_code", "employment_status", "model_type", "created_at"))

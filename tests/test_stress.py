@@ -23,14 +23,8 @@ def defaulted_loans(spark, *balance_and_collateral: tuple[str, str]):
 
 
 def macro_records(spark, *rows: tuple[int, date, str, str]):
-    return frame(
-        spark,
-        MACRO,
-        [
-            dict(macro_id=number, record_date=day, gdp_growth_pct=Decimal(growth), unemployment_rate_pct=Decimal(jobless))
-            for number, day, growth, jobless in rows
-        ],
-    )
+    names = ("macro_id", "record_date", "gdp_growth_pct", "unemployment_rate_pct")
+    return frame(spark, MACRO, [dict(zip(names, (number, day, *map(Decimal, rates)))) for number, day, *rates in rows])
 
 
 @pytest.mark.parametrize(
