@@ -202,6 +202,13 @@ def _check(request: _Request) -> int:
     return 0 if all(check.passed for check in checks) else 1
 
 
+@_command("superseded", "--warehouse")
+def _superseded(request: _Request) -> None:
+    """List the folders of earlier table versions, for the storage's retention rules to expire."""
+    for folder in request.warehouse.superseded():
+        print(folder)
+
+
 @_command("sync", "--warehouse", "--connection", "--run-date", "--haircut")
 def _sync(request: _Request) -> None:
     """Score and provision a book that is kept in a relational database."""

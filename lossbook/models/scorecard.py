@@ -63,3 +63,19 @@ class Scorecard:
         scored = self.model.score(encode(loans, self.bins, self.features, spread_by))
         pd = F.col("pd_12m")
         return scored.withColumns({"pd_lifetime": lifetime_pd(pd), "scorecard_points": scorecard_points(pd)})
+
+    def reasons(self, loans: DataFrame, count: int = 3, scale: ScoreScale = STANDARD_SCALE) -> DataFrame:
+        """For each loan, the features that cost it the most points against their best bins, largest first."""
+        ranges = self.bins.groupBy("feature_name").agg(F.min("woe"), F.max("woe")).collect()
+        shortfalls = []
+        for name, lowest, highest in ranges:
+            points_per_woe = -scale.points_per_log_odds * self.model.coefficients[name + WOE_SUFFIX]
+            shortfall = points_per_woe * (F.col(name + WOE_SUFFIX) - (highest if points_per_woe > 0 else lowest))
+            shortfalls.append(F.struct(shortfall.alias("points"), F.lit(name).alias("feature_name")))
+        worst = F.slice(F.sort_array(F.array(*shortfalls)), 1, count)
+        return (
+            encode(loans, self.bins, self.features)
+            .select("loan_id", F.posexplode(worst).alias("place", "reason"))
+            .where("reason.points < 0")
+            .selectExpr("loan_id", "place + 1 AS reason_rank", "reason.feature_name", "-reason.points AS points_lost")
+        )

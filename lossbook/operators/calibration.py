@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.evidence import loan_count
-from lossbook.functions.numeric import ratio
+from lossbook.functions.numeric import clamp, ratio
+from lossbook.functions.scoring import score_band, stored_pd
 from lossbook.operators.discrimination import discrimination
 from lossbook.operators.evidence import as_outcomes
 
+# The 95% and 99.9% points of the standard normal distribution.
+AMBER_Z, RED_Z = 1.645, 3.090
+
 
 def expected_bads() -> Column:
     """Aggregate: the sum of the loans' PDs."""
@@ -44,6 +48,28 @@ def calibration_curve(outcomes: DataFrame, bucket_points: int = 20) -> DataFrame
     )
 
 
+def traffic_lights(outcomes: DataFrame) -> DataFrame:
+    """Per score band, whether there were more defaults than the PDs allow for: 'green', 'amber' or 'red'.
+
+    ``z_score`` is the excess in standard deviations, if loans default independently with their PDs limited
+    to [0, 1]. Real defaults cluster, so the test errs towards alarm.
+    """
+    pd, z_score = F.col("pd_12m"), F.col("z_score")
+    variance = F.sum(loan_count() * (pd * (1 - pd)).cast("double"))
+    light = F.when(z_score > RED_Z, "red").when(z_score > AMBER_Z, "amber").when(z_score.isNotNull(), "green")
+    return (
+        outcomes.withColumn("pd_12m", stored_pd(clamp(pd, 0, 1)))
+        .groupBy(score_band().alias("score_band"))
+        .agg(
+            F.sum(loan_count()).alias("loan_count"),
+            F.sum("bad_count").alias("bad_count"),
+            expected_bads().cast("decimal(20,6)").alias("expected_bads"),
+            ratio(F.sum("bad_count") - expected_bads(), F.sqrt(variance)).alias("z_score"),
+        )
+        .withColumn("light", light)
+    )
+
+
 def vintage_backtest(scored_loans: DataFrame) -> DataFrame:
     """Expected and observed defaults, Brier score and AUC per quarter of origination."""
     outcomes = as_outcomes(scored_loans).withColumn("quarter_start", F.trunc("origination_date", "quarter"))

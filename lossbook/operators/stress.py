@@ -1,4 +1,4 @@
-"""What provisions would be under other haircuts, PDs, horizons or models."""
+"""What provisions would be under other haircuts, PDs, horizons, models or default rules."""
 
 from __future__ import annotations
 
@@ -20,6 +20,9 @@ from lossbook.sources.sizes import spread
 HAIRCUTS = tuple(map(Decimal, ("0.00", "0.10", "0.20", "0.30", "0.40", "0.50")))
 PD_FACTORS = tuple(map(Decimal, ("1.00", "1.25", "1.50", "2.00", "3.00")))
 
+# A borrower is commonly taken to be in default once more than this share of their debt is.
+CONTAGION_SHARE = Decimal("0.20")
+
 
 def ecl_at_haircut(haircut: Decimal, policy: ProvisionPolicy = STANDARD_POLICY) -> Column:
     """The provision of an already staged loan under another haircut, which cannot change its stage."""
@@ -110,3 +113,28 @@ def challenger_provision(
             money_sum("ecl_amount").alias("challenger_ecl"),
         )
     )
+
+
+def default_contagion(
+    scored_loans: DataFrame, share: Decimal = CONTAGION_SHARE, policy: ProvisionPolicy = STANDARD_POLICY
+) -> DataFrame:
+    """The borrowers whose other loans would follow into stage 3 if default were judged per borrower.
+
+    That happens when more than ``share`` of what a borrower owes is in default. Each row has the loans that
+    would move, and their provision now and in stage 3.
+    """
+    ead, sound = F.col("ead"), F.col("ifrs9_stage") < 3
+    owed = F.greatest(ead, F.lit(0))
+    in_stage_3 = impairment.loss_if_default(ead, F.col("collateral_value"), policy).cast("decimal(12,2)")
+    return (
+        provision(scored_loans, policy)
+        .groupBy("borrower_code")
+        .agg(
+            money_sum(owed).alias("total_owed"),
+            money_sum(F.when(~sound, owed)).alias("owed_in_default"),
+            F.count_if(sound).alias("pulled_count"),
+            money_sum(F.when(sound, F.col("ecl_amount"))).alias("current_ecl"),
+            money_sum(F.when(sound, in_stage_3)).alias("pulled_ecl"),
+        )
+        .where((F.col("pulled_count") > 0) & (F.col("owed_in_default") > F.col("total_owed") * share))
+    )

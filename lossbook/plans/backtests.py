@@ -43,6 +43,11 @@ def calibration_curve(spark: SparkSession, folder: str) -> DataFrame:
     return calibration.calibration_curve(book.scored_outcomes(spark, folder))
 
 
+def pd_traffic_lights(spark: SparkSession, folder: str) -> DataFrame:
+    """Per score band, a test of whether the stored PDs understate the defaults that occurred."""
+    return calibration.traffic_lights(book.scored_outcomes(spark, folder))
+
+
 def vintage_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Expected and observed defaults, Brier score and AUC per origination quarter."""
     return calibration.vintage_backtest(book.scored_loans(spark, folder))

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries in :mod:`lossbook.plans.backtests`."""
 
-from lossbook.plans.book_sql import LATEST_MODEL_SCORES_SQL, SCORED_LOANS_SQL, ranking_power_sql
+from lossbook.plans.book_sql import LATEST_MODEL_SCORES_SQL, SCORED_LOANS_SQL, ranking_power_sql, score_band_sql
 
 LOANS_WITH_OUTSIDE_SCORES_SQL = f"""
 SELECT model_type, pd_12m, (is_defaulted = 1)::INT AS bad
@@ -38,6 +38,14 @@ SELECT (20 * floor(scorecard_points / 20))::INT AS bucket_start, count(*) AS loa
 FROM ({SCORED_LOANS_SQL}) GROUP BY ALL
 """
 
+TRAFFIC_LIGHTS_SQL = f"""
+SELECT {score_band_sql("scorecard_points")} AS score_band, count(*) AS loan_count, sum(bad)::BIGINT AS bad_count,
+       sum(p)::DECIMAL(20,6) AS expected_bads, sum(bad - p) / nullif(sqrt(sum(p * (1 - p))), 0) AS z_score,
+       CASE WHEN z_score > 3.090 THEN 'red' WHEN z_score > 1.645 THEN 'amber' WHEN z_score <= 1.645 THEN 'green'
+       END AS light
+FROM (SELECT *, least(greatest(pd_12m, 0), 1) AS p FROM ({SCORED_LOANS_SQL})) GROUP BY score_band
+"""
+
 VINTAGE_BACKTEST_SQL = f"""
 WITH dated AS (SELECT *, date_trunc('quarter', origination_date)::DATE AS quarter_start FROM ({SCORED_LOANS_SQL})),
 errors AS (

@@ -15,12 +15,12 @@ from lossbook.models.profiles import TRAIN_ROWS, encoded_profiles
 from lossbook.models.scorecard import Scorecard
 from lossbook.models.split import with_split
 from lossbook.operators import loading
-from lossbook.operators.evidence import coarsened, encode
+from lossbook.operators.evidence import Cuts, coarsened, encode
 from lossbook.plans import book
 from lossbook.policy import MODEL_FEATURES
 from lossbook.sources.inputs import read_table, read_tables
 from lossbook.sources.schemas import BORROWER_FEED, BORROWERS, LOAN_FEED, LOANS, PREDICTIONS
-from lossbook.sources.scratch import materialize
+from lossbook.sources.scratch import materialize, reusable
 from lossbook.sources.warehouse import Warehouse
 
 _LOAN_PD = ("loan_id", "is_defaulted", "split", "pd_12m")
@@ -61,6 +61,13 @@ def scorecard_table(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.table().drop("lower_bound", "upper_bound")
 
 
+def reason_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each loan scores no higher: the three features that cost it the most scorecard points."""
+    cuts = book.cuts(spark, folder)
+    loans = reusable(_coarse_loans(spark, folder, cuts))
+    return Scorecard.fit(loans, cuts).reasons(loans)
+
+
 def score_new_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loans that a load would add, scored with a scorecard that was saved from the stored book."""
     warehouse = Warehouse.trial_copy(spark, folder, *book.MODELLING_BOOK)
@@ -106,6 +113,12 @@ def recalibrate_pd(spark: SparkSession, folder: str) -> DataFrame:
     return recalibration.recalibrated(read_table(spark, folder, PREDICTIONS).select("borrower_code", "pd_12m"), model)
 
 
+def _coarse_loans(spark: SparkSession, folder: str, cuts: Cuts) -> DataFrame:
+    """The modelling loans with one value per bin, in which form they take little room for later passes."""
+    loans = book.loans_with_borrowers(spark, folder).select("loan_id", "is_defaulted", *MODEL_FEATURES.names)
+    return coarsened(loans, cuts)
+
+
 class _SplitBook(NamedTuple):
     """The split loans, the analysts' bins counted on all of them, and the encoded profiles of both parts."""
 
@@ -116,8 +129,7 @@ class _SplitBook(NamedTuple):
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> _SplitBook:
         cuts = book.cuts(spark, folder)
-        frame = book.loans_with_borrowers(spark, folder).select("loan_id", "is_defaulted", *MODEL_FEATURES.names)
-        loans = with_split(materialize(coarsened(frame, cuts)))
+        loans = with_split(materialize(_coarse_loans(spark, folder, cuts)))
         return cls(loans, *encoded_profiles(loans, cuts, by=["split"]))
 
     def logistic(self) -> LogisticModel:

@@ -11,6 +11,12 @@ from lossbook.plans.book_sql import (
 
 _MONTH_ENDS = ("2024-09-30", "2024-10-31", "2024-11-30", "2024-12-31")
 
+ECL_INPUTS_SQL = f"""
+SELECT loan_id, loan_code, borrower_code, annual_income, credit_score_bureau, loan_amount, current_balance,
+       collateral_value, days_past_due, is_defaulted, pd_12m, pd_lifetime, scorecard_points
+FROM ({SCORED_LOANS_SQL})
+"""
+
 # Without ecl_id, whose order is open.
 SNAPSHOT_SQL = f"""
 SELECT loan_id, DATE '2024-12-31' AS calc_date, ifrs9_stage, pd_12m, pd_lifetime, lgd, ead, ecl_amount
@@ -61,6 +67,33 @@ SELECT coalesce(o.ifrs9_stage, 0) AS old_stage, coalesce(n.ifrs9_stage, 0) AS ne
 FROM fact_ecl_impairment o FULL JOIN ({PROVISIONS_SQL}) n USING (loan_id) GROUP BY 1, 2
 """
 
+PROVISION_ATTRIBUTION_SQL = f"""
+WITH fresh AS ({PROVISIONS_SQL}), staying AS (
+    SELECT CASE o.ifrs9_stage WHEN 1 THEN o.pd_12m WHEN 2 THEN o.pd_lifetime ELSE 1.0 END AS old_weight,
+           CASE o.ifrs9_stage WHEN 1 THEN n.pd_12m WHEN 2 THEN n.pd_lifetime ELSE 1.0 END AS rescored_weight,
+           o.ecl_amount AS at_start,
+           at_start + round(old_weight * o.lgd * (n.ead::DECIMAL(20,2) - o.ead), 2) AS resized,
+           round(old_weight * loss, 2) AS revalued, round(rescored_weight * loss, 2) AS rescored,
+           n.ecl_amount AS restaged
+    FROM fact_ecl_impairment o JOIN fresh n USING (loan_id)
+), amounts AS (
+    SELECT 1 AS step_number, ecl_amount AS amount FROM fact_ecl_impairment
+    UNION ALL SELECT 2, -ecl_amount FROM fact_ecl_impairment ANTI JOIN fresh USING (loan_id)
+    UNION ALL SELECT 3, ecl_amount FROM fresh ANTI JOIN fact_ecl_impairment USING (loan_id)
+    UNION ALL SELECT 4, resized - at_start FROM staying
+    UNION ALL SELECT 5, revalued - resized FROM staying
+    UNION ALL SELECT 6, rescored - revalued FROM staying
+    UNION ALL SELECT 7, restaged - rescored FROM staying
+    UNION ALL SELECT 8, ecl_amount FROM fresh
+)
+SELECT step_number, step, count(*) FILTER (a.amount != 0) AS loan_count,
+       coalesce(sum(a.amount), 0)::DECIMAL(22,2) AS amount
+FROM (
+    VALUES (1, 'opening'), (2, 'exits'), (3, 'entries'), (4, 'exposure'), (5, 'collateral_cover'), (6, 'pd'),
+           (7, 'stage'), (8, 'closing')
+) steps (step_number, step) LEFT JOIN amounts a USING (step_number) GROUP BY 1, 2
+"""
+
 STAGE_TRIGGERS_SQL = f"""
 SELECT is_defaulted = 1 AS flagged, days_past_due >= 90 AS past_90, days_past_due >= 30 AS past_30,
        pd_12m >= 0.10 AS high_pd, ifrs9_stage, {PROVISION_TOTALS_SQL}

@@ -37,6 +37,11 @@ def challenger_provision(spark: SparkSession, folder: str) -> DataFrame:
     return stress.challenger_provision(*read_tables(spark, folder, *book.SCORED_BOOK), model_scores)
 
 
+def default_contagion(spark: SparkSession, folder: str) -> DataFrame:
+    """The extra provision per borrower if a fifth of their debt in default pulled in their other loans."""
+    return stress.default_contagion(book.scored_loans(spark, folder))
+
+
 def loans_with_macro(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan with the economic conditions last recorded when it was made."""
     loans, records = read_tables(spark, folder, LOANS, MACRO)

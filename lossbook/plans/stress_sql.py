@@ -72,6 +72,18 @@ SELECT c.model_type, count(*) AS loan_count, count(*) FILTER (c.ifrs9_stage != p
 FROM ({PROVISIONS_SQL}) p JOIN ({provisions_sql(CHALLENGED_LOANS_SQL)}) c USING (loan_id) GROUP BY 1
 """
 
+DEFAULT_CONTAGION_SQL = f"""
+SELECT borrower_code, total_owed::DECIMAL(22,2) AS total_owed, owed_in_default::DECIMAL(22,2) AS owed_in_default,
+       count(*) AS pulled_count, sum(ecl_amount)::DECIMAL(22,2) AS current_ecl,
+       sum(round(loss, 2))::DECIMAL(22,2) AS pulled_ecl
+FROM (
+    SELECT *, sum(ead) FILTER (ead > 0) OVER borrower AS total_owed,
+           sum(ead) FILTER (ead > 0 AND ifrs9_stage = 3) OVER borrower AS owed_in_default
+    FROM ({PROVISIONS_SQL}) WINDOW borrower AS (PARTITION BY borrower_code)
+)
+WHERE ifrs9_stage < 3 AND 5 * owed_in_default > total_owed GROUP BY 1, 2, 3
+"""
+
 LOANS_WITH_MACRO_SQL = """
 SELECT loan_id, origination_date, is_defaulted, record_date, gdp_growth_pct, unemployment_rate_pct,
        ecb_refi_rate_pct

@@ -68,7 +68,8 @@ def settle(summary: DataFrame) -> DataFrame:
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     if context not in _application_folders:
-        shared = shared_folder(spark.conf.get("spark.checkpoint.dir", None), context.master)
+        configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        shared = shared_folder(configured, context.master)
         _application_folders[context] = TemporaryFolder(spark, shared, "lossbook")
     return _application_folders[context]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Self
@@ -85,7 +85,7 @@ class Warehouse:
                 self._commit(table, Manifest().next([path]))
 
     def exists(self, table: Table) -> bool:
-        return self._current(table).number > 0
+        return self._current(table.name).number > 0
 
     def require(self, *tables: Table) -> None:
         missing = [table.name for table in tables if not self.exists(table)]
@@ -94,32 +94,34 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now, unaffected by later writes; empty if it was never written."""
-        current = self._current(table)
+        current = self._current(table.name)
         rows = self._scan(table, current.folders)
         return overlaid(rows, self._scan(table, [current.overlay]), table.key) if current.overlay else rows
 
     def location(self, table: Table) -> str:
         """The current folder of a table that is always replaced as a whole, such as a CSV report."""
         self.require(table)
-        (folder,) = self._current(table).folders
+        (folder,) = self._current(table.name).folders
         return folder
 
-    def superseded(self, table: Table) -> list[str]:
-        """Folders that the current version does not use. They may be expired once their readers are done."""
-        current = self._current(table)
-        in_use = [*current.folders, current.overlay or ""]
-        older = [name for name in self.files.names(self._home(table)) if name < f"{current.number + 1:08d}"]
-        folders = [f"{self._home(table)}/{name}" for name in older]
-        return [folder for folder in folders if not any(used.startswith(folder) for used in in_use)]
+    def superseded(self) -> Iterator[str]:
+        """Folders that no table's current version uses. They may be expired once their readers are done."""
+        for name in self.files.names(self.root):
+            current = self._current(name)
+            in_use = [*current.folders, current.overlay or ""]
+            for version in self.files.names(f"{self.root}/{name}"):
+                folder, being_written = f"{self.root}/{name}/{version}", version > f"{current.number + 1:08d}"
+                if not being_written and not any(used.startswith(folder) for used in in_use):
+                    yield folder
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        current = self._current(table)
+        current = self._current(table.name)
         self._commit(table, current.next([self._write(table, current, rows)]))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are new, without rewriting the table."""
-        current = self._current(table)
+        current = self._current(table.name)
         kept = current.folders
         if len(kept) >= MAX_FOLDERS:
             kept, rows = kept[:1], self._scan(table, kept[1:]).unionByName(table.conform(rows))
@@ -131,7 +133,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store rows with distinct keys in place of those with the same key, usually without a rewrite."""
-        current = self._current(table)
+        current = self._current(table.name)
         changes = table.conform(rows)
         if current.overlay:
             changes = overlaid(self._scan(table, [current.overlay]), changes, table.key)
@@ -143,7 +145,7 @@ class Warehouse:
 
     def replace_dates(self, table: Table, rows: DataFrame, column: str, dates: Sequence[date]) -> None:
         """In a history that is only written this way, replace the given dates' rows and keep all others."""
-        current = self._current(table)
+        current = self._current(table.name)
         folder = self._new_folder(table, current)
         table.conform(rows).withColumn("day", F.col(column)).write.partitionBy("day").parquet(folder)
         replaced = tuple(f"day={day.isoformat()}" for day in dates)
@@ -165,7 +167,7 @@ class Warehouse:
         if "." not in view:
             self.read(table).createOrReplaceTempView(view)
             return
-        current = self._current(table)
+        current = self._current(table.name)
         select = f"SELECT {', '.join(table.columns)} FROM"
         query = " UNION ALL ".join(f"{select} parquet.`{folder}`" for folder in current.folders)
         if current.overlay:
@@ -176,23 +178,23 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def _manifest_path(self, table: Table, number: int) -> str:
-        return f"{self._home(table)}/_manifests/{number:08d}.json"
+    def _manifest_path(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/_manifests/{number:08d}.json"
 
-    def _current(self, table: Table) -> Manifest:
+    def _current(self, name: str) -> Manifest:
         # Numbers have no gaps, so the last is found by doubling steps, however many a stream has written.
         number, step = 0, 1
         while step:
-            if self.files.exists(self._manifest_path(table, number + step)):
+            if self.files.exists(self._manifest_path(name, number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
         if not number:
             return Manifest()
-        return Manifest(**json.loads(self.files.read_text(self._manifest_path(table, number))))
+        return Manifest(**json.loads(self.files.read_text(self._manifest_path(name, number))))
 
     def _commit(self, table: Table, manifest: Manifest) -> None:
-        self.files.create_text(self._manifest_path(table, manifest.number), json.dumps(asdict(manifest)))
+        self.files.create_text(self._manifest_path(table.name, manifest.number), json.dumps(asdict(manifest)))
         for view in self.files.names(f"{self._home(table)}/_views"):
             self._bind(table, view)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +37,8 @@ def start_stream(
             handle(materialize(batch, reader=warehouse.spark), number)
 
     writer = (
-        rows.writeStream.outputMode("update")
+        rows.writeStream.queryName(f"{name} in {warehouse.root}")
+        .outputMode("update")
         .foreachBatch(run_batch)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
     )
@@ -49,6 +52,20 @@ def keep_current(warehouse: Warehouse, table: Table, figures: DataFrame, every:
     return start_stream(warehouse, table.name, figures, lambda rows, _: warehouse.upsert(table, rows), every)
 
 
+def without_copies(messages: DataFrame, message_id: str) -> DataFrame:
+    """Let each message of a stream through once, however far apart its copies arrive.
+
+    On a stream, ``dropDuplicates`` shuffles every copy. Thinning them out beforehand, batch by Arrow batch,
+    keeps a much-repeated message from swamping one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[message_id].to_numpy(), return_index=True)[1])
+
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates([message_id])
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep state in RocksDB, not on the heap, unless the session says otherwise."""

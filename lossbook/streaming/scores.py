@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lossbook.operators.scores import changed_predictions, score_windows, valid_scores, winning_scores
 from lossbook.sources.schemas import BIGINT, DATE, DOUBLE, PREDICTIONS, TEXT, Table
 from lossbook.sources.warehouse import Warehouse
-from lossbook.streaming.runner import keep_current, start_stream
+from lossbook.streaming.runner import keep_current, start_stream, without_copies
 
 SCORE_WINDOWS = Table(
     "score_windows",
@@ -36,4 +36,5 @@ def start_prediction_upsert(
 
 def start_score_monitor(warehouse: Warehouse, feed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each model's volume, mean PD and high PDs current over sliding seven-day windows."""
-    return keep_current(warehouse, SCORE_WINDOWS, score_windows(valid_scores(feed).dropDuplicates(["feed_id"])), every)
+    scores = valid_scores(feed).select("feed_id", "model_type", "pd_12m", "scored_at")
+    return keep_current(warehouse, SCORE_WINDOWS, score_windows(without_copies(scores, "feed_id")), every)

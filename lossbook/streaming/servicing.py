@@ -26,7 +26,7 @@ from lossbook.sources.schemas import (
 from lossbook.sources.scratch import reusable
 from lossbook.sources.sizes import sized_join
 from lossbook.sources.warehouse import Warehouse
-from lossbook.streaming.runner import keep_current, start_stream
+from lossbook.streaming.runner import keep_current, start_stream, without_copies
 
 LIVE_PROVISIONS = Table(
     "live_provisions", dict(loan_id=BIGINT, last_event_time=TIMESTAMP, **LOAN_PROVISION), key=("loan_id",)
@@ -89,4 +89,5 @@ def start_default_alerts(
 
 def start_daily_arrears(warehouse: Warehouse, updates: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each event day's message volume, reported arrears and late arrivals current."""
-    return keep_current(warehouse, DAILY_ARREARS, servicing.daily_arrears(updates.dropDuplicates(["update_id"])), every)
+    messages = without_copies(updates.select("update_id", "event_time", "days_past_due", "received_at"), "update_id")
+    return keep_current(warehouse, DAILY_ARREARS, servicing.daily_arrears(messages), every)

@@ -13,6 +13,7 @@ from lossbook.streaming.servicing import DAILY_ARREARS
 from tests.support import assert_same, run_sql
 
 
+@pytest.mark.slow
 def test_the_jobs_one_after_another(spark, small, warehouse, capsys):
     def run(*arguments: str) -> int:
         return main([*arguments, "--warehouse", warehouse.root])

@@ -24,6 +24,8 @@ from lossbook.sources.warehouse import MissingTableError, Warehouse
 from tests import brute_force
 from tests.support import assert_ids_extend, assert_same, frame, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 FEW_TREES = Boosting(trees=2)
 
 

@@ -45,10 +45,13 @@ IN_ANY_ORDER = {
     backtests.roc_curve: backtests_sql.ROC_CURVE_SQL,
     backtests.gains_table: backtests_sql.GAINS_TABLE_SQL,
     backtests.calibration_curve: backtests_sql.CALIBRATION_CURVE_SQL,
+    backtests.pd_traffic_lights: backtests_sql.TRAFFIC_LIGHTS_SQL,
     backtests.vintage_backtest: backtests_sql.VINTAGE_BACKTEST_SQL,
+    provisions.ecl_inputs: provisions_sql.ECL_INPUTS_SQL,
     provisions.provision_backfill: provisions_sql.PROVISION_HISTORY_SQL,
     provisions.arrears_roll_rates: provisions_sql.ROLL_RATES_SQL,
     provisions.stage_migration: provisions_sql.STAGE_MIGRATION_SQL,
+    provisions.provision_attribution: provisions_sql.PROVISION_ATTRIBUTION_SQL,
     provisions.stage_triggers: provisions_sql.STAGE_TRIGGERS_SQL,
     provisions.provision_reconciliation: provisions_sql.RECONCILIATION_SQL,
     provisions.borrower_concentration: provisions_sql.BORROWER_CONCENTRATION_SQL,
@@ -58,6 +61,7 @@ IN_ANY_ORDER = {
     stress.pd_stress_scenarios: stress_sql.PD_STRESS_SQL,
     stress.remaining_term_ecl: stress_sql.REMAINING_TERM_ECL_SQL,
     stress.challenger_provision: stress_sql.CHALLENGER_PROVISION_SQL,
+    stress.default_contagion: stress_sql.DEFAULT_CONTAGION_SQL,
     stress.loans_with_macro: stress_sql.LOANS_WITH_MACRO_SQL,
     dashboard.portfolio_overview: dashboard_sql.PORTFOLIO_OVERVIEW_SQL,
     dashboard.publish_views: dashboard_sql.VIEW_SIZES_SQL,

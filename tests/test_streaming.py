@@ -21,6 +21,8 @@ from lossbook.streaming import loans, scores, servicing
 from tests.awkward_book import FEED_FILES
 from tests.support import assert_ids_extend, assert_same, records, run_sql
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def deliver(spark, awkward, warehouse, tmp_path):
