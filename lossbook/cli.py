@@ -7,7 +7,6 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
-from decimal import Decimal
 from functools import cached_property
 from pathlib import Path
 
@@ -34,12 +33,13 @@ _OPTIONS = {
     "--output": dict(help="new Parquet folder for the result; without it, the first rows are shown"),
     "--run-date": dict(type=date.fromisoformat, help="calculation date (default: today)"),
     "--dates": dict(type=date.fromisoformat, nargs="+", required=True, help="days to rebuild"),
-    "--haircut": dict(type=Decimal, default=STANDARD_POLICY.haircut, help="collateral haircut, as a fraction"),
+    "--haircut": dict(type=float, default=STANDARD_POLICY.haircut, help="collateral haircut, as a fraction"),
     "--database": dict(required=True, help="catalog database for the views"),
     "--run-id": dict(help="name of this run; on a restart, its completed stages are skipped"),
     "--csv": dict(help="encoded CSV to train on (default: the warehouse's own)"),
     "--no-benchmark": dict(action="store_true", help="do not fit the boosted trees"),
     "--monotone": dict(action="store_true", help="use bins whose default rate only rises or only falls"),
+    "--train-only": dict(action="store_true", help="fit the bins without the test loans"),
     "--every": dict(help="keep running, with a batch at this interval, such as '1 minute'"),
     "--files-per-batch": dict(type=int, help="most feed files in one batch"),
     "--connection": dict(type=Path, required=True, help="TOML file with 'url' and further JDBC properties"),
@@ -138,10 +138,10 @@ def _load(request: _Request) -> None:
     load.load_portfolio(request.warehouse, request.feed(BORROWER_FEED), request.feed(LOAN_FEED))
 
 
-@_command("features", "--warehouse", "--monotone")
+@_command("features", "--warehouse", "--monotone", "--train-only")
 def _features(request: _Request) -> None:
     """Rank and bin the features, and write the encoded loans as CSV."""
-    features.build_woe_dataset(request.warehouse, request.options.monotone)
+    features.build_woe_dataset(request.warehouse, request.options.monotone, request.options.train_only)
 
 
 @_command("train", "--warehouse", "--run-date", "--csv", "--no-benchmark")

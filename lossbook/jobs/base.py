@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from functools import wraps
 from typing import Concatenate, ParamSpec, TypeVar
 
+from pyspark import inheritable_thread_target
+
 from lossbook.sources.scratch import scratch_scope
 from lossbook.sources.warehouse import Warehouse
 
@@ -34,3 +39,15 @@ def job(work: _Job[_Arguments, _Result]) -> _Job[_Arguments, _Result]:
             log.info("%s %s after %.1f s", work.__name__, outcome, time.monotonic() - started)
 
     return run
+
+
+@contextmanager
+def alongside(warehouse: Warehouse, work: Callable[[], None]) -> Iterator[None]:
+    """Do independent work while the block runs, so that neither leaves the cluster idle.
+
+    The block ends when both are done, and fails if either does.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        side = pool.submit(copy_context().run, inheritable_thread_target(warehouse.spark)(work))
+        yield
+        side.result()

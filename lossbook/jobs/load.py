@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.jobs.base import job
+from lossbook.jobs.base import alongside, job
 from lossbook.operators import loading
 from lossbook.operators.merging import highest_id
 from lossbook.operators.ordering import number_rows
@@ -18,8 +18,9 @@ from lossbook.sources.warehouse import Warehouse
 @job
 def load_borrowers(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the feed's new borrowers, creating the table if need be."""
-    warehouse.insert_absent(REJECTED_BORROWERS, loading.rejected(BORROWER_RULES.screen(feed)).distinct())
-    _add(warehouse, BORROWERS, loading.new_borrowers(feed, warehouse.read(BORROWERS)))
+    rejects = loading.rejected(BORROWER_RULES.screen(feed)).distinct()
+    with alongside(warehouse, lambda: warehouse.insert_absent(REJECTED_BORROWERS, rejects)):
+        _add(warehouse, BORROWERS, loading.new_borrowers(feed, warehouse.read(BORROWERS)))
 
 
 @job
@@ -27,8 +28,8 @@ def load_loans(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the feed's new loans, each linked to its stored borrower."""
     borrowers = warehouse.read(BORROWERS).select("borrower_code", "borrower_id")
     screened = materialize(loading.screen_loans(feed, borrowers))
-    warehouse.insert_absent(REJECTED_LOANS, loading.rejected(screened))
-    _add(warehouse, LOANS, loading.new_loans(screened, warehouse.read(LOANS)))
+    with alongside(warehouse, lambda: warehouse.insert_absent(REJECTED_LOANS, loading.rejected(screened))):
+        _add(warehouse, LOANS, loading.new_loans(screened, warehouse.read(LOANS)))
 
 
 @job

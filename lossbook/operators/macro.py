@@ -50,7 +50,8 @@ def with_macro(rows: DataFrame, macro: DataFrame, day: str = "origination_date")
     """Add the macro record that was the latest on each row's ``day``; nulls if none was that old.
 
     Records are spread over the days on which they apply, which turns the as-of join into an equality join.
-    That table has at most one row per calendar day, so it is broadcast and the rows are never shuffled.
+    That table has at most one row per calendar day, so one task builds it and it is broadcast; the rows are
+    never shuffled.
     """
     last_record = macro.agg(F.max("record_date")).first()[0]
     last_day = F.coalesce(F.date_sub(F.lead("record_date").over(Window.orderBy("record_date")), 1), "record_date")

@@ -65,6 +65,12 @@ def settle(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage, also in a local session that names no checkpoint folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_application_folder(spark).location)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     if context not in _application_folders:

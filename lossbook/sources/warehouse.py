@@ -196,7 +196,9 @@ class Warehouse:
     def _commit(self, table: Table, manifest: Manifest) -> None:
         self.files.create_text(self._manifest_path(table.name, manifest.number), json.dumps(asdict(manifest)))
         for view in self.files.names(f"{self._home(table)}/_views"):
-            self._bind(table, view)
+            # A view of an earlier session, or of a catalog that ended with it, is gone.
+            if self.spark.catalog.tableExists(view):
+                self._bind(table, view)
 
     def _new_folder(self, table: Table, current: Manifest) -> str:
         return f"{self._home(table)}/{current.number + 1:08d}-{uuid.uuid4().hex[:8]}"

@@ -79,7 +79,7 @@ def start_loan_load(warehouse: Warehouse, feed: DataFrame, every: str | None = N
         sources = warehouse.read(LOAN_SOURCES).withColumnRenamed("feed_id", "standing_id")
         with_stored = reusable(sized_join(first, stored, "loan_code", "left"))
         # The last case completes a batch that stopped between the two writes below.
-        wins = f"loan_id IS NULL OR feed_id < standing_id OR batch = {number}"
+        wins = f"loan_id IS NULL OR feed_id < standing_id OR (feed_id = standing_id AND batch = {number})"
         winners = sized_join(with_stored, sources, "loan_code", "left").where(wins)
         loans = number_rows(winners, "new_id", after=highest_book_id(warehouse)).withColumns(
             {

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lossbook.jobs import features, load, maintenance, predictions, provisions, publish, runs
 from lossbook.models.boosted import Boosting
+from lossbook.models.split import with_split
 from lossbook.operators.views import VIEWS
 from lossbook.plans import book, book_sql, features_sql, loading_sql, provisions_sql
 from lossbook.plans.book import MONTH_ENDS, RUN_DATE
@@ -159,12 +160,29 @@ def test_views_follow_later_changes(spark, stocked, large_data_plans, database):
     assert spark.catalog.getTable(names[0]).isTemporary == (database is None)
 
 
+def test_a_table_can_be_written_after_its_views_are_gone(spark, stocked):
+    publish.publish_views(stocked, "short_lived")
+    spark.sql("DROP DATABASE short_lived CASCADE")
+    stocked.replace(SNAPSHOT, frame(spark, SNAPSHOT, []))
+    assert stocked.read(SNAPSHOT).isEmpty()
+
+
 def test_publishing_names_the_missing_table(warehouse, awkward):
     warehouse.adopt(awkward, *book.SCORED_BOOK, schemas.FEATURE_VALUES)
     with pytest.raises(MissingTableError, match="fact_ecl_impairment"):
         publish.publish_views(warehouse)
 
 
+def test_bins_fitted_on_train_loans_ignore_the_test_loans(stocked):
+    features.build_woe_dataset(stocked, train_only=True)
+    split = with_split(stocked.read(schemas.WOE_DATASET)).select("loan_id", "split")
+    loans = stocked.read(LOANS).join(split, "loan_id")
+    stocked.replace(LOANS, loans.withColumn("loan_amount", F.expr("IF(split = 'test', is_defaulted, loan_amount)")))
+    assert_rerun_changes_nothing(
+        stocked, [schemas.WOE_BINS], lambda: features.build_woe_dataset(stocked, train_only=True)
+    )
+
+
 def test_training_needs_its_csv(warehouse, tmp_path):
     with pytest.raises(MissingTableError, match="woe_dataset"):
         predictions.train_and_score(warehouse, RUN_DATE)
