@@ -23,6 +23,8 @@ BASE = "base"
 
 @dataclass(frozen=True)
 class Scorecard:
+    """A table of bins with their weights of evidence, and the model that was fitted on those weights."""
+
     bins: DataFrame
     model: LogisticModel
     features: FeatureSet = MODEL_FEATURES

@@ -88,6 +88,7 @@ def woe_table(outcomes: DataFrame, cuts: Cuts, features: FeatureSet = MODEL_FEAT
     """Limits, counts, weight of evidence and share of information value of every occupied bin.
 
     A numeric bin is named by the number of cuts below it. Each category is a bin, named by its text.
+    A missing value is in no bin.
     """
     intervals = literal_frame(
         outcomes.sparkSession,
@@ -100,7 +101,7 @@ def woe_table(outcomes: DataFrame, cuts: Cuts, features: FeatureSet = MODEL_FEAT
         ],
         "feature_name string, value decimal(18,4), bin string, lower_bound decimal(14,4), upper_bound decimal(14,4)",
     )
-    counts = settle(value_counts(coarsened(outcomes, cuts), features))
+    counts = settle(value_counts(coarsened(outcomes, cuts), features).dropna(how="all", subset=["value", "category"]))
     goods, bads = evidence.smoothed(F.col("good_count")), evidence.smoothed(F.col("bad_count"))
     per_feature = counts.groupBy("feature_name").agg(F.sum(goods).alias("all_goods"), F.sum(bads).alias("all_bads"))
     all_goods, all_bads = F.col("all_goods"), F.col("all_bads")

@@ -41,8 +41,10 @@ def matched_pairs(loans: DataFrame, arrivals: DataFrame, days: int = MATCH_DAYS)
     def slot(moment: str) -> Column:
         return F.floor(F.unix_date(F.to_date(moment)) / days)
 
+    codes = loans.select("borrower_code").distinct()
+    awaited = lookup(arrivals, codes, "borrower_code", "borrower_feed_id", "left_semi")
     own = slot("borrower_received_at")
-    nearby = arrivals.withColumn("_slot", F.explode(F.sequence(own - 1, own + 1)))
+    nearby = awaited.withColumn("_slot", F.explode(F.sequence(own - 1, own + 1)))
     hot = HotKeys.find(loans, "borrower_code")
     slotted, nearby = hot.salted(loans.withColumn("_slot", slot("loan_received_at")), nearby, "loan_feed_id")
     apart = f"INTERVAL {24 * days} HOURS"

@@ -118,7 +118,7 @@ def challenger_provision(
 def default_contagion(
     scored_loans: DataFrame, share: Decimal = CONTAGION_SHARE, policy: ProvisionPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """The borrowers whose other loans would follow into stage 3 if default were judged per borrower.
+    """The borrowers whose other loans would follow into stage 3 if default were decided per borrower.
 
     That happens when more than ``share`` of what a borrower owes is in default. Each row has the loans that
     would move, and their provision now and in stage 3.

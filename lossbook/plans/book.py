@@ -22,20 +22,25 @@ MODELLING_BOOK = (LOANS, BORROWERS, FEATURE_CUTS)
 
 
 def loans_with_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan that has a borrower, with the columns of both."""
     return portfolio.loans_with_borrowers(*read_tables(spark, folder, LOANS, BORROWERS))
 
 
 def scored_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan whose borrower has a stored prediction."""
     return portfolio.scored_loans(*read_tables(spark, folder, *SCORED_BOOK))
 
 
 def scored_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored prediction with its borrower's good and bad loans."""
     return portfolio.scored_outcomes(*read_tables(spark, folder, *SCORED_BOOK))
 
 
 def provisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scored loan, staged and provisioned afresh under the standard policy."""
     return provision(scored_loans(spark, folder))
 
 
 def cuts(spark: SparkSession, folder: str) -> Cuts:
+    """The analysts' bin limits."""
     return analyst_cuts(read_table(spark, folder, FEATURE_CUTS))

@@ -45,7 +45,7 @@ def loan_messages_sql(borrowers: str) -> str:
                    isnan(f.loan_amount) OR isnan(f.interest_rate_pct)
                    OR isnan(f.collateral_value) OR isnan(f.current_balance), true) AS incomplete
         FROM (SELECT *, count(*) AS copy_count FROM loan_feed GROUP BY ALL) f
-    ), judged AS (
+    ), screened AS (
         SELECT *, CASE
             WHEN incomplete THEN 'missing_value'
             WHEN length(loan_code) > 20 THEN 'too_long'
@@ -58,7 +58,7 @@ def loan_messages_sql(borrowers: str) -> str:
     )
     SELECT *, coalesce(obstacle, IF(feed_id = min(feed_id) OVER (PARTITION BY loan_code, obstacle),
                                     'loaded', 'repeat')) AS outcome
-    FROM judged
+    FROM screened
     """
 
 

@@ -13,6 +13,7 @@ from lossbook.sources.schemas import Table
 
 
 def table_path(folder: str, table: Table) -> str:
+    """Where an input folder keeps a table."""
     return f"{folder}/{table.name}.parquet"
 
 
@@ -22,6 +23,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables, in the order given."""
     return [read_table(spark, folder, table) for table in tables]
 
 

@@ -6,10 +6,14 @@ from pathlib import Path
 import pytest
 
 from lossbook.session import build_session
+from lossbook.sources import scratch
 from lossbook.sources.warehouse import Warehouse
 from tests import awkward_book
 from tests.support import LARGE_DATA_SETTINGS, settings
 
+# Tests run many short jobs, for which the JVM's quick compiler is the faster one.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            # Tests run many short jobs, for which the JVM's quick compiler is the faster one.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.maxMetadataStringLength": "1000",
@@ -54,8 +57,9 @@ def awkward(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def large_data_plans(spark):
+def large_data_plans(spark, monkeypatch):
     """Make Spark and the library choose the plans that they would for a very large book."""
+    monkeypatch.setattr(scratch, "INLINE_ROWS", 0)
     with settings(spark, LARGE_DATA_SETTINGS):
         yield
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
 from fractions import Fraction
 
 import pandas as pd
 import pytest
 
-from lossbook.operators import bin_search
+from lossbook.operators import bin_search, evidence
 from lossbook.operators.bin_search import BinRules, Counts
+from lossbook.operators.binning import supervised_bins
 from lossbook.plans import features
-from lossbook.policy import MODEL_FEATURES
+from lossbook.policy import MODEL_FEATURES, FeatureSet
+from lossbook.sources.inputs import literal_frame
 from tests import brute_force
 
 
@@ -87,6 +91,23 @@ def test_dataset_holds_the_evidence_of_the_supervised_bins(spark, folder):
         assert dataset[f"{name}_woe"].to_numpy() == pytest.approx(expected.to_numpy())
 
 
+@pytest.mark.parametrize("supervised", [False, True])
+def test_own_features_with_missing_and_unseen_values(spark, supervised):
+    own = FeatureSet(("strain", "region"), categorical=("region",))
+    schema = "loan_id bigint, strain double, region string, good_count bigint, bad_count bigint"
+    known = [(1, 0.5, "north", 80, 5), (2, 1.5, "south", 20, 15), (3, None, None, 1, 50)]
+    outcomes = literal_frame(spark, known, schema)
+    if supervised:
+        bins = supervised_bins(evidence.value_counts(outcomes, own), own)
+    else:
+        bins = evidence.woe_table(outcomes, {"strain": [Decimal(1)]}, own)
+
+    encoded = evidence.encode(literal_frame(spark, [*known, (4, -9.0, "North", 1, 0)], schema), bins, own)
+    safe, risky = pytest.approx(math.log(0.8 / 0.25)), pytest.approx(math.log(0.2 / 0.75))
+    rows = encoded.orderBy("loan_id").select(*own.encoded, "unseen_count").collect()
+    assert list(map(tuple, rows)) == [(safe, safe, 0), (risky, risky, 0), (0, 0, 2), (safe, 0, 1)]
+
+
 def test_worked_example_of_evidence():
     bins = [Counts(50, 5), Counts(30, 5), Counts(20, 10)]
     assert bin_search.weights_of_evidence(bins) == pytest.approx([0.693147, 0.182322, -0.916291], abs=1e-6)
