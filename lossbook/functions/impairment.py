@@ -10,7 +10,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossbook.functions.numeric import clamp
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 
 # Stage names on dashboards. SICR is a significant increase in credit risk.
@@ -64,11 +63,11 @@ def loss_if_default(
 ) -> Column:
     """LGD times EAD: what the collateral leaves uncovered, within floor and cap.
 
-    Collateral counts for its value less the policy's haircut, or less ``haircut`` if that is given.
+    Collateral counts for its value less the policy's haircut, or less ``haircut`` if that is given. The floor
+    is applied last, so it alone holds where the exposure is zero or negative.
     """
-    floor = ead * policy.lgd_floor
     uncovered = ead - collateral * (1 - (policy.haircut if haircut is None else haircut))
-    return F.when(ead > 0, clamp(uncovered, floor, ead * policy.lgd_cap)).otherwise(floor)
+    return F.greatest(F.least(uncovered, ead * policy.lgd_cap), ead * policy.lgd_floor)
 
 
 def loss_given_default(loss: Column, ead: Column, policy: ProvisionPolicy = STANDARD_POLICY) -> Column:

@@ -77,7 +77,7 @@ def fit_together(profiles: DataFrame, regressions: Sequence[Regression]) -> list
         if not running:
             return [search.model for search in searches]
         trials = [(list(it.regression.columns), it.regression.held_out, it.weights) for it in running]
-        parts = data.mapInArrow(_summer(trials), "trial int, sums array<double>").collect()
+        parts = data.mapInArrow(_summing_task(trials), "trial int, sums array<double>").collect()
         for place, search in enumerate(running):
             search.advance([part.sums for part in parts if part.trial == place])
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_ITERATIONS} iterations")
@@ -118,7 +118,7 @@ class _Search:
             self.model = LogisticModel(intercept, coefficients, float(cost - gradient @ step / 2))
 
 
-def _summer(
+def _summing_task(
     trials: Sequence[tuple[list[str], int | None, np.ndarray]],
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that sums goods, bads, loss, gradient and curvature for each (columns, fold, weights)."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.sources.sizes import input_bytes, is_small, shuffle_partitions, sized_join
+from lossbook.sources.sizes import hashed_if_it_fits, input_bytes, is_small, narrowed, shuffle_partitions
 
 SALT = "_salt"
 
@@ -36,9 +36,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """The values that would each fill a quarter of an average shuffle partition; none in a small input."""
-        if is_small(rows):
-            return cls(key)
+        """The values that would each fill a quarter of an average shuffle partition."""
         parts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
         share = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_SHARE))
         sample = rows.select(key).sample(share, seed=0).select(F.xxhash64(key).alias("hash"))
@@ -83,12 +81,14 @@ def lookup(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension: by broadcast if either is small, otherwise with the hot keys salted.
+    """Join facts to a dimension: by broadcast if it is small, otherwise with the hot keys salted.
 
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. ``spread_by`` names a column that tells apart
-    the facts of one key. Hot keys are sought in ``keys_like`` where that is cheaper to read than the facts.
+    the facts of one key. ``keys_like`` holds at least the facts' keys and is cheaper to read than they are.
     """
-    if is_small(dimension) or is_small(facts):
-        return sized_join(facts, dimension, key, how)
-    hot = HotKeys.find(facts if keys_like is None else keys_like, key)
-    return sized_join(*hot.salted(facts, dimension, spread_by), hot.join_columns, how).drop(SALT)
+    if is_small(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    keys = facts if keys_like is None else keys_like
+    hot = HotKeys.find(keys, key)
+    many, few = hot.salted(facts, narrowed(dimension, keys, [key]), spread_by)
+    return many.join(few if is_small(keys) else hashed_if_it_fits(few), hot.join_columns, how).drop(SALT)

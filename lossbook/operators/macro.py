@@ -15,7 +15,7 @@ from lossbook.functions import scoring
 from lossbook.functions.impairment import STAGE_NAMES
 from lossbook.functions.numeric import money_sum
 from lossbook.operators.merging import last_per_key
-from lossbook.operators.provisioning import provision, provision_totals
+from lossbook.operators.provisioning import provision_totals, staged, with_losses
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.inputs import literal_frame
 from lossbook.sources.scratch import settle
@@ -105,19 +105,19 @@ def scenario_ecl(
     """
     factors = F.lit(sorted({row.intensity_factor for row in outlook.collect()}))
     shifted = (
-        spread(scored_loans)
+        with_losses(spread(scored_loans), policy)
         .withColumn("intensity_factor", F.explode(factors))
         .withColumns({name: _shifted(F.col(name), F.col("intensity_factor")) for name in ("pd_12m", "pd_lifetime")})
     )
     by_stage = [F.count_if(F.col("ifrs9_stage") == stage).alias(f"loans_stage{stage}") for stage in STAGE_NAMES]
-    totals = settle(provision(shifted, policy).groupBy("intensity_factor").agg(*by_stage, *provision_totals()))
+    totals = settle(staged(shifted, policy).groupBy("intensity_factor").agg(*by_stage, *provision_totals()))
     per_scenario = outlook.join(totals, "intensity_factor").selectExpr(
         *outlook.columns, *totals.columns[1:], "CAST(weight * total_ecl AS decimal(22,2)) AS weighted_ecl"
     )
     weighted = per_scenario.groupBy(F.lit("weighted").alias("scenario"), "loan_count", "total_ead").agg(
-        money_sum("weighted_ecl").alias("total_ecl")
+        F.sum("weight").cast("decimal(5,4)").alias("weight"), money_sum("weighted_ecl").alias("total_ecl")
     )
-    return per_scenario.unionByName(weighted, allowMissingColumns=True)
+    return per_scenario.unionByName(weighted, allowMissingColumns=True).orderBy(F.asc_nulls_last("intensity_factor"))
 
 
 def _shifted(pd: Column, factor: Column) -> Column:

@@ -14,24 +14,30 @@ TOP_EXPOSURES = 50
 
 
 def provision(scored_loans: DataFrame, policy: ProvisionPolicy = STANDARD_POLICY) -> DataFrame:
-    """Add ``ead``, ``ifrs9_stage``, ``lgd``, ``unrounded_lgd`` and ``ecl_amount`` to loans that carry PDs.
+    """Add exposure, LGD, stage and expected loss to loans that carry both PDs."""
+    return staged(with_losses(scored_loans, policy), policy)
 
-    PDs are taken as they are. The loss rests on the unrounded LGD, so it cannot be rebuilt from ``lgd``.
+
+def with_losses(loans: DataFrame, policy: ProvisionPolicy = STANDARD_POLICY) -> DataFrame:
+    """Add what needs no PD: ``ead``, ``loss_if_default``, ``lgd`` and ``unrounded_lgd``."""
+    ead = F.col("current_balance")
+    loss = impairment.loss_if_default(ead, F.col("collateral_value"), policy)
+    exposed = loans.withColumns({"ead": ead, "loss_if_default": loss})
+    lgd = impairment.loss_given_default(exposed.loss_if_default, ead, policy)
+    unrounded = impairment.loss_given_default(exposed.loss_if_default.cast("double"), ead, policy)
+    return exposed.withColumns({"lgd": lgd.cast("decimal(6,4)"), "unrounded_lgd": unrounded})
+
+
+def staged(loans: DataFrame, policy: ProvisionPolicy = STANDARD_POLICY) -> DataFrame:
+    """Set ``ifrs9_stage`` and ``ecl_amount`` from ``loss_if_default`` and the PDs, which are taken as they are.
+
+    The amount rests on the unrounded LGD, so it cannot be rebuilt from ``lgd``.
     """
-    ead, pd_12m = F.col("current_balance"), F.col("pd_12m")
+    pd_12m = F.col("pd_12m")
     stage = impairment.loan_stage(F.col("is_defaulted"), F.col("days_past_due"), pd_12m, policy)
-    weight = impairment.default_weight(stage, pd_12m, F.col("pd_lifetime"))
-    loss = impairment.loss_if_default(ead, F.col("collateral_value"), policy)
-    lgd = impairment.loss_given_default(loss, ead, policy)
-    return scored_loans.withColumns(
-        {
-            "ead": ead,
-            "ifrs9_stage": stage,
-            "lgd": lgd.cast("decimal(6,4)"),
-            "unrounded_lgd": impairment.loss_given_default(loss.cast("double"), ead, policy),
-            "ecl_amount": impairment.expected_credit_loss(weight, loss),
-        }
-    )
+    weight = impairment.default_weight(F.col("ifrs9_stage"), pd_12m, F.col("pd_lifetime"))
+    amount = impairment.expected_credit_loss(weight, F.col("loss_if_default"))
+    return loans.withColumn("ifrs9_stage", stage).withColumn("ecl_amount", amount)
 
 
 def provision_totals() -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lossbook.functions import impairment, scoring
 from lossbook.functions.numeric import clamp, money_sum
 from lossbook.operators.portfolio import loans_with_borrowers, scored_borrowers
-from lossbook.operators.provisioning import provision, provision_totals
+from lossbook.operators.provisioning import provision, provision_totals, staged, with_losses
 from lossbook.operators.scores import as_predictions
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.sizes import spread
@@ -60,12 +60,12 @@ def pd_stress(
 ) -> DataFrame:
     """Totals per factor and stage when every twelve-month PD is multiplied and the loans are staged anew."""
     stressed = (
-        spread(scored_loans)
+        with_losses(spread(scored_loans), policy)
         .withColumn("pd_factor", F.explode(F.lit(list(factors))))
         .withColumn("pd_12m", scoring.stored_pd(clamp(F.col("pd_12m") * F.col("pd_factor"), 0, 1)))
         .withColumn("pd_lifetime", scoring.stored_lifetime_pd(F.col("pd_12m")))
     )
-    return provision(stressed, policy).groupBy("pd_factor", "ifrs9_stage").agg(*provision_totals())
+    return staged(stressed, policy).groupBy("pd_factor", "ifrs9_stage").agg(*provision_totals())
 
 
 def remaining_term_ecl(
@@ -80,7 +80,7 @@ def remaining_term_ecl(
         .withColumnRenamed("ecl_amount", "base_ecl")
         .withColumns({"remaining_months": remaining, "pd_lifetime": term_pd})
     )
-    return provision(on_own_term, policy).selectExpr(
+    return staged(on_own_term, policy).selectExpr(
         "loan_id", "ifrs9_stage", "remaining_months", "pd_lifetime AS term_pd", "base_ecl", "ecl_amount AS term_ecl"
     )
 
@@ -103,7 +103,7 @@ def challenger_provision(
         .withColumns({"pd_12m": F.col("challenger_12m"), "pd_lifetime": F.col("challenger_lifetime")})
     )
     return (
-        provision(switched, policy)
+        staged(switched, policy)
         .groupBy("model_type")
         .agg(
             F.count("*").alias("loan_count"),
@@ -123,9 +123,8 @@ def default_contagion(
     That happens when more than ``share`` of what a borrower owes is in default. Each row has the loans that
     would move, and their provision now and in stage 3.
     """
-    ead, sound = F.col("ead"), F.col("ifrs9_stage") < 3
-    owed = F.greatest(ead, F.lit(0))
-    in_stage_3 = impairment.loss_if_default(ead, F.col("collateral_value"), policy).cast("decimal(12,2)")
+    owed, sound = F.greatest("ead", F.lit(0)), F.col("ifrs9_stage") < 3
+    in_stage_3 = F.col("loss_if_default").cast("decimal(12,2)")
     return (
         provision(scored_loans, policy)
         .groupBy("borrower_code")

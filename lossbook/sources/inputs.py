@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lossbook.sources.files import Files
 from lossbook.sources.schemas import Table
 
 
@@ -29,6 +30,9 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read a feed as a stream with its declared schema; files added to its folder form later batches."""
+    path = table_path(folder, table)
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"No feed at {path}")
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

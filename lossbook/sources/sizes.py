@@ -36,13 +36,18 @@ def sized_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     """
     on = [on] if isinstance(on, str) else list(on)
     if is_small(right):
-        right = F.broadcast(right)
-    elif is_small(left):
-        # A small feed or batch picks its partners during the scan, so the large table is never shuffled.
-        right = right.join(F.broadcast(left.select(*on)), on, "left_semi")
-    elif is_small(right, parts=shuffle_partitions(right.sparkSession)):
-        right = right.hint("shuffle_hash")
-    return left.join(right, on, how)
+        return left.join(F.broadcast(right), on, how)
+    return left.join(narrowed(right, left, on) if is_small(left) else hashed_if_it_fits(right), on, how)
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
+    """If ``wanted`` is small, drop the table's other keys during its scan, so that they are never shuffled."""
+    return table.join(F.broadcast(wanted.select(*on)), on, "left_semi") if is_small(wanted) else table
+
+
+def hashed_if_it_fits(rows: DataFrame) -> DataFrame:
+    """Ask for a hash join, which saves sorting both sides, if one shuffle partition of the rows is small."""
+    return rows.hint("shuffle_hash") if is_small(rows, parts=shuffle_partitions(rows.sparkSession)) else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

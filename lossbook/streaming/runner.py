@@ -18,8 +18,15 @@ from lossbook.sources.schemas import Table
 from lossbook.sources.scratch import materialize, scratch_scope
 from lossbook.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the feeds, so it is kept in RocksDB instead of on the heap, and only its changes are
+# uploaded after a batch. Counting its rows would cost a further read for each write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_stream(
@@ -68,12 +75,12 @@ def without_copies(messages: DataFrame, message_id: str) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in the block keep state in RocksDB, not on the heap, unless the session says otherwise."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give streams started in the block those state settings that the session has not made itself."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

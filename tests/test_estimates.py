@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from lossbook.operators.bootstrap import gini_interval
+from lossbook.operators.sketches import distinct_borrowers
 from lossbook.plans import backtests, backtests_sql, book, book_sql, dashboard, dashboard_sql, features, provisions
 from lossbook.policy import MODEL_FEATURES
 from lossbook.sources.inputs import literal_frame
@@ -67,6 +69,12 @@ def test_estimated_borrower_counts(spark, medium):
             assert row[name] == pytest.approx(truth[name], rel=0.05)
 
 
+def test_a_quarter_without_arrears_has_exactly_none_and_a_returning_borrower_counts_once(spark):
+    rows = [(1, date(2024, 3, 31), 29), (1, date(2024, 4, 1), 30), (2, date(2024, 4, 1), 0), (None, date.min, 99)]
+    loans = literal_frame(spark, rows, "borrower_id bigint, origination_date date, days_past_due int")
+    assert [row[1:] for row in sorted(distinct_borrowers(loans).collect())] == [(1, 1, 0, 1), (2, 2, 1, 2)]
+
+
 def test_bootstrap_agrees_with_the_analytic_standard_error(spark, folder):
     loans = brute_force.table(folder, book_sql.SCORED_LOANS_SQL)
     of_bads, of_goods = brute_force.placements(loans.pd_12m, loans.bad)

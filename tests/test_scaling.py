@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from functools import partial
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 from lossbook.operators.joins import HotKeys, lookup
 from lossbook.operators.ordering import number_rows, running_totals, with_previous
 from lossbook.plans import dashboard, features, provisions, stress
-from lossbook.sources.sizes import is_small
-from tests.support import assert_same, executed_plan
+from lossbook.sources.sizes import is_small, sized_join
+from tests.support import assert_same, executed_plan, settings
 
 
 def skewed_facts(spark):
@@ -37,6 +40,26 @@ def test_a_hot_key_is_spread_over_tasks(spark, large_data_plans):
     assert largest_task_share(lookup(facts, dimension, "key", "id", "left")) < 1 / 5
 
 
+@pytest.mark.parametrize("join", [sized_join, partial(lookup, spread_by="id")], ids=["plain", "salted"])
+@pytest.mark.parametrize(
+    ("limit", "operators"),
+    [
+        pytest.param("1m", {"BroadcastHashJoin"}, id="small table"),
+        pytest.param("300k", {"BroadcastHashJoin", "LeftSemi"}, id="small batch"),
+        pytest.param("200k", {"ShuffledHashJoin"}, id="small partitions"),
+        pytest.param("10k", {"SortMergeJoin"}, id="nothing small"),
+    ],
+)
+def test_the_join_strategy_follows_the_sizes(spark, join, limit, operators):
+    facts, table = skewed_facts(spark), spark.range(100_000).selectExpr("id + 3 AS key", "-id AS label")
+    # Adaptive execution would replace the planned join once it has measured these few rows.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"}):
+        joined = join(facts, table, "key", how="left")
+        plan = executed_plan(joined)
+    assert set(re.findall(r"\w+Join|LeftSemi", plan)) == operators
+    assert_same(joined, facts.join(table, "key", "left"))
+
+
 def test_only_inputs_of_a_known_small_size_count_as_small(spark):
     assert is_small(spark.range(1000).join(spark.range(1000), "id"))
     assert not is_small(spark.range(10**9).where("id < 5"))

@@ -112,6 +112,7 @@ def test_a_running_stream_takes_its_files_in_batches(spark, awkward, warehouse):
     stream = servicing.start_daily_arrears(warehouse, updates, every="1 second")
     try:
         stream.processAllAvailable()
+        assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
         assert stream.isActive and stream.lastProgress.batchId >= FEED_FILES - 1
     finally:
         stream.stop()
