@@ -23,11 +23,10 @@ def modelling_loans(folder: str) -> pd.DataFrame:
 
 def evidence(bins, bad) -> pd.DataFrame:
     """Goods, bads, WoE and IV for each different value in ``bins``."""
-    counts = pd.DataFrame({"good": ~np.asarray(bad), "bad": np.asarray(bad)}).groupby(np.asarray(bins)).sum()
-    shares = counts.where(counts > 0, 0.99)
-    shares = shares / shares.sum()
-    woe = np.log(shares.good / shares.bad)
-    return counts.assign(woe=woe, iv=(shares.good - shares.bad) * woe)
+    names, places = np.unique(np.asarray(bins), return_inverse=True)
+    goods, bads = (np.bincount(places[mask], minlength=len(names)) for mask in (~np.asarray(bad), np.asarray(bad)))
+    g, b = (counts.clip(0.99) / counts.clip(0.99).sum() for counts in (goods, bads))
+    return pd.DataFrame({"good": goods, "bad": bads, "woe": np.log(g / b), "iv": (g - b) * np.log(g / b)}, names)
 
 
 def bin_numbers(values, cuts) -> np.ndarray:

@@ -52,8 +52,9 @@ def test_a_hot_key_is_spread_over_tasks(spark, large_data_plans):
 )
 def test_the_join_strategy_follows_the_sizes(spark, join, limit, operators):
     facts, table = skewed_facts(spark), spark.range(100_000).selectExpr("id + 3 AS key", "-id AS label")
-    # Adaptive execution would replace the planned join once it has measured these few rows.
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "false"}):
+    # The session would turn any sorting join into a hash join once it has measured these few rows.
+    keep_sorting = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, **keep_sorting}):
         joined = join(facts, table, "key", how="left")
         plan = executed_plan(joined)
     assert set(re.findall(r"\w+Join|LeftSemi", plan)) == operators
