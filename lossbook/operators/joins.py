@@ -14,7 +14,7 @@ from lossbook.sources.sizes import hashed_if_it_fits, input_bytes, is_small, nar
 
 SALT = "_salt"
 
-# Keys are counted in a sample that stands for this much input, but for no less than this share of it.
+# Hot keys show in a sample: about a megabyte's worth of input, and at least one row in ten thousand.
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_SHARE = 1e-4
 

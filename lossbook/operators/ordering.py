@@ -78,7 +78,7 @@ def number_rows(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
     that is run again gives each row the same number.
     """
     stored = materialize(rows).selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
-    sizes = dict(stored.groupBy("_file").count().collect())
+    sizes = dict(sorted(stored.groupBy("_file").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
     per_file = literal_frame(rows.sparkSession, starts, "_file string, _start bigint")
     numbered = stored.join(F.broadcast(per_file), "_file")

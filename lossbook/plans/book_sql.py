@@ -22,6 +22,7 @@ count(*) AS loan_count, sum(ead)::DECIMAL(22,2) AS total_ead, sum(ecl_amount)::D
 
 
 def score_band_sql(points: str) -> str:
+    """The band of a number of points; null without points."""
     return f"""CASE WHEN {points} < 500 THEN '1. Poor (< 500)' WHEN {points} < 600 THEN '2. Fair (500-599)'
         WHEN {points} < 700 THEN '3. Good (600-699)' WHEN {points} >= 700 THEN '4. Excellent (700+)' END"""
 

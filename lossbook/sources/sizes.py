@@ -20,6 +20,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -190,9 +190,11 @@ def test_training_needs_its_csv(warehouse, tmp_path):
         predictions.train_and_score(warehouse, RUN_DATE, str(tmp_path / "absent.csv"))
 
 
-def test_training_on_a_plain_csv_gives_each_borrower_their_riskiest_loans_pd(warehouse, tmp_path):
-    lines = [f"{number},B{number % 50},{int(number % 10 > 6 + number % 3)},{number % 10}\n" for number in range(300)]
-    (tmp_path / "plain.csv").write_text("loan_id,borrower_code,is_defaulted,strain\n" + "".join(lines) + "300,B0,1,9\n")
+@pytest.mark.parametrize("first_column", [0, 1], ids=["with loan ids", "without"])
+def test_training_on_a_plain_csv_gives_each_borrower_their_riskiest_loans_pd(warehouse, tmp_path, first_column):
+    loans = [(number, f"B{number % 50}", int(number % 10 > 6 + number % 3), number % 10) for number in range(300)]
+    rows = [("loan_id", "borrower_code", "is_defaulted", "strain"), *loans, (300, "B0", 1, 9)]
+    (tmp_path / "plain.csv").write_text("\n".join(",".join(map(str, row[first_column:])) for row in rows))
     predictions.train_and_score(warehouse, RUN_DATE, str(tmp_path / "plain.csv"), benchmark=None)
     pds = dict(warehouse.read(PREDICTIONS).select("borrower_code", "pd_12m").collect())
     assert len(pds) == 50 and pds["B10"] < pds["B5"] < pds["B9"] == pds["B0"]
