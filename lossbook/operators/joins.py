@@ -5,12 +5,14 @@ A leasing customer can hold a third of all loans. In a plain shuffle join, one t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.sources.sizes import hashed_if_it_fits, input_bytes, is_small, narrowed, shuffle_partitions
+from lossbook.sources.sizes import input_bytes, is_small, narrowed, shuffle_partitions
 
 SALT = "_salt"
 
@@ -18,43 +20,48 @@ SALT = "_salt"
 _SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLE_SHARE = 1e-4
 
-# Bounds both the number of hot keys and the parts of each. Adaptive execution splits what skew remains.
+# Fewer rows than this in the sample say nothing about a key's share, and would not burden a task anyway.
+_MIN_SAMPLED_ROWS = 20
+
+# Bounds the number of hot keys and, within a factor of two, their parts in all. Adaptive execution does the rest.
 _MAX_PARTS = 2000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The frequent values of a join key, and the number of parts into which their rows are split.
+    """The frequent values of a join key, and for each the number of parts into which its rows are split.
 
     Values are known by their hashes, which serves null and every type alike. The choice of values only
     affects speed: a join on key and salt gives the same rows for any choice.
     """
 
     key: str
-    hashes: tuple[int, ...] = ()
-    parts: int = 1
+    parts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """The values that would each fill a quarter of an average shuffle partition."""
-        parts = min(4 * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
+        """Split values into parts that each fill a quarter of an average shuffle partition. Small inputs have none."""
+        if is_small(rows):
+            return cls(key)
+        slots = min(4 * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
         share = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_SHARE))
         sample = rows.select(key).sample(share, seed=0).select(F.xxhash64(key).alias("hash"))
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(parts + 1))
+        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(slots + 1))
         total = counts.pop(None, 0)
-        return cls(key, tuple(hashed for hashed, count in counts.items() if count * parts >= total), parts)
+        hot = {hashed: n for hashed, n in counts.items() if n >= _MIN_SAMPLED_ROWS and n * slots > total}
+        return cls(key, {hashed: math.ceil(n * slots / total) for hashed, n in hot.items()})
 
     @property
     def join_columns(self) -> list[str]:
         """What to join the two sides from :meth:`salted` on."""
-        return [self.key, SALT] if self.hashes else [self.key]
+        return [self.key, SALT] if self.parts else [self.key]
 
     def salted(self, many: DataFrame, few: DataFrame, spread_by: str) -> tuple[DataFrame, DataFrame]:
         """Both sides of a join, prepared so that a hot key's rows in ``many`` go to several tasks.
 
         The salt comes from the data, not from chance, so a task that is run again sends rows the same way.
         """
-        if not self.hashes:
+        if not self.parts:
             return many, few
         # Equal numbers of different widths have different hashes.
         few = few.withColumn(self.key, F.col(self.key).try_cast(many.schema[self.key].dataType))
@@ -62,15 +69,18 @@ class HotKeys:
 
     def one_salt_sql(self, spread_by: str) -> str:
         """Select item for the side with many rows per key: ``spread_by`` sends a hot row to one part."""
-        return f"IF({self._is_hot_sql()}, pmod(hash({spread_by}), {self.parts}), 0) AS {SALT}"
+        return f"pmod(hash({spread_by}), {self._parts_sql()}) AS {SALT}"
 
     def all_salts_sql(self) -> str:
         """Select item for the other side: a hot row is repeated for every part."""
-        return f"explode(sequence(0, IF({self._is_hot_sql()}, {self.parts - 1}, 0))) AS {SALT}"
+        return f"explode(sequence(0, {self._parts_sql()} - 1)) AS {SALT}"
 
-    def _is_hot_sql(self) -> str:
-        listed = ", ".join(f"{hashed}L" for hashed in self.hashes)
-        return f"xxhash64({self.key}) IN ({listed})" if listed else "false"
+    def _parts_sql(self) -> str:
+        if not self.parts:
+            return "1"
+        hashed, listed = f"xxhash64({self.key})", ", ".join(f"{value}L" for value in self.parts)
+        pairs = ", ".join(f"{value}L, {count}" for value, count in self.parts.items())
+        return f"IF({hashed} IN ({listed}), map({pairs})[{hashed}], 1)"
 
 
 def lookup(
@@ -91,4 +101,4 @@ def lookup(
     keys = facts if keys_like is None else keys_like
     hot = HotKeys.find(keys, key)
     many, few = hot.salted(facts, narrowed(dimension, keys, [key]), spread_by)
-    return many.join(few if is_small(keys) else hashed_if_it_fits(few), hot.join_columns, how).drop(SALT)
+    return many.join(few, hot.join_columns, how).drop(SALT)

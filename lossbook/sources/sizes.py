@@ -38,7 +38,7 @@ def sized_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     on = [on] if isinstance(on, str) else list(on)
     if is_small(right):
         return left.join(F.broadcast(right), on, how)
-    return left.join(narrowed(right, left, on) if is_small(left) else hashed_if_it_fits(right), on, how)
+    return left.join(narrowed(right, left, on), on, how)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
@@ -46,11 +46,6 @@ def narrowed(table: DataFrame, wanted: DataFrame, on: list[str]) -> DataFrame:
     return table.join(F.broadcast(wanted.select(*on)), on, "left_semi") if is_small(wanted) else table
 
 
-def hashed_if_it_fits(rows: DataFrame) -> DataFrame:
-    """Ask for a hash join, which saves sorting both sides, if one shuffle partition of the rows is small."""
-    return rows.hint("shuffle_hash") if is_small(rows, parts=shuffle_partitions(rows.sparkSession)) else rows
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input among a few tasks before costly work on each row; one task would read it all."""
     return rows.repartition(_TASKS_FOR_SMALL_INPUT) if is_small(rows) else rows

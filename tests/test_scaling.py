@@ -35,7 +35,7 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, large_data_plans,
 
 def test_a_hot_key_is_spread_over_tasks(spark, large_data_plans):
     facts, dimension = skewed_facts(spark), spark.range(5000).toDF("key")
-    assert len(HotKeys.find(facts, "key").hashes) == 2
+    assert len(HotKeys.find(facts, "key").parts) == 2
     assert largest_task_share(facts.join(dimension, "key", "left")) > 1 / 3
     assert largest_task_share(lookup(facts, dimension, "key", "id", "left")) < 1 / 5
 
