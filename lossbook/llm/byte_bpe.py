@@ -8,27 +8,31 @@ byte-level BPE. The model is serialised straight from the ranks; nothing is trai
 from __future__ import annotations
 
 import base64
+import codecs
 import struct
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lossbook.llm.frames import each, list_array, per_worker, utf8
-from lossbook.llm.piece_cache import PieceCache
+from lossbook.llm.frames import in_groups, list_array, per_worker, utf8
+from lossbook.llm.piece_cache import ENCODING_BYTES, PieceCache
 
 # The pre-tokens of the common byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b stands as the letter U+0100 + b. None of these means anything special to SentencePiece.
-_TO_LETTER = {code: 0x100 + code for code in range(256)}
-_TO_BYTE = {letter: code for code, letter in _TO_LETTER.items()}
+_LETTERS = "".join(chr(0x100 + code) for code in range(256))
+_BYTES = {ord(letter): code for code, letter in enumerate(_LETTERS)}
+
+_LISTS_AT_ONCE = 512
 
 # Field numbers and enum values of SentencePiece's model format.
 _MODEL_PIECES, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -55,31 +59,44 @@ class ByteBpe:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text, each match of the pattern encoded by itself."""
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, with each match of the pattern encoded by itself."""
         self._load()
-        return self._cache.ids(self._pre_tokens(text))
+        return self._cache.ids(texts)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes that the ids stand for. Null and unknown ids stand for none."""
+    def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that each list of ids stands for. Null and unknown ids stand for none."""
         self._load()
-        return b"".join(filter(None, map(self._tokens.get, ids)))
+        ids, unknown = id_lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        bounds = np.append(0, np.cumsum(id_lists.value_lengths().fill_null(0)))
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, tokens), pa.scalar(b""))
 
     def _load(self) -> None:
         if self._processor is None:
             self._processor = SentencePieceProcessor(model_proto=self.model)
             pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
-            tokens = (piece.translate(_TO_BYTE).encode("latin-1") for piece in pieces)
-            self._tokens = dict(zip(self._ranks, tokens))
+            self._piece_ranks = dict(zip(pieces, self._ranks))
+            tokens = {rank: codecs.charmap_encode(piece, None, _BYTES)[0] for piece, rank in self._piece_ranks.items()}
+            self._tokens = pa.array([tokens.get(rank, b"") for rank in range(self._ranks[-1] + 2)])
             self._pre_tokens = regex.compile(self.pattern).findall
-            self._cache = PieceCache(self._merge)
-
-    def _merge(self, pre_token: str) -> list[int]:
-        letters = _letters(pre_token.encode())
-        # A pre-token that is a token stays whole, even if no order of merges leads to it.
-        whole = self._processor.piece_to_id(letters)
-        pieces = [whole] if whole < len(self._ranks) else self._processor.encode(letters)
-        return [self._ranks[piece] for piece in pieces]
+            self._cache = PieceCache(self._may_cut, self._merge)
+
+    def _may_cut(self, codes: np.ndarray) -> np.ndarray:
+        """Under the standard pattern, a space beside a visible ASCII character always starts a pre-token."""
+        visible = np.pad((codes > 0x20) & (codes < 0x7F), 1)
+        return (codes == 0x20) & (visible[:-2] | visible[2:]) & (self.pattern == SPLIT_PATTERN)
+
+    def _merge(self, texts: list[str]) -> Iterator[list[int]]:
+        """A pre-token that is a token stays whole, even if no order of merges leads to it."""
+        pre_tokens = [[_letters(match.encode()) for match in self._pre_tokens(text)] for text in texts]
+        merged = iter(self._processor.encode([letters for own in pre_tokens for letters in own], num_threads=1))
+        for own in pre_tokens:
+            ids = []
+            for letters, pieces in zip(own, merged):
+                whole = self._piece_ranks.get(letters)
+                ids.extend(map(self._ranks.__getitem__, pieces) if whole is None else [whole])
+            yield ids
 
     def __getstate__(self) -> dict:
         return {"pattern": self.pattern, "model": self.model, "_ranks": self._ranks, "_processor": None}
@@ -95,10 +112,10 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return list_array([shared.value.encode(text.decode(errors="replace")) for text in each(texts)], np.int32)
+        groups = in_groups(texts, ENCODING_BYTES)
+        return list_array([ids for group in groups for ids in shared.value.encode(group)], np.int32)
 
-    # Without the mark, Spark would copy the call into any later Python function, and encode each text twice.
-    return docs.withColumn("token_ids", encode.asNondeterministic()(utf8()))
+    return docs.withColumn("token_ids", encode(utf8()))
 
 
 def decode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -110,14 +127,29 @@ def decode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        ids, bounds = id_lists.values.fill_null(-1).to_numpy(), id_lists.offsets.to_numpy()
-        return pa.array((shared.value.decode(ids[a:b].tolist()) for a, b in zip(bounds, bounds[1:])), pa.binary())
+        starts = range(0, len(id_lists), _LISTS_AT_ONCE)
+        return pa.concat_arrays([shared.value.decode(id_lists.slice(start, _LISTS_AT_ONCE)) for start in starts])
 
     return docs.withColumn("decoded", decode("token_ids"))
 
 
+def round_trip_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, with one trip to Python instead of two."""
+    shared = per_worker(docs.sparkSession, vocabulary)
+    names = ["token_ids", "decoded"]
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        id_lists = (list_array(shared.value.encode(group), np.int32) for group in in_groups(texts, ENCODING_BYTES))
+        coded = [pa.StructArray.from_arrays([ids, shared.value.decode(ids)], names) for ids in id_lists]
+        return pa.concat_arrays(coded)
+
+    both = encode_and_decode(utf8())
+    return docs.withColumns({name: both[name] for name in names})
+
+
 def _letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_LETTER)
+    return codecs.charmap_decode(token, None, _LETTERS)[0]
 
 
 def _serialised_model(scored_pieces: Iterable[tuple[str, int]]) -> bytes:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lossbook.llm.words import scramble
+from lossbook.llm.words import among, scramble
 
 PARTITION_SKETCH = "part int, block int, cells array<int>, counts array<tinyint>"
 
@@ -66,7 +66,4 @@ class CountMin:
 
     def may_repeat(self, keys: np.ndarray, repeated_cells: np.ndarray) -> np.ndarray:
         """Whether each key's estimate, the least of its counters, is 2 or more. The cells must be sorted."""
-        if not len(repeated_cells):
-            return np.zeros(len(keys), bool)
-        cells = self.cells(keys)
-        return (repeated_cells.take(np.searchsorted(repeated_cells, cells), mode="clip") == cells).all(axis=0)
+        return among(self.cells(keys), repeated_cells).all(axis=0)

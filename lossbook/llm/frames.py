@@ -23,10 +23,13 @@ def attach(rows: DataFrame, results: DataFrame, keys: Mapping[str, Column]) -> D
 
     ``keys`` maps the key columns of ``results`` to expressions over ``rows``. Null matches null.
     """
-    private = {name: f"{name}_{uuid.uuid4().hex}" for name in results.columns}
-    matches = [value.eqNullSafe(F.col(private[name])) for name, value in keys.items()]
-    added = {name: F.col(private[name]) for name in results.columns if name not in keys}
-    return rows.join(results.withColumnsRenamed(private), matches, "left").withColumns(added).drop(*private.values())
+    theirs, ours = ({name: f"{name}_{uuid.uuid4().hex}" for name in names} for names in (results.columns, keys))
+    # Computed beforehand, a key spares the join its inputs: a text that no later step reads is not shuffled.
+    keyed = rows.withColumns({ours[name]: value for name, value in keys.items()})
+    matches = [F.col(ours[name]).eqNullSafe(F.col(theirs[name])) for name in keys]
+    added = {name: F.col(theirs[name]) for name in results.columns if name not in keys}
+    joined = keyed.join(results.withColumnsRenamed(theirs), matches, "left")
+    return joined.withColumns(added).drop(*theirs.values(), *ours.values())
 
 
 def per_worker(spark: SparkSession, value: object) -> Broadcast:
@@ -49,6 +52,19 @@ def each(values: pa.Array | pa.ChunkedArray) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def in_groups(texts: pa.Array | pa.ChunkedArray, size: int) -> Iterator[list[bytes]]:
+    """The texts in order, in groups of about ``size`` bytes. Null counts as empty."""
+    group, filled = [], 0
+    for text in each(texts):
+        group.append(text or b"")
+        filled += len(group[-1]) + 1
+        if filled >= size:
+            yield group
+            group, filled = [], 0
+    if group:
+        yield group
+
+
 def list_array(parts: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow column with one list per NumPy array."""
     offsets = np.cumsum([0, *map(len, parts)])

@@ -8,10 +8,14 @@ from pathlib import Path
 from struct import pack
 
 import numpy as np
+import pyarrow as pa
 
-# With at most so many pieces of at most this length, a cache stays under about a hundred megabytes.
-_MAX_PIECES = 600_000
-_MAX_PIECE_LENGTH = 32
+# Encoders should be given about this much text at a time: enough that most of its words are repeats.
+ENCODING_BYTES = 4 << 20
+
+# With at most so many pieces of at most this length, a cache stays under about two hundred megabytes.
+_MAX_PIECES = 1_000_000
+_MAX_PIECE_BYTES = 32
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -19,21 +23,40 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceCache(dict):
-    """Encodes texts piece by piece, calling ``encode`` only for pieces that it has not seen lately."""
-
-    def __init__(self, encode: Callable[[str | bytes], Sequence[int]]) -> None:
-        super().__init__()
-        self._encode = encode
-
-    def ids(self, pieces: Iterable[str | bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
-
-    def __missing__(self, piece: str | bytes) -> bytes:
-        ids = self._encode(piece)
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _MAX_PIECE_LENGTH:
-            if len(self) >= _MAX_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+class PieceCache:
+    """Encodes texts piece by piece, passing to ``encode`` only the pieces that it has not seen lately.
+
+    ``may_cut`` marks the bytes before which a text can be cut without changing its ids.
+    """
+
+    def __init__(
+        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[Sequence[int]]]
+    ) -> None:
+        self._may_cut, self._encode = may_cut, encode
+        self._known: dict[bytes, bytes] = {}
+
+    def ids(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each text. Bytes that are not UTF-8 count as U+FFFD."""
+        joined, text_bounds = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_cut = np.append(self._may_cut(np.frombuffer(joined, np.uint8)), True)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        per_piece = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
+        text_ends = per_piece.offsets.to_numpy()[np.searchsorted(cuts, text_bounds[1:])]
+        return np.split(per_piece.flatten().to_numpy(), text_ends)[:-1]
+
+    def _look_up(self, pieces: list[bytes]) -> pa.LargeListArray:
+        packed = list(map(self._known.get, pieces))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._encode([pieces[place].decode(errors="replace") for place in new])):
+            packed[place] = pack(f"<{len(ids)}I", *ids)
+            if len(pieces[place]) <= _MAX_PIECE_BYTES:
+                self._known[pieces[place]] = packed[place]
+        if len(self._known) > _MAX_PIECES:
+            # The latest entries go, since frequent pieces are met early.
+            for _ in range(len(self._known) - _MAX_PIECES * 3 // 4):
+                self._known.popitem()
+        bounds = np.cumsum([0, *map(len, packed)]) // 4
+        return pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<u4"))

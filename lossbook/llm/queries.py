@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from lossbook.llm.byte_bpe import ByteBpe, round_trip_documents
 from lossbook.llm.licenses import scan_licenses
 from lossbook.llm.line_frequency import remove_frequent_lines
 from lossbook.llm.mixing import cyclic_weights, mix_sources
@@ -61,7 +61,7 @@ def line_frequency(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each text with the multilingual byte-level vocabulary, and decode it again."""
     vocabulary = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY))
-    return decode_documents(encode_documents(read_corpus_table(spark, folder), vocabulary), vocabulary).select(
+    return round_trip_documents(read_corpus_table(spark, folder), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

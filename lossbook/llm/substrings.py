@@ -10,6 +10,7 @@ have equal keys, so no repeat is lost. Neighbouring windows mostly share a key,
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lossbook.llm.count_min import PARTITION_SKETCH, CountMin
-from lossbook.llm.frames import each
-from lossbook.llm.words import covered, distinct, runs, slide, window_fingerprints, window_hashes, word_places
+from lossbook.llm.frames import each, in_groups
+from lossbook.llm.words import HASHING_BYTES, Words, covered, distinct, runs, slide, window_fingerprints, word_places
 
 WINDOW = 50
 
@@ -85,35 +86,42 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, part_bytes:
     return cut.select(*restored, *added)
 
 
-def sketch_keys(words: list[bytes], window: int) -> np.ndarray:
+def sketch_keys(words: Words, window: int) -> np.ndarray:
     """The key under which each window is counted. It depends on nothing but the window's words."""
     stretch = window - window // 2
-    return slide(window_hashes(words, stretch), window - stretch + 1, np.minimum)
+    return slide(words.windows(stretch), window - stretch + 1, np.minimum)
 
 
 def _sketch_part(part: pa.Table, sketch: CountMin, window: int) -> pa.Table:
-    keys = [distinct(sketch_keys((text or b"").split(), window)) for text in each(part["text"])]
+    groups = map(Words, in_groups(part["text"], HASHING_BYTES))
+    keys = [distinct(own) for words in groups for own in words.per_text(sketch_keys(words, window), window)]
     return sketch.of_partition(part["part"][0].as_py(), np.concatenate(keys))
 
 
+def _suspected_starts(part: pa.Table, merged: pa.Table, sketch: CountMin, window: int) -> Iterator[np.ndarray]:
+    """For each text, where the windows start that the sketch calls repeated. A run of equal keys is looked up once."""
+    repeated_cells = np.sort(merged["repeated"].combine_chunks().flatten())
+    for words in map(Words, in_groups(part["text"], HASHING_BYTES)):
+        keys = sketch_keys(words, window)
+        bounds = _run_bounds(keys[:, None])
+        suspected = np.repeat(sketch.may_repeat(keys[bounds[:-1]], repeated_cells), np.diff(bounds))
+        yield from map(np.flatnonzero, words.per_text(suspected, window))
+
+
 def _suspect_windows(part: pa.Table, merged: pa.Table, sketch: CountMin, window: int) -> pa.Table:
     """One row for each distinct window of the part that may be repeated, with all its places there."""
     part = _in_fixed_order(part)
-    repeated_cells = np.sort(merged["repeated"].combine_chunks().flatten())
     fingerprints, places = [np.empty((0, 2), np.uint64)], [np.empty(0, np.int64)]
-    for row, text in enumerate(each(part["text"])):
-        words = (text or b"").split()
-        starts = np.flatnonzero(sketch.may_repeat(sketch_keys(words, window), repeated_cells))
+    for row, starts in enumerate(_suspected_starts(part, merged, sketch, window)):
         if len(starts):
-            fingerprints.append(window_fingerprints(words, window)[starts])
+            words = part["text"][row].as_py().split()[starts[0] : starts[-1] + window]
+            fingerprints.append(window_fingerprints(words, window)[starts - starts[0]])
             places.append((row << _WORD_BITS) + starts)
 
     fingerprints, places = np.concatenate(fingerprints).view(np.int64), np.concatenate(places)
     order = np.lexsort(fingerprints.T)
     fingerprints, places = fingerprints[order], places[order]
-    is_bound = np.ones(len(places) + 1, bool)
-    is_bound[1:-1] = (fingerprints[1:] != fingerprints[:-1]).any(axis=1)
-    bounds = np.flatnonzero(is_bound)
+    bounds = _run_bounds(fingerprints)
     rows, ids = places >> _WORD_BITS, part["id"].to_numpy()
     return pa.table(
         {
@@ -157,6 +165,13 @@ def _cut_text(text: bytes | None, starts: np.ndarray, window: int) -> tuple[byte
     return kept, len(offsets) - 1, list(map(tuple, spans.tolist()))
 
 
+def _run_bounds(rows: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows of a matrix starts, and where the last one ends."""
+    is_bound = np.ones(len(rows) + 1, bool)
+    is_bound[1:-1] = (rows[1:] != rows[:-1]).any(axis=1)
+    return np.flatnonzero(is_bound)
+
+
 def _in_fixed_order(part: pa.Table) -> pa.Table:
     """Rows arrive in any order, but every pass and every retry of a task must number them alike."""
     return part.sort_by([("id", "ascending"), ("text", "ascending")])

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lossbook.llm.frames import each, utf8
-from lossbook.llm.words import covered, window_hashes
+from lossbook.llm.frames import in_groups, utf8
+from lossbook.llm.words import HASHING_BYTES, Words, among, covered, distinct
 
 REPEAT_WINDOW = 5
 
@@ -48,31 +49,33 @@ def text_counts(text: Column | str = "text") -> Column:
 
     @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>")
     def count_texts(texts: pa.Array) -> pa.Array:
-        counts = np.array([_count(text) for text in each(texts)], np.int64).reshape(-1, len(COUNTS))
-        return pa.StructArray.from_arrays(list(counts.T), COUNTS)
+        counts = [own for group in in_groups(texts, HASHING_BYTES) for own in _count(group)]
+        return pa.StructArray.from_arrays(list(np.array(counts, np.int64).reshape(-1, len(COUNTS)).T), COUNTS)
 
     return count_texts(utf8(text))
 
 
-def _count(text: bytes) -> tuple[int, ...]:
-    words = text.split()
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    return (
-        len(words),
-        len(set(words)),
-        np.count_nonzero(np.fromiter(map(len, words), np.int64, len(words)) <= 3),
-        sum(map(bytes.__eq__, words, words[1:])),
-        _repeat_words(words),
-        len(lines),
-        len(lines) - len(set(lines)),
-        *(_MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)),
-    )
-
-
-def _repeat_words(words: list[bytes]) -> int:
-    windows = window_hashes(words, REPEAT_WINDOW)
+def _count(texts: list[bytes]) -> Iterator[tuple[int, ...]]:
+    words = Words(texts)
+    all_windows = words.per_text(words.windows(REPEAT_WINDOW), REPEAT_WINDOW)
+    per_text = zip(texts, words.per_text(words.hashes), words.per_text(words.lengths <= 3), all_windows)
+    for text, hashes, is_short, windows in per_text:
+        lines = [line for line in text.split(b"\n") if line.strip()]
+        yield (
+            len(hashes),
+            len(distinct(hashes)),
+            np.count_nonzero(is_short),
+            np.count_nonzero(hashes[1:] == hashes[:-1]),
+            _repeat_words(windows, len(hashes)),
+            len(lines),
+            len(lines) - len(set(lines)),
+            *(_MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)).tolist(),
+        )
+
+
+def _repeat_words(windows: np.ndarray, n_words: int) -> int:
     ordered = np.sort(windows)
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(repeated):
         return 0
-    return np.count_nonzero(covered(np.flatnonzero(np.isin(windows, repeated)), REPEAT_WINDOW, len(words)))
+    return np.count_nonzero(covered(np.flatnonzero(among(windows, repeated)), REPEAT_WINDOW, n_words))

@@ -11,7 +11,7 @@ The blocks are those of :mod:`lossbook.llm.pfor`. ``parts`` is written last; wit
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Protocol
 
@@ -24,21 +24,24 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from lossbook.llm import pfor
-from lossbook.llm.frames import each, per_worker, utf8
-from lossbook.llm.piece_cache import PieceCache
+from lossbook.llm.frames import each, in_groups, per_worker, utf8
+from lossbook.llm.piece_cache import ENCODING_BYTES, PieceCache
+from lossbook.llm.words import in_word
 
 SEGMENT_TOKENS = 1 << 16
 
-_SEGMENTS = "offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
+_SEGMENTS = (
+    "offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
+)
 
 # Spark reads thousands of rows at once, but never more than a row group; small groups bound a reader's memory.
 _SEGMENT_FILES = {"compression": "none", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 10}
 
 
 class Encoder(Protocol):
-    """Anything that turns a text into token ids and can be sent to the executors."""
+    """Anything that turns UTF-8 texts into token ids and can be sent to the executors."""
 
-    def encode(self, text: str) -> np.ndarray: ...
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]: ...
 
 
 class JsonTokenizer:
@@ -51,20 +54,23 @@ class JsonTokenizer:
     def __init__(self, path: str | Path, drops_white_space: bool = False) -> None:
         self.__setstate__((Path(path).read_text(encoding="utf-8"), drops_white_space))
 
-    def encode(self, text: str) -> np.ndarray:
-        return self._cache.ids(text.encode().split() if self._by_word else [text.encode()])
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        return self._cache.ids(texts)
 
-    def _encode_piece(self, piece: bytes) -> list[int]:
+    def _may_cut(self, codes: np.ndarray) -> np.ndarray:
+        return ~in_word(codes) & self._by_word
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
-        return self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        return (self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
 
     def __getstate__(self) -> tuple[str, bool]:
         return self._definition, self._by_word
 
     def __setstate__(self, state: tuple[str, bool]) -> None:
         self._definition, self._by_word = state
-        self._tokenizer, self._cache = None, PieceCache(self._encode_piece)
+        self._tokenizer, self._cache = None, PieceCache(self._may_cut, self._encode_pieces)
 
 
 def write_token_store(
@@ -84,14 +90,15 @@ def write_token_store(
     shared = per_worker(spark, encoder)
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            groups = map(shared.value.encode, in_groups(batch["text"], ENCODING_BYTES))
+            ended = (np.append(ids, np.uint32(end_id)) for group in groups for ids in group)
+            yield from zip(each(batch["doc_id"]), ended)
+
     def pack_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = (
-            (doc_id, np.append(shared.value.encode(text.decode(errors="replace")), np.uint32(end_id)))
-            for batch in batches
-            for doc_id, text in zip(each(batch["doc_id"]), each(batch["text"]))
-        )
         offset = 0
-        for segment in _in_segments(encoded, segment_tokens):
+        for segment in _in_segments(encoded(batches), segment_tokens):
             doc_ids, sequences = zip(*segment)
             ids = np.concatenate(sequences)
             blocks, block_starts = pfor.pack(ids, percentile)
@@ -127,7 +134,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 }
             )
 
-    return _placed_segments(spark, path).mapInArrow(unpack_documents, "doc_id long, start long, n_tokens long, ids binary")
+    segments = _placed_segments(spark, path)
+    return segments.mapInArrow(unpack_documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:

@@ -6,6 +6,7 @@ Texts are UTF-8 bytes here. ``bytes.split`` cuts at exactly the white space that
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -17,6 +18,32 @@ GAP = r"[\x20\x09-\x0D]+"
 _GOLDEN, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _HALF = np.uint64(32)
 
+# Hash about this much text at a time, so that all arrays of a step stay in the processor's cache.
+HASHING_BYTES = 1 << 18
+
+# Words are hashed together, eight bytes at a time. The few beyond this length are hashed one by one.
+_LONG_WORD = 32
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+
+class Words:
+    """The ``lengths`` and 64-bit ``hashes`` of the words of several texts, one text after the other."""
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        joined = b" ".join([*texts, b" " * 8])
+        starts, ends = word_places(joined).T
+        self.lengths = ends - starts
+        self.hashes = _hash_words(joined, starts, self.lengths)
+        self._bounds = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)])).tolist()
+
+    def windows(self, length: int) -> np.ndarray:
+        """A 64-bit hash for each window of ``length`` words: enough to compare windows within a few texts."""
+        return slide(self.hashes, length, _hash_pairs)
+
+    def per_text(self, values: np.ndarray, length: int = 1) -> list[np.ndarray]:
+        """Of one value for each window of ``length`` words, those of the windows that lie within each text."""
+        return [values[start : max(end - length + 1, start)] for start, end in pairwise(self._bounds)]
+
 
 def window_hashes(words: Sequence[bytes], length: int) -> np.ndarray:
     """A 64-bit hash for each window of ``length`` words: enough to compare windows within a few texts."""
@@ -49,10 +76,14 @@ def runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
 
 
+def in_word(codes: np.ndarray) -> np.ndarray:
+    """For each byte of a text, whether it belongs to a word."""
+    return (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+
+
 def word_places(text: bytes) -> np.ndarray:
     """Start and end byte of each word, one word per row."""
-    codes = np.frombuffer(text, np.uint8)
-    return runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+    return runs(in_word(np.frombuffer(text, np.uint8)))
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -61,11 +92,31 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
 
 
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """For each value, whether a sorted array holds it."""
+    if not len(ordered):
+        return np.zeros(values.shape, bool)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that lets every input bit affect both halves of the output."""
     hashes = (hashes ^ (hashes >> _HALF)) * _SCRAMBLE
     return hashes ^ (hashes >> _HALF)
 
 
+def _hash_words(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The text must go on for eight bytes after its last word."""
+    eight_bytes_from = np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    hashes, unfinished = lengths.astype(np.uint64) * _GOLDEN, slice(None)
+    for done in range(0, _LONG_WORD, 8):
+        part = eight_bytes_from[starts[unfinished] + done] & _LOW_BYTES.take(lengths[unfinished] - done, mode="clip")
+        hashes[unfinished] = scramble(scramble(hashes[unfinished] ^ part) * _GOLDEN)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for word in unfinished:
+        hashes[word] = xxh3_64_intdigest(text[starts[word] : starts[word] + lengths[word]])
+    return hashes
+
+
 def _hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * _GOLDEN + right)
