@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from lossbook.llm.byte_bpe import ByteBpe, round_trip_documents
 from lossbook.llm.frames import utf8
 from lossbook.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from lossbook.llm.near_duplicates import drop_near_duplicates
@@ -51,7 +51,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and whether the ids decode to the text."""
     vocabulary = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY))
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary).select(
+    return round_trip_documents(docs, vocabulary).select(
         *("doc_id", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == utf8()).alias("round_trips"),
