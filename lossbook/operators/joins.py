@@ -69,13 +69,14 @@ class HotKeys:
 
     def one_salt_sql(self, spread_by: str) -> str:
         """Select item for the side with many rows per key: ``spread_by`` sends a hot row to one part."""
-        return f"pmod(hash({spread_by}), {self._parts_sql()}) AS {SALT}"
+        return f"pmod(hash({spread_by}), {self.parts_sql()}) AS {SALT}"
 
     def all_salts_sql(self) -> str:
         """Select item for the other side: a hot row is repeated for every part."""
-        return f"explode(sequence(0, {self._parts_sql()} - 1)) AS {SALT}"
+        return f"explode(sequence(0, {self.parts_sql()} - 1)) AS {SALT}"
 
-    def _parts_sql(self) -> str:
+    def parts_sql(self) -> str:
+        """The number of parts of a row's key: 1 unless it is hot."""
         if not self.parts:
             return "1"
         hashed, listed = f"xxhash64({self.key})", ", ".join(f"{value}L" for value in self.parts)
