@@ -23,8 +23,9 @@ from xxhash import xxh3_128_digest
 from lossbook.llm.components import connected_components
 from lossbook.llm.frames import each, list_array, utf8
 from lossbook.llm.minhash import CirculantMinHash, MinHashSettings, shingle_set
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import SALT, HotKeys, lookup
 from lossbook.sources.scratch import materialize
+from lossbook.sources.sizes import narrowed
 
 MIN_SIMILARITY = 0.8
 
@@ -33,6 +34,7 @@ CROWDED_BUCKET = 32
 TILE_MEMBERS = 512
 
 _PARITY_WORDS = 16
+_MEMBERS_PER_HOT_PART = 1 << 20
 _TEXTS_AT_ONCE = 256
 
 
@@ -51,7 +53,9 @@ def near_duplicate_groups(
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), utf8().alias("text"))
     signed = materialize(_signatures(texts, settings))
     members = _bucket_members(signed)
-    sets = materialize(_shingle_sets(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), settings))
+    # The candidates grow with the corpus, so they are never broadcast. Hashing their ids spares sorting the texts.
+    candidates = members.select("doc_id").distinct().hint("shuffle_hash")
+    sets = materialize(_shingle_sets(texts.join(candidates, "doc_id", "left_semi"), settings))
 
     spokes = members.where("doc_id != pivot")
     to_pivots = _confirmed(spokes.selectExpr("doc_id AS a", "pivot AS b"), sets, least)
@@ -130,12 +134,17 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """``bucket``, its ``members`` and ``pivot``, and ``doc_id``, for the buckets that hold several distinct sets.
 
     The pivot is the member whose buckets are the fullest. Among variants of one text, it is nearest to them all.
+    Hot buckets are split among tasks instead of counted, and get a nominal size in proportion to their parts.
     """
     distinct_sets = signed.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-    entries = distinct_sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    all_entries = signed.select(F.explode("buckets").alias("bucket"))
-    members = lookup(entries, shared, "bucket", "doc_id", keys_like=all_entries)
+    hot = HotKeys.find(signed.select(F.explode("buckets").alias("bucket")), "bucket")
+    parts, counted = F.expr(hot.parts_sql()).cast("long"), F.count("*").over(Window.partitionBy("bucket", SALT))
+    members = (
+        distinct_sets.select("doc_id", F.explode("buckets").alias("bucket"))
+        .selectExpr("*", hot.one_salt_sql("doc_id"))
+        .select("doc_id", "bucket", F.when(parts > 1, parts * _MEMBERS_PER_HOT_PART).otherwise(counted).alias("members"))
+        .where("members > 1")
+    )
     members = materialize(members.withColumn("company", F.sum("members").over(Window.partitionBy("doc_id"))))
     pivots = members.groupBy("bucket").agg(F.expr("min(struct(-company, doc_id)).doc_id AS pivot"))
     return materialize(lookup(members.drop("company"), pivots, "bucket", "doc_id"))
@@ -154,8 +163,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 
     joined = pairs = materialize(pairs.distinct())
     for end, other in (("b", "a"), ("a", "b")):
-        own = sets.selectExpr(f"doc_id AS {end}", f"shingles AS set_{end}")
-        joined = lookup(joined, own, end, other, keys_like=pairs)
+        own = narrowed(sets.selectExpr(f"doc_id AS {end}", f"shingles AS set_{end}"), pairs, [end])
+        hot = HotKeys.find(pairs, end)
+        joined, own = hot.salted(joined, own, spread_by=other)
+        # Rows that carry whole sets are too large for a broadcast or a hash table, however few they seem.
+        joined = joined.join(own.hint("merge"), hot.join_columns).drop(SALT)
     return joined.where(similar("set_a", "set_b")).select("a", "b")
 
 
