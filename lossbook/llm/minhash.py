@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from xxhash import xxh3_64_intdigest
 
-from lossbook.llm.words import distinct, window_hashes
+from lossbook.llm.words import Words, distinct
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -27,12 +29,16 @@ class MinHashSettings:
     seed: int = 0
 
 
-def shingle_set(text: bytes, length: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles, with A to Z in lower case. Fewer words are one shingle."""
-    words = text.lower().split()
-    if 0 < len(words) < length:
-        return window_hashes([b" ".join(words)], 1)
-    return distinct(window_hashes(words, length))
+def shingle_sets(texts: Sequence[bytes], length: int) -> list[np.ndarray]:
+    """Per text, the sorted 64-bit hashes of its distinct shingles, with A to Z in lower case.
+
+    A text of fewer words has them all as its one shingle, and a text without words has none.
+    """
+    words = Words([text.lower() for text in texts])
+    return [
+        np.array([xxh3_64_intdigest(own.tobytes())], np.uint64) if 0 < len(own) < length else distinct(windows)
+        for own, windows in zip(words.per_text(words.hashes), words.per_text(words.windows(length), length))
+    ]
 
 
 class CirculantMinHash:

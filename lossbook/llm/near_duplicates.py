@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lossbook.llm.components import connected_components
-from lossbook.llm.frames import each, list_array, utf8
-from lossbook.llm.minhash import CirculantMinHash, MinHashSettings, shingle_set
+from lossbook.llm.frames import in_groups, list_array, utf8
+from lossbook.llm.minhash import CirculantMinHash, MinHashSettings, shingle_sets
+from lossbook.llm.words import HASHING_BYTES
 from lossbook.operators.joins import SALT, HotKeys, lookup
 from lossbook.sources.scratch import materialize
 from lossbook.sources.sizes import narrowed
@@ -35,7 +36,6 @@ TILE_MEMBERS = 512
 
 _PARITY_WORDS = 16
 _MEMBERS_PER_HOT_PART = 1 << 20
-_TEXTS_AT_ONCE = 256
 
 
 def near_duplicate_groups(
@@ -55,7 +55,7 @@ def near_duplicate_groups(
     members = _bucket_members(signed)
     # The candidates grow with the corpus, so they are never broadcast. Hashing their ids spares sorting the texts.
     candidates = members.select("doc_id").distinct().hint("shuffle_hash")
-    sets = materialize(_shingle_sets(texts.join(candidates, "doc_id", "left_semi"), settings))
+    sets = materialize(_full_sets(texts.join(candidates, "doc_id", "left_semi"), settings))
 
     spokes = members.where("doc_id != pivot")
     to_pivots = _confirmed(spokes.selectExpr("doc_id AS a", "pivot AS b"), sets, least)
@@ -93,7 +93,7 @@ def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, buckets array<long>")
 
 
-def _shingle_sets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _full_sets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The full sets, and bitmaps in which each shingle flips one bit: two differ in no more bits than their sets."""
     bits = 64 * _PARITY_WORDS
 
@@ -118,9 +118,10 @@ def _sets_in_slices(
     batches: Iterator[pa.RecordBatch], settings: MinHashSettings
 ) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
-        for start in range(0, len(batch), _TEXTS_AT_ONCE):
-            rows = batch.slice(start, _TEXTS_AT_ONCE)
-            yield rows["doc_id"], [shingle_set(text, settings.shingle_words) for text in each(rows["text"])]
+        done = 0
+        for texts in in_groups(batch["text"], HASHING_BYTES):
+            yield batch["doc_id"].slice(done, len(texts)), shingle_sets(texts, settings.shingle_words)
+            done += len(texts)
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:

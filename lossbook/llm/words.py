@@ -45,11 +45,6 @@ class Words:
         return [values[start : max(end - length + 1, start)] for start, end in pairwise(self._bounds)]
 
 
-def window_hashes(words: Sequence[bytes], length: int) -> np.ndarray:
-    """A 64-bit hash for each window of ``length`` words: enough to compare windows within a few texts."""
-    return slide(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), length, _hash_pairs)
-
-
 def window_fingerprints(words: Sequence[bytes], length: int) -> np.ndarray:
     """Two independent 64-bit hashes for each window: enough to tell apart all windows of any corpus."""
     return slide(np.frombuffer(b"".join(map(xxh3_128_digest, words)), "<u8").reshape(-1, 2), length, _hash_pairs)
