@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 Number = int | float | Decimal
 
+# Up to this many cuts are fastest as a chain of comparisons; more are searched by bisection.
+_MAX_CHAINED_CUTS = 64
+
 
 def clamp(value: Column, low: Column | Number, high: Column | Number) -> Column:
     """Limit a value to ``[low, high]``. Null becomes ``low``, so callers deal with nulls first."""
@@ -32,11 +35,22 @@ def step_function(column: str, cuts: Sequence[Number], values: Sequence[Number |
     Null stays null. Numbers are compared as doubles, which is exact up to fifteen digits and twice as fast
     as decimals. The expression is one piece of SQL, since each column operation is a call into the JVM.
     """
+    if len(cuts) > _MAX_CHAINED_CUTS:
+        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+        passed = f"try_element_at({_array_sql(cuts)}, _below + _stride) <= double(`{column}`)"
+        below = f"aggregate(array({strides}), 0, (_below, _stride) -> IF({passed}, _below + _stride, _below))"
+        return F.expr(f"IF(`{column}` IS NOT NULL, {_array_sql(values)}[{below}], NULL)")
     conditions = [f"double(`{column}`) < {_double_sql(cut)}" for cut in cuts] + [f"`{column}` IS NOT NULL"]
     results = map(_double_sql, values)
     branches = (f"WHEN {test} THEN {result}" for test, result in zip(conditions, results, strict=True))
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
+def _array_sql(values: Sequence[Number | None]) -> str:
+    """A constant array. Written as one text, it is a single node of the plan however long it is."""
+    listed = ",".join("" if value is None else repr(float(value)) for value in values)
+    return f"try_cast(split('{listed}', ',') AS array<double>)"
+
+
 def _double_sql(value: Number | None) -> str:
     return "double(NULL)" if value is None else f"{float(value)!r}D"

@@ -21,9 +21,6 @@ from lossbook.sources.scratch import settle
 # Each numeric feature's ascending bin limits. A value equal to a limit belongs to the bin above it.
 Cuts = Mapping[str, Sequence[Decimal]]
 
-# Bin limits are a setting that becomes part of query plans. More than this many is taken for a mistake.
-MAX_CUTS = 10_000
-
 # Features with less binned information value than this are not worth a place in the model.
 MIN_INFORMATION_VALUE = 0.02
 
@@ -35,10 +32,9 @@ def as_outcomes(loans: DataFrame) -> DataFrame:
 
 def analyst_cuts(feature_cuts: DataFrame, features: FeatureSet = MODEL_FEATURES) -> Cuts:
     """The different limits that a table of ``feature_name`` and ``cut_value`` sets for each feature."""
-    rows = feature_cuts.where(F.col("feature_name").isin(*features.numeric)).take(MAX_CUTS + 1)
-    if len(rows) > MAX_CUTS:
-        raise ValueError(f"There are more than {MAX_CUTS} bin limits")
-    return {name: sorted({row.cut_value for row in rows if row.feature_name == name}) for name in features.numeric}
+    per_feature = feature_cuts.where(F.col("feature_name").isin(*features.numeric)).groupBy("feature_name")
+    limits = dict(per_feature.agg(F.sort_array(F.collect_set("cut_value"))).collect())
+    return {name: limits.get(name, []) for name in features.numeric}
 
 
 def value_counts(outcomes: DataFrame, features: FeatureSet = MODEL_FEATURES, by: Sequence[str] = ()) -> DataFrame:
@@ -108,7 +104,7 @@ def woe_table(outcomes: DataFrame, cuts: Cuts, features: FeatureSet = MODEL_FEAT
     woe = evidence.weight_of_evidence(goods, bads, all_goods, all_bads)
     return (
         counts.join(F.broadcast(per_feature), "feature_name")
-        .join(F.broadcast(intervals), ["feature_name", "value"], "left")
+        .join(intervals, ["feature_name", "value"], "left")
         .select(
             "feature_name",
             F.coalesce("bin", "category").alias("bin"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from decimal import Decimal
 from fractions import Fraction
 
@@ -12,10 +13,12 @@ import pytest
 from lossbook.operators import bin_search, evidence
 from lossbook.operators.bin_search import BinRules, Counts
 from lossbook.operators.binning import supervised_bins
-from lossbook.plans import features
+from lossbook.plans import features, features_sql
 from lossbook.policy import MODEL_FEATURES, FeatureSet
-from lossbook.sources.inputs import literal_frame
+from lossbook.sources.inputs import literal_frame, read_table
+from lossbook.sources.schemas import BORROWERS, FEATURE_CUTS, LOANS
 from tests import brute_force
+from tests.support import assert_same, records, run_sql, write_parquet
 
 
 def assert_intervals(rows: pd.DataFrame, values, bad, cuts: list) -> None:
@@ -136,3 +139,24 @@ def test_splitting_stops_at_the_largest_number_of_bins():
 
 def test_flat_rates_are_one_rising_bin():
     assert bin_search.monotone_splits([Counts(9, 1), Counts(18, 2)]) == ([0], "rising")
+
+
+def with_other_cuts(source: str, folder, cuts: list[dict]) -> str:
+    for table in (LOANS, BORROWERS):
+        shutil.copy(f"{source}/{table.name}.parquet", folder)
+    write_parquet(folder / "feature_cuts.parquet", FEATURE_CUTS, [dict(cut, cut_id=n) for n, cut in enumerate(cuts)])
+    return str(folder)
+
+
+def test_repeated_limits_change_no_bin(spark, small, tmp_path):
+    cuts = records(read_table(spark, small, FEATURE_CUTS))
+    repeated = with_other_cuts(small, tmp_path, cuts * (12_000 // len(cuts)))
+    assert_same(features.woe_table(spark, repeated), features.woe_table(spark, small))
+
+
+def test_any_number_of_different_limits_is_allowed(spark, awkward, tmp_path):
+    cuts = [dict(feature_name="loan_amount", cut_value=Decimal(1000 + 5 * step)) for step in range(12_000)]
+    cuts += [dict(feature_name="age", cut_value=Decimal(step) / 2) for step in range(128)]
+    folder = with_other_cuts(awkward, tmp_path, cuts)
+    assert_same(features.woe_table(spark, folder), run_sql(folder, features_sql.WOE_TABLE_SQL))
+    assert_same(features.woe_encode(spark, folder), run_sql(folder, features_sql.ENCODED_LOANS_SQL))
