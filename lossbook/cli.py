@@ -8,6 +8,7 @@ import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ _OPTIONS = {
     "--database": dict(required=True, help="catalog database for the views"),
     "--run-id": dict(help="name of this run; on a restart, its completed stages are skipped"),
     "--csv": dict(help="encoded CSV to train on (default: the warehouse's own)"),
+    "--encoded-path": dict(help="fixed path of the encoded loans (default: in the warehouse's 'files')"),
+    "--staging-path": dict(help="fixed path of the staging report (default: in the warehouse's 'files')"),
+    "--exposures-path": dict(help="fixed path of the top exposures report (default: in the warehouse's 'files')"),
     "--no-benchmark": dict(action="store_true", help="do not fit the boosted trees"),
     "--monotone": dict(action="store_true", help="use bins whose default rate only rises or only falls"),
     "--train-only": dict(action="store_true", help="fit the bins without the test loans"),
@@ -44,6 +48,16 @@ _OPTIONS = {
     "--files-per-batch": dict(type=int, help="most feed files in one batch"),
     "--connection": dict(type=Path, required=True, help="TOML file with 'url' and further JDBC properties"),
 }
+_CSV_OPTIONS = dict(zip(("encoded_path", "staging_path", "exposures_path"), schemas.DELIVERED_FILES, strict=True))
+_PROVISIONING = ("--run-date", "--haircut", "--staging-path", "--exposures-path")
+_ENCODING = ("--monotone", "--train-only", "--encoded-path")
+
+# The tables that gain a folder with every load or stream batch.
+_APPENDED = (
+    *(schemas.BORROWERS, schemas.LOANS, schemas.REJECTED_BORROWERS, schemas.REJECTED_LOANS),
+    *(schemas.APPLIED_UPDATES, schemas.OPENING_VALUES, servicing.ARREARS_REPORTS),
+    *(loans.LOAN_SCORES, loans.LOAN_ARRIVALS, loans.BORROWER_ARRIVALS, loans.MATCHED_LOANS),
+)
 
 
 class _Request:
@@ -58,7 +72,8 @@ class _Request:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse)
+        chosen = {table: path for name, table in _CSV_OPTIONS.items() if (path := getattr(self.options, name, None))}
+        return Warehouse(self.spark, self.options.warehouse, chosen)
 
     @property
     def run_date(self) -> date:
@@ -116,16 +131,24 @@ def _init(request: _Request) -> None:
     request.warehouse.adopt(request.options.input, *schemas.STORED_TABLES)
 
 
-@_command("run", "--warehouse", "--input", "--database", "--run-date", "--haircut", "--run-id", "--no-benchmark")
+@_command("run", "--warehouse", "--input", "--database", "--run-id", "--no-benchmark", *_ENCODING, *_PROVISIONING)
 def _run(request: _Request) -> None:
     """Load, encode, train and score, provision and publish."""
     feeds, options = map(request.feed, (BORROWER_FEED, LOAN_FEED)), request.options
     runs.full_run(
-        request.warehouse, *feeds, request.run_date, request.policy, options.database, options.run_id, request.benchmark
+        request.warehouse,
+        *feeds,
+        request.run_date,
+        request.policy,
+        options.database,
+        options.run_id,
+        request.benchmark,
+        options.monotone,
+        options.train_only,
     )
 
 
-@_command("period-end", "--warehouse", "--input", "--database", "--run-date", "--haircut", "--run-id")
+@_command("period-end", "--warehouse", "--input", "--database", "--run-id", *_PROVISIONING)
 def _period_end(request: _Request) -> None:
     """Load, merge outside scores, provision and publish."""
     feeds, options = map(request.feed, (BORROWER_FEED, LOAN_FEED, SCORE_FEED)), request.options
@@ -138,7 +161,7 @@ def _load(request: _Request) -> None:
     load.load_portfolio(request.warehouse, request.feed(BORROWER_FEED), request.feed(LOAN_FEED))
 
 
-@_command("features", "--warehouse", "--monotone", "--train-only")
+@_command("features", "--warehouse", *_ENCODING)
 def _features(request: _Request) -> None:
     """Rank and bin the features, and write the encoded loans as CSV."""
     features.build_woe_dataset(request.warehouse, request.options.monotone, request.options.train_only)
@@ -162,7 +185,7 @@ def _merge_scores(request: _Request) -> None:
     predictions.merge_scores(request.warehouse, request.feed(SCORE_FEED), request.run_date)
 
 
-@_command("provision", "--warehouse", "--run-date", "--haircut")
+@_command("provision", "--warehouse", *_PROVISIONING)
 def _provision(request: _Request) -> None:
     """Replace the snapshot of provisions and write both audit reports."""
     provisions.provision_book(request.warehouse, request.run_date, request.policy)
@@ -202,14 +225,20 @@ def _check(request: _Request) -> int:
     return 0 if all(check.passed for check in checks) else 1
 
 
+@_command("compact", "--warehouse")
+def _compact(request: _Request) -> None:
+    """Gather the small folders that loads and streams have appended; run it while they are idle."""
+    maintenance.compact_tables(request.warehouse, _APPENDED)
+
+
 @_command("superseded", "--warehouse")
 def _superseded(request: _Request) -> None:
-    """List the folders of earlier table versions, for the storage's retention rules to expire."""
-    for folder in request.warehouse.superseded():
-        print(folder)
+    """List earlier table versions and deliveries, for the storage's retention rules to expire."""
+    for path in chain(request.warehouse.superseded(), request.warehouse.superseded_manifests()):
+        print(path)
 
 
-@_command("sync", "--warehouse", "--connection", "--run-date", "--haircut")
+@_command("sync", "--warehouse", "--connection", *_PROVISIONING)
 def _sync(request: _Request) -> None:
     """Score and provision a book that is kept in a relational database."""
     properties = {name: str(value) for name, value in tomllib.loads(request.options.connection.read_text()).items()}

@@ -1,14 +1,16 @@
-"""Changing stored loans and borrowers: servicing updates and removals."""
+"""Changing stored loans and borrowers: servicing updates, removals and tidying up."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from lossbook.jobs.base import job
 from lossbook.operators.joins import lookup
 from lossbook.operators.servicing import latest_reports, with_reported_values
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
-from lossbook.sources.schemas import BORROWERS, LOANS, SNAPSHOT
+from lossbook.sources.schemas import APPLIED_UPDATES, BORROWERS, LOANS, OPENING_VALUES, SNAPSHOT, Table
 from lossbook.sources.scratch import materialize
 from lossbook.sources.sizes import sized_join
 from lossbook.sources.warehouse import Warehouse
@@ -18,16 +20,20 @@ from lossbook.sources.warehouse import Warehouse
 def apply_loan_updates(warehouse: Warehouse, updates: DataFrame, policy: ProvisionPolicy = STANDARD_POLICY) -> None:
     """Give each loan its latest reported balance, collateral and arrears.
 
-    The loan table does not record when a value was reported, so pass all of a period's messages together.
+    Messages are kept, so deliveries may come in any order: an older report never displaces a newer one. So are
+    the values that a loan had before its first message, from which past dates can be rebuilt. Both are written
+    before the loans change, and a run that stopped is completed by the next.
     """
     warehouse.require(LOANS)
-    reported = sized_join(warehouse.read(LOANS), latest_reports(updates), "loan_code", "left")
-    warehouse.replace(LOANS, with_reported_values(reported, policy))
+    warehouse.insert_absent(APPLIED_UPDATES, updates.where("loan_code IS NOT NULL").distinct())
+    loans, reports = warehouse.read(LOANS), materialize(latest_reports(warehouse.read(APPLIED_UPDATES)))
+    warehouse.insert_absent(OPENING_VALUES, sized_join(loans, reports, "loan_code", "left_semi"))
+    warehouse.replace(LOANS, with_reported_values(sized_join(loans, reports, "loan_code", "left"), policy))
 
 
 @job
 def remove_borrowers(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Remove the borrowers named in ``requests``, their loans and those loans' snapshot rows.
+    """Remove the borrowers named in ``requests``, their loans, and those loans' snapshot rows and messages.
 
     Predictions stay. Dependent rows go first: after a stop, the borrowers are still there to lead a second
     run to whatever is left.
@@ -36,9 +42,17 @@ def remove_borrowers(warehouse: Warehouse, requests: DataFrame) -> None:
     borrowers, loans = warehouse.read(BORROWERS), warehouse.read(LOANS)
     codes = requests.select("borrower_code").distinct()
     leaving = materialize(sized_join(borrowers, codes, "borrower_code", "left_semi").select("borrower_id"))
-    if warehouse.exists(SNAPSHOT):
-        # Once written, these ids have a known size, which usually spares the snapshot a shuffle.
-        theirs = materialize(lookup(loans, leaving, "borrower_id", "loan_id", "left_semi").select("loan_id"))
-        warehouse.replace(SNAPSHOT, sized_join(warehouse.read(SNAPSHOT), theirs, "loan_id", "left_anti"))
+    # Once written, these keys have a known size, which usually spares the dependent tables a shuffle.
+    theirs = materialize(lookup(loans, leaving, "borrower_id", "loan_id", "left_semi").select("loan_id", "loan_code"))
+    for table, key in ((SNAPSHOT, "loan_id"), (OPENING_VALUES, "loan_id"), (APPLIED_UPDATES, "loan_code")):
+        if warehouse.exists(table):
+            warehouse.replace(table, lookup(warehouse.read(table), theirs, key, table.id_column, "left_anti"))
     warehouse.replace(LOANS, lookup(loans, leaving, "borrower_id", "loan_id", "left_anti"))
     warehouse.replace(BORROWERS, sized_join(borrowers, leaving, "borrower_id", "left_anti"))
+
+
+@job
+def compact_tables(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Rewrite tables that have grown by many small appends into one folder each. Their writers must be idle."""
+    for table in filter(warehouse.exists, tables):
+        warehouse.replace(table, warehouse.read(table))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from lossbook.jobs.base import job
 from lossbook.operators.views import VIEWS, large_borrowers
 from lossbook.sources.schemas import LOANS
@@ -14,23 +12,16 @@ VIEW_SOURCES = tuple(dict.fromkeys(table for view in VIEWS for table in view.tab
 
 @job
 def publish_views(warehouse: Warehouse, database: str | None = None) -> list[str]:
-    """Create or replace the five views and return their names. They follow later changes to the tables.
+    """Create or replace the five views and return their names. They follow later changes, whoever makes them.
 
     With ``database`` they are permanent views in the catalog, otherwise views of this session.
     """
     warehouse.require(*VIEW_SOURCES)
     if database:
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        kind, view_prefix, table_prefix = "VIEW", f"{database}.", f"{database}."
-    else:
-        # The tables' names carry a mark of their warehouse, so that writing to another cannot redirect them.
-        mark = hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]
-        kind, view_prefix, table_prefix = "TEMPORARY VIEW", "", f"lossbook_{mark}_"
-
-    relations = {table: table_prefix + table.name for table in VIEW_SOURCES}
-    for table, relation in relations.items():
-        warehouse.expose(table, relation)
+    kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
+    relations = {table: f"({warehouse.live_sql(table)})" for table in VIEW_SOURCES}
     hot = large_borrowers(warehouse.read(LOANS))
     for view in VIEWS:
-        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {view_prefix}{view.name} AS {view.sql(relations, hot)}")
-    return [view_prefix + view.name for view in VIEWS]
+        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view.name} AS {view.sql(relations, hot)}")
+    return [prefix + view.name for view in VIEWS]

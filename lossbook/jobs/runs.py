@@ -29,11 +29,16 @@ def full_run(
     database: str | None = None,
     run_id: str | None = None,
     benchmark: Boosting | None = STANDARD_BOOSTING,
+    monotone: bool = False,
+    train_only: bool = False,
 ) -> None:
-    """Load, encode, train and score, provision and publish. See :func:`period_end_run` for ``run_id``."""
+    """Load, encode, train and score, provision and publish.
+
+    ``monotone`` and ``train_only`` choose the bins, as in the feature job. See :func:`period_end_run` for ``run_id``.
+    """
     stages = {
         "load": lambda: load_portfolio(warehouse, borrower_feed, loan_feed),
-        "features": lambda: _build_or_keep_dataset(warehouse),
+        "features": lambda: _build_or_keep_dataset(warehouse, monotone, train_only),
         "model": lambda: train_and_score(warehouse, run_date, benchmark=benchmark),
         "provisions": lambda: provision_book(warehouse, run_date, policy),
     }
@@ -79,10 +84,10 @@ def _run_in_order(warehouse: Warehouse, stages: Mapping[str, Callable[[], None]]
             warehouse.files.create_text(f"{journal}/{name}", "")
 
 
-def _build_or_keep_dataset(warehouse: Warehouse) -> None:
+def _build_or_keep_dataset(warehouse: Warehouse, monotone: bool, train_only: bool) -> None:
     """Provisions on the last encoding are better than none, so a failure here need not end the run."""
     try:
-        build_woe_dataset(warehouse)
+        build_woe_dataset(warehouse, monotone, train_only)
     except Exception:
         if not warehouse.exists(WOE_DATASET):
             raise

@@ -64,15 +64,22 @@ def fit_logistic(profiles: DataFrame, columns: Sequence[str], c: float = 1.0) ->
     return fit_together(profiles, [Regression(columns, c)])[0]
 
 
-def fit_together(profiles: DataFrame, regressions: Sequence[Regression]) -> list[LogisticModel]:
+def fit_together(
+    profiles: DataFrame, regressions: Sequence[Regression], max_iterations: int = MAX_ITERATIONS
+) -> list[LogisticModel]:
     """Fit several regressions in the same passes."""
     columns = sorted({column for regression in regressions for column in regression.columns})
     fold = "fold" if any(regression.held_out is not None for regression in regressions) else "0 AS fold"
     inputs = (f"double(`{column}`) AS `{column}`" for column in columns)
-    data = profiles.selectExpr("good_count", "bad_count", fold, *inputs).coalesce(_MAX_TASKS)
+    data = profiles.selectExpr("good_count", "bad_count", fold, *inputs).coalesce(_MAX_TASKS).persist()
+    try:
+        return _minimise(data, [_Search(regression) for regression in regressions], max_iterations)
+    finally:
+        data.unpersist()
 
-    searches = [_Search(regression) for regression in regressions]
-    for _ in range(MAX_ITERATIONS):
+
+def _minimise(data: DataFrame, searches: Sequence[_Search], max_iterations: int) -> list[LogisticModel]:
+    for _ in range(max_iterations):
         running = [search for search in searches if search.model is None]
         if not running:
             return [search.model for search in searches]
@@ -80,7 +87,7 @@ def fit_together(profiles: DataFrame, regressions: Sequence[Regression]) -> list
         parts = data.mapInArrow(_summing_task(trials), "trial int, sums array<double>").collect()
         for place, search in enumerate(running):
             search.advance([part.sums for part in parts if part.trial == place])
-    raise ArithmeticError(f"Logistic regression did not converge in {MAX_ITERATIONS} iterations")
+    raise ArithmeticError(f"Logistic regression did not converge in {max_iterations} iterations")
 
 
 class _Search:

@@ -12,7 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lossbook.sources.sizes import input_bytes, is_small, narrowed, shuffle_partitions
+from lossbook.sources.scratch import reusable
+from lossbook.sources.sizes import input_bytes, is_batch, is_small, narrowed, shuffle_partitions
 
 SALT = "_salt"
 
@@ -23,8 +24,11 @@ _MIN_SAMPLE_SHARE = 1e-4
 # Fewer rows than this in the sample say nothing about a key's share, and would not burden a task anyway.
 _MIN_SAMPLED_ROWS = 20
 
-# Bounds the number of hot keys and, within a factor of two, their parts in all. Adaptive execution does the rest.
-_MAX_PARTS = 2000
+# Bounds the number of hot keys, and with it their parts in all. Adaptive execution splits what skew remains.
+_MAX_HOT_KEYS = 2000
+
+# A key that is just hot gets this many parts. Parts are dealt out by hash, and only small ones even out.
+_FEWEST_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -40,16 +44,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Split values into parts that each fill a quarter of an average shuffle partition. Small inputs have none."""
+        """The values that would each fill a quarter of an average shuffle partition. Small inputs have none."""
         if is_small(rows):
             return cls(key)
-        slots = min(4 * shuffle_partitions(rows.sparkSession), _MAX_PARTS)
+        slots = min(4 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
         share = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _MIN_SAMPLE_SHARE))
         sample = rows.select(key).sample(share, seed=0).select(F.xxhash64(key).alias("hash"))
         counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(slots + 1))
         total = counts.pop(None, 0)
         hot = {hashed: n for hashed, n in counts.items() if n >= _MIN_SAMPLED_ROWS and n * slots > total}
-        return cls(key, {hashed: math.ceil(n * slots / total) for hashed, n in hot.items()})
+        return cls(key, {hashed: math.ceil(_FEWEST_PARTS * n * slots / total) for hashed, n in hot.items()})
 
     @property
     def join_columns(self) -> list[str]:
@@ -103,3 +107,15 @@ def lookup(
     hot = HotKeys.find(keys, key)
     many, few = hot.salted(facts, narrowed(dimension, keys, [key]), spread_by)
     return many.join(few, hot.join_columns, how).drop(SALT)
+
+
+def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table's rows that have one of a batch's keys, ready for several passes.
+
+    Unless the batch is itself large, the table is filtered as it is scanned, so that all further work follows the
+    size of the batch. The table's first column must tell apart the rows of one key.
+    """
+    keys = batch.select(key).distinct()
+    if is_batch(batch):
+        return reusable(table.join(F.broadcast(keys), key, "left_semi"))
+    return reusable(lookup(table, keys, key, table.columns[0], "left_semi"))

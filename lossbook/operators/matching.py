@@ -36,20 +36,22 @@ def matched_pairs(loans: DataFrame, arrivals: DataFrame, days: int = MATCH_DAYS)
 
     Time is cut into slots of that length, and a loan only meets messages of its own and the adjoining
     slots. A busy borrower's work then follows the pairs that match, not the product of all its messages.
+    A code that is hot on either side has that side's messages split among tasks.
     """
 
     def slot(moment: str) -> Column:
         return F.floor(F.unix_date(F.to_date(moment)) / days)
 
-    codes = loans.select("borrower_code").distinct()
-    awaited = lookup(arrivals, codes, "borrower_code", "borrower_feed_id", "left_semi")
     own = slot("borrower_received_at")
-    nearby = awaited.withColumn("_slot", F.explode(F.sequence(own - 1, own + 1)))
-    hot = HotKeys.find(loans, "borrower_code")
-    slotted, nearby = hot.salted(loans.withColumn("_slot", slot("loan_received_at")), nearby, "loan_feed_id")
+    nearby = arrivals.withColumn("_slot", F.explode(F.sequence(own - 1, own + 1)))
+    slotted = loans.withColumn("_slot", slot("loan_received_at"))
+    salted = HotKeys.find(arrivals, "borrower_code").salted(nearby, slotted, "borrower_feed_id")
+    nearby, slotted = (side.withColumnRenamed(SALT, "_arrival_salt") for side in salted)
+    slotted, nearby = HotKeys.find(loans, "borrower_code").salted(slotted, nearby, "loan_feed_id")
+    cell = [name for name in ("_slot", "_arrival_salt", SALT) if name in slotted.columns]
     apart = f"INTERVAL {24 * days} HOURS"
     return (
-        slotted.join(nearby, [*hot.join_columns, "_slot"])
+        slotted.join(nearby, ["borrower_code", *cell])
         .where(f"borrower_received_at BETWEEN loan_received_at - {apart} AND loan_received_at + {apart}")
-        .drop("_slot", SALT)
+        .drop(*cell)
     )

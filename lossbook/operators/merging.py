@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.ordering import number_rows
 from lossbook.sources.schemas import Table
-from lossbook.sources.sizes import sized_join
+from lossbook.sources.scratch import materialize
+from lossbook.sources.sizes import is_small, sized_join
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,20 +40,31 @@ def highest_id(*id_columns: DataFrame) -> int:
     return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
 
-def upserted_rows(
-    table: Table, stored: DataFrame, incoming: DataFrame, on_insert: Mapping[str, Column] | None = None
+def merged_rows(
+    table: Table, stored: DataFrame, incoming: DataFrame, after: int, on_insert: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Complete incoming rows, one per key, into rows of the table.
+    """The stored rows with the values of incoming rows, one per key, and a new row for each new key.
 
-    A stored key keeps its id, its ``created_at`` and the columns named in ``on_insert``. A new key gets an
-    id above all stored ones, the present time and the values in ``on_insert``. New ids may have gaps.
+    A stored key keeps its id, its ``created_at`` and all else that does not come in. Only new keys are numbered,
+    from ``after`` on; they get the present time and the values in ``on_insert``.
     """
-    initial = {table.id_column: F.col("_new_id"), "created_at": F.localtimestamp(), **(on_insert or {})}
-    matched = sized_join(incoming, stored.select(*table.key, *initial), table.key, "left")
-    numbered = number_rows(matched, "_new_id", after=highest_id(stored.select(table.id_column)))
-    is_new = F.col(table.id_column).isNull()
-    filled = {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in initial.items()}
-    return table.conform(numbered.withColumns(filled))
+    key, incoming = list(table.key), materialize(incoming)
+    changing = [name for name in table.columns if name in incoming.columns and name not in key]
+    changes = incoming.select(*key, F.struct(*changing).alias("_change"))
+    unchanged = F.col("_change").isNull()
+    updated = sized_join(stored, changes, key, "left").withColumns(
+        {
+            name: F.when(unchanged, F.col(name)).otherwise(F.col("_change")[name].cast(table.columns[name]))
+            for name in changing
+        }
+    )
+    new = sized_join(incoming, stored.select(key), key, "left_anti")
+    if is_small(incoming):
+        new = new.withColumn(table.id_column, F.row_number().over(Window.orderBy(*key)).cast("long") + after)
+    else:
+        new = number_rows(new, table.id_column, after)
+    inserted = new.withColumns({"created_at": F.localtimestamp(), **(on_insert or {})})
+    return table.conform(updated).union(table.conform(inserted))
 
 
 def _packed(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:

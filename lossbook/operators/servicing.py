@@ -41,6 +41,13 @@ def with_reported_values(loans: DataFrame, policy: ProvisionPolicy = STANDARD_PO
     return loans.withColumns({**values, "is_defaulted": flag}).drop("reported")
 
 
+def with_opening_values(loans: DataFrame, opening: DataFrame) -> DataFrame:
+    """The loans as they were before any message was merged in. ``opening`` has those that have changed since."""
+    fields = [name for name in opening.columns if name != "loan_id"]
+    earlier = sized_join(loans, opening.select("loan_id", F.struct(*fields).alias("opening")), "loan_id", "left")
+    return earlier.withColumns({name: F.coalesce(f"opening.{name}", name) for name in fields}).drop("opening")
+
+
 def with_message_counts(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """Add ``update_count``, the number of a loan's different messages, and their ``last_event_time``."""
     activity = updates.groupBy("loan_code").agg(

@@ -12,7 +12,6 @@ from lossbook.functions.scoring import score_band_sql
 from lossbook.operators.joins import SALT, HotKeys
 from lossbook.operators.provisioning import TOP_EXPOSURES
 from lossbook.sources.schemas import BORROWERS, FEATURE_VALUES, LOANS, PREDICTIONS, SNAPSHOT, Table
-from lossbook.sources.sizes import is_small
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class View:
 
 def large_borrowers(loans: DataFrame) -> HotKeys:
     """The borrowers whose loans a view spreads over tasks. A view stays right when they change."""
-    return HotKeys("borrower_id") if is_small(loans) else HotKeys.find(loans, "borrower_id")
+    return HotKeys.find(loans, "borrower_id")
 
 
 def _rounded_quotient(dividend: str, divisor: str, digits: int) -> str:
@@ -98,24 +97,33 @@ SCORE_DISTRIBUTION = View(
     """,
 )
 
+# A left join cannot broadcast its kept side, so the few largest loans first fetch their points by an inner join.
+# Both uses of 'largest' take the whole row, and therefore share its scans and shuffles.
 TOP_IMPAIRED_LOANS = View(
     "vw_top_impaired_loans",
     (LOANS, BORROWERS, PREDICTIONS, SNAPSHOT),
     f"""
     WITH impaired AS (
-        SELECT loan_code, borrower_id, days_past_due, ifrs9_stage, ead, ecl_amount,
+        SELECT ecl_id, loan_code, borrower_id, days_past_due, ifrs9_stage, ead, ecl_amount,
                CAST(100 * pd_12m AS decimal(8,2)) AS pd_12m_pct, CAST(100 * lgd AS decimal(8,2)) AS lgd_pct,
                {{one_salt}}
         FROM {{fact_ecl_impairment}} JOIN {{fact_loans}} USING (loan_id) WHERE ifrs9_stage > 1
     ),
     borrowers AS (SELECT borrower_id, borrower_code, employment_status, {{all_salts}} FROM {{dim_borrowers}}),
     largest AS (
-        SELECT * FROM impaired JOIN borrowers USING (borrower_id, {SALT})
-        ORDER BY ecl_amount DESC, loan_code LIMIT {TOP_EXPOSURES}
-    )
+        SELECT struct(*) AS loan FROM (
+            SELECT * FROM impaired JOIN borrowers USING (borrower_id, {SALT})
+            ORDER BY ecl_amount DESC, loan_code, ecl_id LIMIT {TOP_EXPOSURES}
+        )
+    ),
+    scored AS (
+        SELECT /*+ BROADCAST(largest) */ loan, scorecard_points
+        FROM largest JOIN {{pd_model_predictions}} p ON p.borrower_code = loan.borrower_code
+    ),
+    detailed AS (SELECT /*+ BROADCAST(scored) */ loan.*, scorecard_points FROM largest LEFT JOIN scored USING (loan))
     SELECT loan_code, borrower_code, employment_status, ifrs9_stage, days_past_due, scorecard_points, ead,
            pd_12m_pct, lgd_pct, ecl_amount
-    FROM largest LEFT JOIN {{pd_model_predictions}} USING (borrower_code)
+    FROM detailed
     ORDER BY ecl_amount DESC, loan_code LIMIT {TOP_EXPOSURES}
     """,
 )

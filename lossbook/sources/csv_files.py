@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lossbook.sources.files import Files
+from lossbook.sources.files import Files, TemporaryFolder
 
 # Quotes are doubled as in RFC 4180, no other character escapes, and outer white space belongs to the value.
 DIALECT = dict(
@@ -29,7 +32,37 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+def deliver_csv(rows: DataFrame, path: str) -> None:
+    """Put a folder of CSV files at a fixed path, in place of the earlier delivery.
+
+    The files are finished beside the path and then renamed to it, so a failed write leaves the earlier ones whole.
+    Those are archived, not deleted: see :func:`earlier_deliveries`. A path that holds anything but CSV is refused.
+    """
+    files = Files(rows.sparkSession, path)
+    path = files.absolute(path)
+    if not all(name.endswith(".csv") for name in files.names(path)):
+        raise FileExistsError(f"{path} holds something other than an earlier delivery")
+    draft = TemporaryFolder(rows.sparkSession, path.rpartition("/")[0], "_draft")
+    archived = f"{_archive(path)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    try:
+        write_csv(rows, f"{draft.location}/csv")
+        if files.exists(path):
+            files.move(path, archived)
+        files.move(f"{draft.location}/csv", path)
+    finally:
+        if files.exists(archived) and not files.exists(path):
+            files.move(archived, path)
+        draft.remove()
+
+
+def earlier_deliveries(spark: SparkSession, path: str) -> list[str]:
+    """The archived folders that were once at a path, named by the time at which they were replaced."""
+    files = Files(spark, path)
+    archive = _archive(files.absolute(path))
+    return [f"{archive}/{name}" for name in files.names(archive)]
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a declared schema. A different header or an unreadable value is an error."""
     strict = dict(enforceSchema=False, mode="FAILFAST")
     return spark.read.schema(schema).options(**DIALECT, **strict, multiLine=True, nullValue=_NULL_MARKER).csv(path)
@@ -40,3 +73,8 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     if not Files(spark, path).exists(path):
         raise FileNotFoundError(f"No CSV at {path}")
     return spark.read.options(**DIALECT).csv(path).columns
+
+
+def _archive(path: str) -> str:
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/_earlier/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from lossbook.sources.schemas import Table
 from lossbook.sources.warehouse import Manifest, Warehouse
 
@@ -14,10 +16,19 @@ class StoppingWarehouse(Warehouse):
     """A warehouse that stops at the worst moment: when one table's new files are written but not in force."""
 
     def __init__(self, warehouse: Warehouse, before: Table) -> None:
-        super().__init__(warehouse.spark, warehouse.root)
+        super().__init__(warehouse.spark, warehouse.root, warehouse.csv_paths)
         self._before = before
 
     def _commit(self, table: Table, manifest: Manifest) -> None:
         if table is self._before:
             raise PlannedStop(f"Stopped before the change to {table.name}")
         super()._commit(table, manifest)
+
+
+def run_until(warehouse: Warehouse, before: Table, run: Callable[[Warehouse], None]) -> None:
+    """Run a job and stop it just before it changes a table. It is an error if the job never gets there."""
+    try:
+        run(StoppingWarehouse(warehouse, before))
+    except PlannedStop:
+        return
+    raise RuntimeError(f"The drill proved nothing: the job ended without writing {before.name}")

@@ -20,10 +20,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str) -> list[str]:
         """Sorted names of a folder's visible entries; none if it does not exist."""
         if not self.exists(folder):
@@ -31,6 +27,17 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_json(self, folder: str) -> str | None:
+        """The folder's JSON file whose name sorts last, without fetching the names of the others."""
+        in_order = self._system.globStatus(self._path(f"{folder}/*.json"))
+        return in_order[len(in_order) - 1].getPath().toString() if in_order else None
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -40,7 +40,6 @@ class Table:
     name: str
     columns: Mapping[str, T.DataType]
     key: tuple[str, ...]
-    file_format: str = "parquet"
 
     @property
     def schema(self) -> T.StructType:
@@ -148,6 +147,21 @@ MACRO = Table(
 FEATURE_CUTS = Table(
     "feature_cuts", dict(cut_id=BIGINT, feature_name=TEXT, cut_value=BIN_LIMIT), key=("cut_id",)
 )
+LOAN_DEFAULTS = Table(
+    "loan_defaults",
+    dict(default_id=BIGINT, loan_id=BIGINT, default_date=DATE, created_at=TIMESTAMP),
+    key=("default_id",),
+)
+MACRO_SCENARIOS = Table(
+    "macro_scenarios",
+    dict(
+        scenario_id=BIGINT,
+        scenario_name=TEXT,
+        weight=T.DecimalType(6, 2),
+        **MACRO.pick("gdp_growth_pct", "unemployment_rate_pct", "ecb_refi_rate_pct"),
+    ),
+    key=("scenario_id",),
+)
 STORED_TABLES = (BORROWERS, LOANS, PREDICTIONS, SNAPSHOT, FEATURE_VALUES, MACRO, FEATURE_CUTS)
 
 # Feeds: unchecked messages. A message may be delivered more than once, and late.
@@ -220,11 +234,18 @@ _REJECTION = dict(reject_reason=TEXT, faulty_columns=TEXT)
 REJECTED_BORROWERS = Table("rejected_borrowers", dict(BORROWER_FEED.columns, **_REJECTION), key=("feed_id",))
 REJECTED_LOANS = Table("rejected_loans", dict(LOAN_FEED.columns, **_REJECTION), key=("feed_id",))
 
+# Every servicing message that was merged into the loans, and what each such loan held before its first.
+APPLIED_UPDATES = Table("applied_loan_updates", LOAN_UPDATES.columns, LOAN_UPDATES.key)
+OPENING_VALUES = Table(
+    "loan_opening_values",
+    LOANS.pick("loan_id", "current_balance", "collateral_value", "days_past_due", "is_defaulted"),
+    key=("loan_id",),
+)
+
 WOE_DATASET = Table(
     "woe_dataset",
     dict(loan_id=BIGINT, borrower_code=TEXT, is_defaulted=INT) | dict.fromkeys(MODEL_FEATURES.encoded, DOUBLE),
     key=("loan_id",),
-    file_format="csv",
 )
 WOE_BINS = Table(
     "woe_bins",
@@ -232,6 +253,8 @@ WOE_BINS = Table(
     key=("feature_name", "bin"),
 )
 SCORECARD = Table("scorecard", dict(WOE_BINS.columns, coefficient=DOUBLE, points=DOUBLE), key=WOE_BINS.key)
+# The intercept is the row without a column name.
+MODEL_COEFFICIENTS = Table("model_coefficients", dict(column_name=TEXT, coefficient=DOUBLE), key=("column_name",))
 MODEL_METRICS = Table(
     "model_metrics",
     dict(
@@ -261,7 +284,6 @@ STAGING_REPORT = Table(
         coverage_ratio=DOUBLE,
     ),
     key=("stage_label",),
-    file_format="csv",
 )
 TOP_EXPOSURES_REPORT = Table(
     "report_top_exposures",
@@ -277,5 +299,7 @@ TOP_EXPOSURES_REPORT = Table(
         ecl_amount=MONEY,
     ),
     key=("loan_code",),
-    file_format="csv",
 )
+
+# These go to outside readers, as CSV at fixed paths.
+DELIVERED_FILES = (WOE_DATASET, STAGING_REPORT, TOP_EXPOSURES_REPORT)

@@ -59,9 +59,10 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary that is usually tiny but has no bound, such as one row per category."""
-    head = summary.limit(INLINE_ROWS + 1).toArrow()
+    computed = reusable(summary)
+    head = computed.limit(INLINE_ROWS + 1).toArrow()
     if head.num_rows > INLINE_ROWS:
-        return materialize(summary)
+        return materialize(summary) if computed is summary else computed
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 

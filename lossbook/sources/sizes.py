@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 32 << 20
+
 _TASKS_FOR_SMALL_INPUT = 4
 
 
@@ -24,10 +26,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame, parts: int = 1) -> bool:
-    """True if the inputs, cut into so many parts, lie within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit * parts
+def is_small(rows: DataFrame) -> bool:
+    """True if the inputs lie within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_batch(rows: DataFrame) -> bool:
+    """True if the inputs are few enough that their keys are worth broadcasting to spare a table its shuffle."""
+    return input_bytes(rows) <= BATCH_BYTES
 
 
 def sized_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,12 +1,12 @@
-"""A folder of tables whose changes are all or nothing.
+"""A folder of Parquet tables whose changes are all or nothing, and the CSV files that go out from it.
 
-Plain Parquet has no transactions, so no write touches existing files. It fills a new folder and then adds
-a small numbered manifest that lists the folders which now make up the table. Readers follow the highest
-number. A job that stops before that last step has changed nothing::
+Plain Parquet has no transactions, so no write touches existing files. It fills new folders and then adds a small
+numbered manifest that lists the folders which now make up the table. That is the only commit: jobs and views alike
+follow the highest number and scan those folders as they are. A job that stops earlier has changed nothing::
 
-    fact_loans/_manifests/00000002.json
-    fact_loans/00000001-5f3a9c1e/part-...parquet
-    fact_loans/00000002-b07d22c4/part-...parquet
+    fact_loans/manifests/00000002.json
+    fact_loans/data/version=00000001-5f3a9c1e/part=all/part-...parquet
+    fact_loans/data/version=00000002-b07d22c4/part=all/part-...parquet
 
 Each table has one writer at a time. Nothing is ever deleted: see :meth:`Warehouse.superseded`.
 """
@@ -15,26 +15,27 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lossbook.sources.csv_files import read_csv, write_csv
+from lossbook.sources.csv_files import deliver_csv, earlier_deliveries, read_csv
 from lossbook.sources.files import Files
 from lossbook.sources.inputs import literal_frame, table_path
-from lossbook.sources.schemas import Table
-from lossbook.sources.scratch import scratch_path
-from lossbook.sources.sizes import sized_join
+from lossbook.sources.schemas import DELIVERED_FILES, Table
+from lossbook.sources.scratch import materialize, scratch_path
+from lossbook.sources.sizes import input_bytes, is_batch, is_small, sized_join
 
-# Appended folders are merged into one when a table has this many.
-MAX_FOLDERS = 32
+# A table that is changed key by key is split into buckets of up to this size, as long as they are no more than this.
+BUCKET_BYTES = 16 << 20
+MAX_BUCKETS = 1 << 14
 
-# Upserted rows are merged into the table once they reach this share of its size.
-MAX_OVERLAY_SHARE = 0.25
+# SQL takes a folder's columns from its first file. This version sorts first, has no rows and is never superseded.
+_SCHEMA_VERSION = "version=00000000-schema"
 
 
 class MissingTableError(LookupError):
@@ -43,28 +44,25 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. Rows in ``overlay`` take the place of rows with the same key in ``folders``."""
+    """One version of a table. ``highest_id`` is known only if its writer recorded it."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    overlay: str | None = None
-
-    def next(self, folders: list[str], overlay: str | None = None) -> Manifest:
-        return Manifest(self.number + 1, folders, overlay)
-
-
-def overlaid(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes, and the rows whose key they do not mention."""
-    return sized_join(rows, changes.select(*key), key, "left_anti").unionByName(changes).select(*rows.columns)
+    buckets: int = 1
+    highest_id: int | None = None
 
 
 class Warehouse:
-    """The tables under ``root``, which may lie on any file system that Spark can reach."""
+    """The tables under ``root``, which may lie on any file system that Spark can reach.
+
+    ``csv_paths`` says where to deliver the encoded loans and the reports; by default, under ``root/files``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, csv_paths: Mapping[Table, str] | None = None) -> None:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
+        self.csv_paths = {table: f"{self.root}/files/{table.name}" for table in DELIVERED_FILES} | dict(csv_paths or {})
 
     @classmethod
     def trial_copy(cls, spark: SparkSession, folder: str, *tables: Table) -> Self:
@@ -82,9 +80,11 @@ class Warehouse:
         for table in tables:
             path = source.absolute(table_path(folder, table))
             if source.exists(path) and not self.exists(table):
-                self._commit(table, Manifest().next([path]))
+                self._commit(table, Manifest(1, [path]))
 
     def exists(self, table: Table) -> bool:
+        if path := self.csv_paths.get(table):
+            return Files(self.spark, path).exists(path)
         return self._current(table.name).number > 0
 
     def require(self, *tables: Table) -> None:
@@ -93,133 +93,146 @@ class Warehouse:
             raise MissingTableError(f"{self.root} has no table {', '.join(missing)}")
 
     def read(self, table: Table) -> DataFrame:
-        """The table as it stands now, unaffected by later writes; empty if it was never written."""
-        current = self._current(table.name)
-        rows = self._scan(table, current.folders)
-        return overlaid(rows, self._scan(table, [current.overlay]), table.key) if current.overlay else rows
+        """The table as it stands now; empty if it was never written. Only a CSV is affected by later writes."""
+        if table in self.csv_paths and self.exists(table):
+            return read_csv(self.spark, self.csv_paths[table], table.schema)
+        return self._scan(table, self._current(table.name).folders)
+
+    def live_sql(self, table: Table) -> str:
+        """A query for views that looks up the latest manifest whenever it runs, and reads only the listed folders.
+
+        Writers need not know of such a view, so it is current whichever session or application made a change.
+        """
+        home, columns = f"{self.root}/{table.name}", ", ".join(table.columns)
+        if not self.files.names(empty := f"{home}/data/{_SCHEMA_VERSION}/part=all"):
+            self._scan(table, []).write.mode("append").parquet(empty)
+        listed = f"""(
+            SELECT transform(max_by(manifest.folders, manifest.number), folder -> substring_index(folder, '/', -2))
+            FROM (SELECT from_json(value, 'number int, folders array<string>') AS manifest FROM text.`{home}/manifests`)
+        )"""
+        adopted = (folder for folder in self._current(table.name).folders if "/data/version=" not in folder)
+        folder_names = {f"{home}/data": "concat('version=', version, '/part=', part)"}
+        folder_names |= {folder: f"substring_index({_quoted(folder)}, '/', -2)" for folder in adopted}
+        return " UNION ALL ".join(
+            f"SELECT {columns} FROM parquet.`{source}` WHERE array_contains({listed}, {folder})"
+            for source, folder in folder_names.items()
+        )
 
     def location(self, table: Table) -> str:
-        """The current folder of a table that is always replaced as a whole, such as a CSV report."""
+        """The fixed path of a CSV, or the current folder of a table that is always replaced as a whole."""
         self.require(table)
-        (folder,) = self._current(table.name).folders
+        (folder,) = [self.csv_paths[table]] if table in self.csv_paths else self._current(table.name).folders
         return folder
 
+    def highest_id(self, table: Table) -> int:
+        """The table's highest id, and at least 0. Only if the last write did not record it is the table scanned."""
+        recorded = self._current(table.name).highest_id
+        return _highest(table, self.read(table), 0) if recorded is None else recorded
+
     def superseded(self) -> Iterator[str]:
-        """Folders that no table's current version uses. They may be expired once their readers are done."""
+        """Folders and deliveries that no table or view uses now. They may be expired once their readers are done."""
+        for name in self.files.names(self.root):
+            current, data = self._current(name), f"{self.root}/{name}/data"
+            in_use, being_written = set(current.folders), f"version={current.number + 1:08d}"
+            for version in self.files.names(data):
+                if _SCHEMA_VERSION < version < being_written:
+                    parts = (f"{data}/{version}/{part}" for part in self.files.names(f"{data}/{version}"))
+                    yield from (folder for folder in parts if folder not in in_use)
+        for path in self.csv_paths.values():
+            yield from earlier_deliveries(self.spark, path)
+
+    def superseded_manifests(self) -> Iterator[str]:
+        """All but each table's latest manifest. A stream adds one per batch, and views open all that there are."""
         for name in self.files.names(self.root):
-            current = self._current(name)
-            in_use = [*current.folders, current.overlay or ""]
-            for version in self.files.names(f"{self.root}/{name}"):
-                folder, being_written = f"{self.root}/{name}/{version}", version > f"{current.number + 1:08d}"
-                if not being_written and not any(used.startswith(folder) for used in in_use):
-                    yield folder
+            folder = f"{self.root}/{name}/manifests"
+            yield from (f"{folder}/{manifest}" for manifest in self.files.names(folder)[:-1])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        current = self._current(table.name)
-        self._commit(table, current.next([self._write(table, current, rows)]))
+        if table in self.csv_paths:
+            deliver_csv(table.conform(rows), self.csv_paths[table])
+        else:
+            number = self._current(table.name).number + 1
+            self._commit(table, Manifest(number, self._write(table, number, rows)))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys are new, without rewriting the table."""
+        """Add rows whose keys are new, without rewriting any others."""
         current = self._current(table.name)
-        kept = current.folders
-        if len(kept) >= MAX_FOLDERS:
-            kept, rows = kept[:1], self._scan(table, kept[1:]).unionByName(table.conform(rows))
-        self._commit(table, current.next([*kept, self._write(table, current, rows)], current.overlay))
+        written = self._write(table, current.number + 1, rows)
+        added = [] if current.folders and self._scan(table, written).isEmpty() else written
+        self._commit(table, Manifest(current.number + 1, current.folders + added, current.buckets))
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Of rows with distinct keys, add those whose key is not stored yet."""
-        self.append(table, sized_join(rows, self.read(table).select(*table.key), table.key, "left_anti"))
+        key = list(table.key)
+        stored = self.read(table).select(key)
+        if is_batch(rows) and not is_small(stored):
+            stored = stored.join(F.broadcast(rows.select(key)), key, "left_semi")
+        self.append(table, sized_join(rows, stored, key, "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Store rows with distinct keys in place of those with the same key, usually without a rewrite."""
-        current = self._current(table.name)
-        changes = table.conform(rows)
-        if current.overlay:
-            changes = overlaid(self._scan(table, [current.overlay]), changes, table.key)
-        if not current.folders or self._overlay_is_large(current):
-            merged = overlaid(self._scan(table, current.folders), changes, table.key)
-            self._commit(table, current.next([self._write(table, current, merged)]))
-        else:
-            self._commit(table, current.next(current.folders, self._write(table, current, changes)))
+    def upsert(self, table: Table, rows: DataFrame, ids_after: int | None = None) -> None:
+        """Store a batch of rows with distinct keys in place of those with the same key.
 
-    def replace_dates(self, table: Table, rows: DataFrame, column: str, dates: Sequence[date]) -> None:
-        """In a history that is only written this way, replace the given dates' rows and keep all others."""
-        current = self._current(table.name)
-        folder = self._new_folder(table, current)
-        table.conform(rows).withColumn("day", F.col(column)).write.partitionBy("day").parquet(folder)
-        replaced = tuple(f"day={day.isoformat()}" for day in dates)
-        kept = [path for path in current.folders if not path.endswith(replaced)]
-        written = [f"{folder}/{name}" for name in self.files.names(folder) if name in replaced]
-        self._commit(table, current.next(kept + written))
+        A caller that numbered new rows passes the :meth:`highest_id` that it started from, to have it carried on.
+        """
+        rows = materialize(table.conform(rows)) if self.exists(table) else rows
+        highest = None if ids_after is None else _highest(table, rows, ids_after)
+        self.replace_keys(table, rows.select(*table.key), rows, highest)
 
-    def expose(self, table: Table, view: str) -> None:
-        """Give a table a name in SQL that follows every later change.
+    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame, highest_id: int | None = None) -> None:
+        """Make ``rows`` the only rows that have one of ``keys``, rewriting just the buckets that those hash to.
 
-        ``database.name`` makes a permanent view, and a bare name a view of this session.
+        A table's keys must always be the same columns. Rows that lie in no bucket yet are dealt out on the way,
+        which is all of them at the first such write and whenever the table has doubled in size.
         """
-        self._bind(table, view)
-        marker = f"{self._home(table)}/_views/{view}"
-        if not self.files.exists(marker):
-            self.files.create_text(marker, "")
-
-    def _bind(self, table: Table, view: str) -> None:
-        if "." not in view:
-            self.read(table).createOrReplaceTempView(view)
-            return
-        current = self._current(table.name)
-        select = f"SELECT {', '.join(table.columns)} FROM"
-        query = " UNION ALL ".join(f"{select} parquet.`{folder}`" for folder in current.folders)
-        if current.overlay:
-            overlay, key = f"parquet.`{current.overlay}`", ", ".join(table.key)
-            query = f"{select} ({query}) ANTI JOIN {overlay} USING ({key}) UNION ALL {select} {overlay}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-    def _home(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
+        current, key = self._current(table.name), keys.columns
+        needed = 1 << (input_bytes(self._scan(table, current.folders)) // BUCKET_BYTES).bit_length()
+        buckets = max(current.buckets, min(needed, MAX_BUCKETS))
+        bucket = F.concat(F.pmod(F.xxhash64(*key), F.lit(buckets)), F.lit(f"-of-{buckets}"))
+        kept = [folder for folder in current.folders if buckets > 1 and folder.endswith(f"-of-{buckets}")]
+        if kept:
+            loose = self._scan(table, sorted(set(current.folders) - set(kept))).select(key)
+            touched = {name for (name,) in keys.union(loose).select(bucket).distinct().collect()}
+            kept = [folder for folder in kept if folder.rpartition("part=")[2] not in touched]
+        stored = self._scan(table, sorted(set(current.folders) - set(kept)))
+        others = stored.join(F.broadcast(keys) if is_batch(keys) else keys, key, "left_anti")
+        merged = others.unionByName(table.conform(rows))
+        written = self._write(table, current.number + 1, merged.repartition(bucket) if buckets > 1 else merged, bucket)
+        self._commit(table, Manifest(current.number + 1, kept + written, buckets, highest_id))
 
-    def _manifest_path(self, name: str, number: int) -> str:
-        return f"{self.root}/{name}/_manifests/{number:08d}.json"
+    def replace_dates(self, table: Table, rows: DataFrame, column: str, dates: Sequence[date]) -> None:
+        """In a history that is only written this way, replace the given dates' rows and keep all others."""
+        current, replaced = self._current(table.name), tuple(f"part={day.isoformat()}" for day in dates)
+        written = self._write(table, current.number + 1, rows.where(F.col(column).isin(*dates)), F.col(column))
+        kept = [folder for folder in current.folders if not folder.endswith(replaced)]
+        self._commit(table, Manifest(current.number + 1, kept + written))
 
     def _current(self, name: str) -> Manifest:
-        # Numbers have no gaps, so the last is found by doubling steps, however many a stream has written.
-        number, step = 0, 1
-        while step:
-            if self.files.exists(self._manifest_path(name, number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if not number:
-            return Manifest()
-        return Manifest(**json.loads(self.files.read_text(self._manifest_path(name, number))))
+        latest = self.files.last_json(f"{self.root}/{name}/manifests")
+        return Manifest(**json.loads(self.files.read_text(latest))) if latest else Manifest()
 
     def _commit(self, table: Table, manifest: Manifest) -> None:
-        self.files.create_text(self._manifest_path(table.name, manifest.number), json.dumps(asdict(manifest)))
-        for view in self.files.names(f"{self._home(table)}/_views"):
-            # A view of an earlier session, or of a catalog that ended with it, is gone.
-            if self.spark.catalog.tableExists(view):
-                self._bind(table, view)
-
-    def _new_folder(self, table: Table, current: Manifest) -> str:
-        return f"{self._home(table)}/{current.number + 1:08d}-{uuid.uuid4().hex[:8]}"
-
-    def _write(self, table: Table, current: Manifest, rows: DataFrame) -> str:
-        folder = self._new_folder(table, current)
-        if table.file_format == "csv":
-            write_csv(table.conform(rows), folder)
+        path = f"{self.root}/{table.name}/manifests/{manifest.number:08d}.json"
+        self.files.create_text(path, json.dumps(asdict(manifest)))
+
+    def _write(self, table: Table, number: int, rows: DataFrame, part: Column | None = None) -> list[str]:
+        """Write new folders, one for each value of ``part``, and return them."""
+        version = f"{self.root}/{table.name}/data/version={number:08d}-{uuid.uuid4().hex[:8]}"
+        if part is None:
+            table.conform(rows).write.parquet(f"{version}/part=all")
         else:
-            table.conform(rows).write.parquet(folder)
-        return folder
+            table.conform(rows).withColumn("part", part).write.partitionBy("part").parquet(version)
+        return [f"{version}/{name}" for name in self.files.names(version)]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], table.schema)
-        if table.file_format == "csv":
-            return read_csv(self.spark, folders, table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
-    def _overlay_is_large(self, current: Manifest) -> bool:
-        if not current.overlay:
-            return False
-        table_size = sum(Files(self.spark, folder).size(folder) for folder in current.folders)
-        return self.files.size(current.overlay) > MAX_OVERLAY_SHARE * table_size
+
+def _highest(table: Table, rows: DataFrame, at_least: int) -> int:
+    return rows.agg(F.greatest(F.max(table.id_column), F.lit(at_least))).first()[0]
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lossbook.jobs.load import highest_book_id
 from lossbook.models.scorecard import Scorecard
 from lossbook.operators import loading, matching
+from lossbook.operators.joins import rows_for
 from lossbook.operators.ordering import number_rows
 from lossbook.policy import BORROWER_FEATURES
 from lossbook.sources.schemas import (
@@ -71,17 +71,17 @@ def start_loan_load(warehouse: Warehouse, feed: DataFrame, every: str | None = N
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        borrowers = warehouse.read(BORROWERS).select("borrower_code", "borrower_id")
-        screened = materialize(loading.screen_loans(batch, borrowers))
+        screened = materialize(loading.screen_loans(batch, _borrowers_named(warehouse, batch, "borrower_id")))
         warehouse.insert_absent(REJECTED_LOANS, loading.rejected(screened))
         first = loading.first_valid_loans(screened)
-        stored = warehouse.read(LOANS).select("loan_code", "loan_id", "created_at")
-        sources = warehouse.read(LOAN_SOURCES).withColumnRenamed("feed_id", "standing_id")
-        with_stored = reusable(sized_join(first, stored, "loan_code", "left"))
+        stored = rows_for(warehouse.read(LOANS).select("loan_id", "loan_code", "created_at"), batch, "loan_code")
+        sources = rows_for(warehouse.read(LOAN_SOURCES), batch, "loan_code").withColumnRenamed("feed_id", "standing_id")
+        with_stored = sized_join(first, stored, "loan_code", "left")
         # The last case completes a batch that stopped between the two writes below.
         wins = f"loan_id IS NULL OR feed_id < standing_id OR (feed_id = standing_id AND batch = {number})"
         winners = sized_join(with_stored, sources, "loan_code", "left").where(wins)
-        loans = number_rows(winners, "new_id", after=highest_book_id(warehouse)).withColumns(
+        highest = warehouse.highest_id(LOANS)
+        loans = number_rows(winners, "new_id", after=highest).withColumns(
             {
                 "loan_id": F.coalesce("loan_id", "new_id"),
                 "created_at": F.coalesce("created_at", F.localtimestamp()),
@@ -89,7 +89,7 @@ def start_loan_load(warehouse: Warehouse, feed: DataFrame, every: str | None = N
             }
         )
         warehouse.upsert(LOAN_SOURCES, loans)
-        warehouse.upsert(LOANS, loans)
+        warehouse.upsert(LOANS, loans, ids_after=highest)
 
     return start_stream(warehouse, "loan_load", feed, load, every)
 
@@ -105,7 +105,7 @@ def start_loan_scoring(warehouse: Warehouse, feed: DataFrame, every: str | None
     scorecard = Scorecard.load(warehouse, STREAM_SCORECARD)
 
     def score(batch: DataFrame, _: int) -> None:
-        borrowers = warehouse.read(BORROWERS).select("borrower_code", *BORROWER_FEATURES)
+        borrowers = _borrowers_named(warehouse, batch, *BORROWER_FEATURES)
         loans = loading.valid_loans(loading.screen_loans(batch.where("borrower_code IS NOT NULL"), borrowers))
         warehouse.insert_absent(LOAN_SCORES, scorecard.score(reusable(loans), spread_by="feed_id"))
 
@@ -122,18 +122,21 @@ def start_borrower_match(
     """
 
     def match(batch: DataFrame, _: int) -> None:
-        loans = materialize(matching.loans_awaiting_borrowers(batch.where("is_loan"), warehouse.read(BORROWERS)))
+        messages = batch.where("is_loan")
+        loans = materialize(matching.loans_awaiting_borrowers(messages, _borrowers_named(warehouse, messages)))
         arrivals = matching.borrower_arrivals(batch.where("NOT is_loan"))
-        earlier_loans = sized_join(warehouse.read(LOAN_ARRIVALS), loans, "loan_feed_id", "left_anti")
+        awaiting = rows_for(warehouse.read(LOAN_ARRIVALS), arrivals, "borrower_code")
+        earlier_loans = sized_join(awaiting, loans, "loan_feed_id", "left_anti")
         warehouse.insert_absent(LOAN_ARRIVALS, loans)
         warehouse.insert_absent(BORROWER_ARRIVALS, arrivals)
 
-        of_new_loans = matching.matched_pairs(loans, warehouse.read(BORROWER_ARRIVALS))
+        partners = rows_for(warehouse.read(BORROWER_ARRIVALS), loans, "borrower_code")
+        of_new_loans = matching.matched_pairs(loans, partners)
         pairs = materialize(of_new_loans.unionByName(matching.matched_pairs(earlier_loans, arrivals)))
         warehouse.insert_absent(MATCHED_LOANS, pairs)
-        waiting = warehouse.read(UNMATCHED_LOANS).unionByName(loans).distinct()
         paired = pairs.select("loan_feed_id").distinct()
-        warehouse.replace(UNMATCHED_LOANS, waiting.join(paired, "loan_feed_id", "left_anti"))
+        lone = sized_join(loans, paired, "loan_feed_id", "left_anti")
+        warehouse.replace_keys(UNMATCHED_LOANS, paired.union(loans.select("loan_feed_id")), lone)
 
     shared = ("feed_id", "borrower_code", "received_at")
     both = loan_feed.selectExpr(*shared, "loan_code", "true AS is_loan").unionByName(
@@ -145,3 +148,7 @@ def start_borrower_match(
 def borrower_matches(warehouse: Warehouse) -> DataFrame:
     """The pairs found by :func:`start_borrower_match`, and the loans that still have no partner."""
     return warehouse.read(MATCHED_LOANS).unionByName(warehouse.read(UNMATCHED_LOANS), allowMissingColumns=True)
+
+
+def _borrowers_named(warehouse: Warehouse, batch: DataFrame, *columns: str) -> DataFrame:
+    return rows_for(warehouse.read(BORROWERS).select("borrower_code", *columns), batch, "borrower_code")

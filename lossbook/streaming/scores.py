@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lossbook.operators.scores import changed_predictions, score_windows, valid_scores, winning_scores
+from lossbook.operators.joins import rows_for
+from lossbook.operators.scores import merged_predictions, score_windows, valid_scores, winning_scores
 from lossbook.sources.schemas import BIGINT, DATE, DOUBLE, PREDICTIONS, TEXT, Table
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.runner import keep_current, start_stream, without_copies
@@ -28,8 +29,9 @@ def start_prediction_upsert(
     """
 
     def merge(winners: DataFrame, _: int) -> None:
-        changes = changed_predictions(warehouse.read(PREDICTIONS), winners, run_date or date.today())
-        warehouse.upsert(PREDICTIONS, changes)
+        stored = rows_for(warehouse.read(PREDICTIONS), winners, "borrower_code")
+        highest = warehouse.highest_id(PREDICTIONS)
+        warehouse.upsert(PREDICTIONS, merged_predictions(stored, winners, run_date or date.today(), highest), highest)
 
     return start_stream(warehouse, "prediction_upsert", winning_scores(feed), merge, every)
 

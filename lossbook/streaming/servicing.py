@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lossbook.operators import servicing
-from lossbook.operators.joins import lookup
+from lossbook.operators.joins import rows_for
 from lossbook.operators.portfolio import scored_loans
 from lossbook.operators.provisioning import provision
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
@@ -23,7 +23,6 @@ from lossbook.sources.schemas import (
     TIMESTAMP,
     Table,
 )
-from lossbook.sources.scratch import reusable
 from lossbook.sources.sizes import sized_join
 from lossbook.sources.warehouse import Warehouse
 from lossbook.streaming.runner import keep_current, start_stream, without_copies
@@ -57,10 +56,11 @@ def start_provision_refresh(
     warehouse.require(LOANS, BORROWERS, PREDICTIONS)
 
     def refresh(reports: DataFrame, _: int) -> None:
-        reported = sized_join(warehouse.read(LOANS), reports, "loan_code")
-        loans = reusable(servicing.with_reported_values(reported, policy))
-        scored = scored_loans(loans, warehouse.read(BORROWERS), warehouse.read(PREDICTIONS))
-        warehouse.upsert(LIVE_PROVISIONS, provision(scored, policy))
+        stored = rows_for(warehouse.read(LOANS), reports, "loan_code")
+        borrowers = rows_for(warehouse.read(BORROWERS).select("borrower_id", "borrower_code"), stored, "borrower_id")
+        predictions = rows_for(warehouse.read(PREDICTIONS), borrowers, "borrower_code")
+        loans = servicing.with_reported_values(sized_join(stored, reports, "loan_code"), policy)
+        warehouse.upsert(LIVE_PROVISIONS, provision(scored_loans(loans, borrowers, predictions), policy))
 
     return start_stream(warehouse, "provision_refresh", servicing.latest_reports(updates), refresh, every)
 
@@ -78,11 +78,10 @@ def start_default_alerts(
     def revise(batch: DataFrame, _: int) -> None:
         reports = servicing.arrears_reports(batch)
         warehouse.insert_absent(ARREARS_REPORTS, reports)
-        touched = reports.select("loan_code").distinct()
-        history = lookup(warehouse.read(ARREARS_REPORTS), touched, "loan_code", "update_id", "left_semi")
-        settled = lookup(warehouse.read(DEFAULT_ALERTS), touched, "loan_code", "update_id", "left_anti")
-        revised = servicing.default_alerts(history, warehouse.read(LOANS), policy)
-        warehouse.replace(DEFAULT_ALERTS, settled.unionByName(revised))
+        history = rows_for(warehouse.read(ARREARS_REPORTS), reports, "loan_code")
+        loans = rows_for(warehouse.read(LOANS).select("loan_code", "days_past_due"), reports, "loan_code")
+        revised = servicing.default_alerts(history, loans, policy)
+        warehouse.replace_keys(DEFAULT_ALERTS, reports.select("loan_code").distinct(), revised)
 
     return start_stream(warehouse, "default_alerts", ARREARS_REPORTS.conform(updates), revise, every)
 

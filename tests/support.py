@@ -88,6 +88,22 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_shuffle(rows: DataFrame) -> int:
+    """The most rows that any one shuffle moves in computing these."""
+
+    def shuffled(node) -> int:
+        if "QueryStage" in node.nodeName():
+            return shuffled(node.plan())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return shuffled(node.executedPlan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = (shuffled(children.apply(place)) for place in range(children.size()))
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    rows.collect()
+    return shuffled(rows._jdf.queryExecution().executedPlan())
+
+
 def _arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows if isinstance(rows, pa.Table) else rows.toArrow()
 

@@ -7,14 +7,14 @@ from datetime import date
 import pytest
 
 from lossbook.cli import main
-from lossbook.plans import book_sql, dashboard_sql, streams_sql
+from lossbook.plans import book_sql, dashboard_sql, provisions_sql, streams_sql
 from lossbook.sources import schemas
 from lossbook.streaming.servicing import DAILY_ARREARS
 from tests.support import assert_same, run_sql
 
 
 @pytest.mark.slow
-def test_the_jobs_one_after_another(spark, small, warehouse, capsys):
+def test_the_jobs_one_after_another(spark, small, warehouse, tmp_path, capsys):
     def run(*arguments: str) -> int:
         return main([*arguments, "--warehouse", warehouse.root])
 
@@ -23,10 +23,11 @@ def test_the_jobs_one_after_another(spark, small, warehouse, capsys):
         ("load", "--input", small),
         ("apply-updates", "--input", small),
         ("remove-borrowers", "--input", small),
+        ("compact",),
         ("features",),
         ("train", "--no-benchmark"),
         ("merge-scores", "--input", small),
-        ("provision", "--run-date", "2025-01-31", "--haircut", "0.3"),
+        ("provision", "--run-date", "2025-01-31", "--haircut", "0.3", "--staging-path", str(tmp_path / "audit")),
         ("backfill", "--input", small, "--dates", "2024-10-31"),
         ("publish", "--database", "cli_reports"),
         ("stream-arrears", "--input", small),
@@ -37,6 +38,10 @@ def test_the_jobs_one_after_another(spark, small, warehouse, capsys):
     expected = run_sql(small, f"SELECT loan_id, ecl_amount FROM ({book_sql.provisions_sql(haircut='0.3')})", **tables)
     assert_same(spark.table("cli_reports.vw_credit_portfolio_overview").select("loan_id", "ecl_amount"), expected)
     assert warehouse.read(schemas.SNAPSHOT).first().calc_date == date(2025, 1, 31)
+    assert spark.read.csv(str(tmp_path / "audit"), header=True).count() == 3
+    october = f"SELECT loan_id, ead FROM ({provisions_sql.PROVISION_HISTORY_SQL}) WHERE calc_date = '2024-10-31'"
+    compared = f"SELECT bool_and(ours.ead = october.ead) FROM ours JOIN ({october}) october USING (loan_id)"
+    assert run_sql(small, compared, ours=warehouse.read(schemas.PROVISION_HISTORY))[0].to_pylist() == [True]
     assert_same(warehouse.read(DAILY_ARREARS), run_sql(small, streams_sql.DAILY_ARREARS_SQL))
     assert run("check") == 1 and "balance_not_negative" in capsys.readouterr().out
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +44,7 @@ def on_warehouse(warehouse: Warehouse, folder: str, query: str):
 
 
 def assert_rerun_changes_nothing(warehouse: Warehouse, tables, run) -> None:
-    before = [warehouse.read(table) for table in tables]
+    before = [warehouse.read(table).toArrow() for table in tables]
     run()
     for table, rows in zip(tables, before, strict=True):
         assert_same(warehouse.read(table), rows)
@@ -109,6 +111,38 @@ def test_updates_leave_other_columns_alone_and_can_be_repeated(spark, awkward, s
     assert_rerun_changes_nothing(stocked, [LOANS], update)
 
 
+def test_deliveries_of_updates_may_come_in_either_order(spark, awkward):
+    updates, newer = read_table(spark, awkward, schemas.LOAN_UPDATES), F.expr("event_time >= '2024-11-15'")
+    expected = run_sql(awkward, loading_sql.UPDATED_LOANS_SQL).drop_columns(["update_count", "last_event_time"])
+    for deliveries in ((newer, ~newer), (~newer, newer)):
+        warehouse = Warehouse.trial_copy(spark, awkward, LOANS)
+        for delivery in deliveries:
+            maintenance.apply_loan_updates(warehouse, updates.where(delivery))
+        assert_same(warehouse.read(LOANS).select(*expected.column_names), expected)
+
+
+def test_the_history_is_the_same_after_the_updates_are_applied(spark, awkward, stocked):
+    updates = read_table(spark, awkward, schemas.LOAN_UPDATES)
+    with pytest.raises(PlannedStop):
+        maintenance.apply_loan_updates(StoppingWarehouse(stocked, LOANS), updates.where("update_id % 2 = 0"))
+    for delivery in ("update_id % 3 = 0", "true"):
+        maintenance.apply_loan_updates(stocked, updates.where(delivery))
+    for given in ("true", "false"):
+        provisions.backfill_provisions(stocked, updates.where(given), MONTH_ENDS)
+        assert_same(stocked.read(schemas.PROVISION_HISTORY), run_sql(awkward, provisions_sql.PROVISION_HISTORY_SQL))
+
+
+def test_a_removal_takes_the_loans_messages_and_opening_values_too(spark, awkward, stocked):
+    maintenance.apply_loan_updates(stocked, read_table(spark, awkward, schemas.LOAN_UPDATES))
+    kept_by = {schemas.APPLIED_UPDATES: "loan_code", schemas.OPENING_VALUES: "loan_id"}
+    before = {table: stocked.read(table) for table in (LOANS, *kept_by)}
+    maintenance.remove_borrowers(stocked, read_table(spark, awkward, schemas.BORROWER_REMOVALS))
+    removed = before[LOANS].subtract(stocked.read(LOANS))
+    for table, key in kept_by.items():
+        assert_same(stocked.read(table), table.conform(before[table].join(removed, key, "left_anti")))
+        assert stocked.read(table).count() < before[table].count()
+
+
 def test_a_stopped_removal_is_completed_by_the_next_run(spark, awkward, stocked):
     requests = read_table(spark, awkward, schemas.BORROWER_REMOVALS)
     for table in (LOANS, BORROWERS):
@@ -147,10 +181,11 @@ def test_selection_writes_only_the_chosen_features(spark, awkward, stocked):
 
 
 @pytest.mark.parametrize("database", [None, "risk_reports"])
-def test_views_follow_later_changes(spark, stocked, large_data_plans, database):
+def test_views_follow_changes_made_in_another_session(spark, stocked, large_data_plans, database):
     publish.publish_views(stocked, database)
     names = publish.publish_views(stocked, database)
-    writer = Warehouse(spark, stocked.root)
+    assert [spark.table(name).count() for name in (names[1], names[4])] == [5, 4]
+    writer = Warehouse(spark.newSession(), stocked.root)
     writer.upsert(PREDICTIONS, writer.read(PREDICTIONS).where("pred_id < 200").withColumn("scorecard_points", F.lit(1)))
     writer.replace(SNAPSHOT, writer.read(SNAPSHOT).where("ifrs9_stage = 2"))
     writer.append(schemas.FEATURE_VALUES, frame(spark, schemas.FEATURE_VALUES, [dict(iv_id=99, feature_name="new")]))
@@ -160,6 +195,23 @@ def test_views_follow_later_changes(spark, stocked, large_data_plans, database):
     assert spark.catalog.getTable(names[0]).isTemporary == (database is None)
 
 
+def test_a_view_is_current_after_a_stop_just_after_the_commit_and_needs_nothing_superseded(spark, stocked):
+    class StoppingAfterCommit(Warehouse):
+        def _commit(self, table, manifest) -> None:
+            super()._commit(table, manifest)
+            raise PlannedStop
+
+    stocked.replace(SNAPSHOT, stocked.read(SNAPSHOT))
+    summary = publish.publish_views(stocked, "interrupted")[1]
+    with pytest.raises(PlannedStop):
+        StoppingAfterCommit(spark, stocked.root).replace(SNAPSHOT, stocked.read(SNAPSHOT).where("ifrs9_stage = 3"))
+    superseded = [Path(urlparse(path).path) for path in stocked.superseded()]
+    # The superseded files are deliberately corrupted, so that reading any of them would fail.
+    for file in (file for path in superseded for file in path.glob("*.parquet")):
+        file.write_bytes(b"not Parquet")
+    assert len(superseded) == 1 and [row.ifrs9_stage for row in spark.table(summary).collect()] == [3]
+
+
 def test_a_table_can_be_written_after_its_views_are_gone(spark, stocked):
     publish.publish_views(stocked, "short_lived")
     spark.sql("DROP DATABASE short_lived CASCADE")
@@ -200,6 +252,14 @@ def test_training_on_a_plain_csv_gives_each_borrower_their_riskiest_loans_pd(war
     assert len(pds) == 50 and pds["B10"] < pds["B5"] < pds["B9"] == pds["B0"]
 
 
+def test_training_ignores_the_other_columns_of_an_encoded_csv(warehouse, tmp_path):
+    rows = (f"L{number},B{number},{int(number % 10 > 6 + number % 3)},{number % 10},n/a" for number in range(200))
+    (tmp_path / "outside.csv").write_text("\n".join(["loan_code,borrower_code,is_defaulted,x_woe,ref.no", *rows]))
+    predictions.train_and_score(warehouse, RUN_DATE, str(tmp_path / "outside.csv"), benchmark=None)
+    assert list(predictions.trained_model(warehouse).coefficients) == ["x_woe"]
+    assert warehouse.read(PREDICTIONS).count() == 200
+
+
 def test_full_run(spark, medium, warehouse, caplog):
     def run() -> None:
         runs.full_run(warehouse, *read_tables(spark, medium, BORROWER_FEED, LOAN_FEED), RUN_DATE, benchmark=FEW_TREES)
@@ -232,7 +292,7 @@ def test_full_run(spark, medium, warehouse, caplog):
 
 
 def test_a_failed_feature_stage_ends_the_run_unless_an_earlier_csv_exists(spark, stocked, monkeypatch, caplog):
-    def fail(_: Warehouse) -> None:
+    def fail(*_) -> None:
         raise OSError("disk full")
 
     def run() -> None:

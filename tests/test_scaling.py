@@ -10,10 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lossbook.operators.joins import HotKeys, lookup
+from lossbook.operators.matching import matched_pairs
 from lossbook.operators.ordering import number_rows, running_totals, with_previous
+from lossbook.operators.views import TOP_IMPAIRED_LOANS
 from lossbook.plans import dashboard, features, provisions, stress
+from lossbook.sources.inputs import read_tables
 from lossbook.sources.sizes import is_small, sized_join
-from tests.support import assert_same, executed_plan, settings
+from tests.support import assert_same, executed_plan, largest_shuffle, settings
 
 
 def skewed_facts(spark):
@@ -40,13 +43,41 @@ def test_a_hot_key_is_spread_over_tasks(spark, large_data_plans):
     assert largest_task_share(lookup(facts, dimension, "key", "id", "left")) < 1 / 5
 
 
+def test_keys_of_one_row_are_not_hot_and_hot_keys_get_parts_by_their_share(spark, large_data_plans):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert HotKeys.find(spark.range(1500), "id").parts == {}
+        assert sorted(HotKeys.find(skewed_facts(spark), "key").parts.values()) == [1334, 2668]
+
+
+def test_small_facts_are_not_salted(spark):
+    assert HotKeys.find(skewed_facts(spark), "key").parts == {}
+
+
+def test_a_code_that_fills_a_third_of_the_borrower_messages_is_spread_over_tasks(spark, large_data_plans):
+    moment = "TIMESTAMP_NTZ '2024-10-01'"
+    loans = spark.range(20_000).selectExpr("id loan_feed_id", "string(id) borrower_code", f"{moment} loan_received_at")
+    arrivals = skewed_facts(spark).selectExpr(
+        "id borrower_feed_id", "string(coalesce(key, id)) borrower_code", f"{moment} borrower_received_at"
+    )
+    pairs = matched_pairs(loans, arrivals)
+    assert_same(pairs, loans.join(arrivals, "borrower_code").select(*pairs.columns))
+    assert largest_task_share(pairs) < 1 / 5
+
+
+def test_the_top_impaired_loans_do_not_shuffle_the_predictions(spark, awkward, large_data_plans):
+    loans, borrowers, predictions, snapshot = read_tables(spark, awkward, *TOP_IMPAIRED_LOANS.tables)
+    strangers = spark.range(50_000).selectExpr("string(id) AS borrower_code")
+    many = predictions.unionByName(strangers, allowMissingColumns=True)
+    assert 0 < largest_shuffle(TOP_IMPAIRED_LOANS.over(loans, borrowers, many, snapshot)) < 1000
+
+
 @pytest.mark.parametrize("join", [sized_join, partial(lookup, spread_by="id")], ids=["plain", "salted"])
 @pytest.mark.parametrize(
     ("limit", "operators"),
     [
         pytest.param("1m", {"BroadcastHashJoin"}, id="small table"),
         pytest.param("300k", {"BroadcastHashJoin", "LeftSemi"}, id="small batch"),
-        pytest.param("200k", {"ShuffledHashJoin"}, id="small partitions"),
+        pytest.param("200k", {"SortMergeJoin"}, id="small partitions"),
         pytest.param("10k", {"SortMergeJoin"}, id="nothing small"),
     ],
 )

@@ -8,18 +8,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lossbook.jobs.predictions import fit_scorecard
 from lossbook.plans import loading_sql, streams, streams_sql
-from lossbook.plans.book import RUN_DATE
+from lossbook.plans.book import RUN_DATE, SCORED_BOOK
 from lossbook.sources import schemas
 from lossbook.sources.drill import StoppingWarehouse
 from lossbook.sources.inputs import read_table, stream_table
-from lossbook.sources.schemas import BORROWER_FEED, LOAN_FEED, LOAN_UPDATES, LOANS, PREDICTIONS, SCORE_FEED
+from lossbook.sources.schemas import BORROWER_FEED, BORROWERS, LOAN_FEED, LOAN_UPDATES, LOANS, PREDICTIONS, SCORE_FEED
 from lossbook.streaming import loans, scores, servicing
 from tests.awkward_book import FEED_FILES
-from tests.support import assert_ids_extend, assert_same, records, run_sql
+from tests.support import assert_ids_extend, assert_same, largest_shuffle, records, run_sql
 
 pytestmark = pytest.mark.slow
 
@@ -100,6 +101,39 @@ def test_borrower_match(warehouse, deliver, large_data_plans):
         assert_same(loans.borrower_matches(warehouse), run_sql(arrived, streams_sql.BORROWER_MATCHES_SQL))
 
 
+@pytest.mark.parametrize(
+    ("start", "feeds", "tables"),
+    [
+        (loans.start_loan_load, [LOAN_FEED], [LOANS, BORROWERS, loans.LOAN_SOURCES, schemas.REJECTED_LOANS]),
+        (scores.start_prediction_upsert, [SCORE_FEED], [PREDICTIONS]),
+        (servicing.start_provision_refresh, [LOAN_UPDATES], [*SCORED_BOOK, servicing.LIVE_PROVISIONS]),
+        (servicing.start_default_alerts, [LOAN_UPDATES], [LOANS, servicing.ARREARS_REPORTS, servicing.DEFAULT_ALERTS]),
+        (
+            loans.start_borrower_match,
+            [LOAN_FEED, BORROWER_FEED],
+            [BORROWERS, loans.LOAN_ARRIVALS, loans.BORROWER_ARRIVALS, loans.MATCHED_LOANS, loans.UNMATCHED_LOANS],
+        ),
+    ],
+    ids=["loan load", "prediction upsert", "provision refresh", "default alerts", "borrower match"],
+)
+def test_no_batch_shuffles_a_whole_table(spark, awkward, warehouse, large_data_plans, monkeypatch, start, feeds, tables):
+    warehouse.adopt(awkward, *SCORED_BOOK)
+    for table in tables:
+        filler = (f"{'id' if name.endswith(('_id', '_code')) else 'NULL'} AS {name}" for name in table.columns)
+        warehouse.append(table, spark.range(100_000, 120_000, numPartitions=1).selectExpr(*filler))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer: DataFrameWriter, path: str) -> None:
+        if writer._df.sparkSession is spark:
+            shuffles.append(largest_shuffle(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    stream = start(warehouse, *(stream_table(spark, awkward, feed, files_per_batch=1) for feed in feeds))
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId >= FEED_FILES - 1 and 0 < max(shuffles) < 10_000
+
+
 def test_loan_scoring_keeps_its_model_across_restarts(spark, awkward, warehouse, deliver):
     fit_scorecard(warehouse)
     for _ in deliver(loans.start_loan_scoring, [LOAN_FEED], [loans.LOAN_SCORES]):
