@@ -19,7 +19,7 @@ from lossbook.operators.provisioning import provision_totals, staged, with_losse
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.inputs import literal_frame
 from lossbook.sources.scratch import settle
-from lossbook.sources.sizes import spread
+from lossbook.sources.sizes import is_batch, spread
 
 INDICATORS = ("gdp_growth_pct", "unemployment_rate_pct", "ecb_refi_rate_pct")
 
@@ -49,19 +49,23 @@ SCENARIOS = (
 def with_macro(rows: DataFrame, macro: DataFrame, day: str = "origination_date") -> DataFrame:
     """Add the macro record that was the latest on each row's ``day``; nulls if none was that old.
 
-    Records are spread over the days on which they apply, which turns the as-of join into an equality join.
-    That table has at most one row per calendar day, so one task builds it and it is broadcast; the rows are
-    never shuffled.
+    Records are spread over the months in which they apply, which turns the as-of join into an equality join.
+    That adds at most one row per calendar month, so a table of ordinary size is broadcast and the rows are never
+    shuffled. The last record applies from its own month on.
     """
-    last_record = macro.agg(F.max("record_date")).first()[0]
-    last_day = F.coalesce(F.date_sub(F.lead("record_date").over(Window.orderBy("record_date")), 1), "record_date")
+    last_record = F.lit(macro.agg(F.max("record_date")).first()[0]).cast("date")
+    months = F.sequence(F.trunc("record_date", "month"), F.coalesce("_next", "record_date"), F.expr("INTERVAL 1 MONTH"))
     calendar = (
         _one_per_date(macro)
-        .withColumn("last_day", last_day)
-        .select(F.explode(F.sequence("record_date", "last_day")).alias("_day"), "record_date", *INDICATORS)
+        .withColumn("_next", F.lead("record_date").over(Window.orderBy("record_date")))
+        .select(F.explode(months).alias("_month"), "_next", "record_date", *INDICATORS)
     )
-    covered_day = F.when(F.col(day) > F.lit(last_record), last_record).otherwise(F.col(day))
-    return rows.join(F.broadcast(calendar), covered_day == F.col("_day"), "left").drop("_day")
+    applies = [
+        F.trunc(F.least(day, last_record), "month") == F.col("_month"),
+        F.col("record_date") <= F.col(day),
+        F.col("_next").isNull() | (F.col(day) < F.col("_next")),
+    ]
+    return rows.join(F.broadcast(calendar) if is_batch(macro) else calendar, applies, "left").drop("_month", "_next")
 
 
 def scenario_outlook(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions import impairment, scoring
+from lossbook.functions.amortisation import Annuity, monthly_log_discount, monthly_log_survival
 from lossbook.functions.numeric import clamp, money_sum
 from lossbook.operators.portfolio import loans_with_borrowers, scored_borrowers
 from lossbook.operators.provisioning import provision, provision_totals, staged, with_losses
@@ -68,12 +69,17 @@ def pd_stress(
     return staged(stressed, policy).groupBy("pd_factor", "ifrs9_stage").agg(*provision_totals())
 
 
+def remaining_months(run_date: date) -> Column:
+    """The calendar months that are left of a loan's term, and at least one."""
+    months_run = 12 * (run_date.year - F.year("origination_date")) + (run_date.month - F.month("origination_date"))
+    return F.greatest(F.col("term_months").cast("long") - months_run, F.lit(1)).cast("int")
+
+
 def remaining_term_ecl(
     scored_loans: DataFrame, run_date: date, policy: ProvisionPolicy = STANDARD_POLICY
 ) -> DataFrame:
     """Each loan's provision with its own remaining term, of at least a month, as the lifetime horizon."""
-    months_run = 12 * (run_date.year - F.year("origination_date")) + (run_date.month - F.month("origination_date"))
-    remaining = F.greatest(F.col("term_months").cast("long") - months_run, F.lit(1)).cast("int")
+    remaining = remaining_months(run_date)
     term_pd = scoring.stored_pd(scoring.lifetime_pd(clamp(F.col("pd_12m"), 0, 1), remaining / 12))
     on_own_term = (
         provision(scored_loans, policy)
@@ -85,6 +91,35 @@ def remaining_term_ecl(
     )
 
 
+def discounted_ecl(scored_loans: DataFrame, run_date: date, policy: ProvisionPolicy = STANDARD_POLICY) -> DataFrame:
+    """Each loan's expected losses over its amortising balance, discounted at its own rate, beside its provision.
+
+    The stage picks ``discounted_ecl``: the first twelve months, the whole remaining term, or today's full loss.
+    """
+    loan = Annuity(*map(F.col, ("balance", "cover", "remaining_months", "log_survival", "log_discount")))
+    bends = (F.col("at_cap"), F.col("above_floor"))
+    return (
+        provision(scored_loans, policy)
+        .withColumns(
+            {
+                "balance": F.col("ead").cast("double"),
+                "cover": (F.col("collateral_value") * (1 - policy.haircut)).cast("double"),
+                "remaining_months": remaining_months(run_date),
+                "log_survival": monthly_log_survival(F.col("pd_12m")),
+                "log_discount": monthly_log_discount(F.col("interest_rate_pct")),
+            }
+        )
+        .withColumn("at_cap", loan.months_with_lgd_above(policy.lgd_cap))
+        .withColumn("above_floor", loan.months_with_lgd_above(policy.lgd_floor))
+        .withColumn("ecl_12m", loan.expected_loss(F.least(loan.months, F.lit(12)), *bends, policy))
+        .withColumn("lifetime_ecl", loan.expected_loss(loan.months, *bends, policy))
+        .selectExpr(
+            *("loan_id", "ifrs9_stage", "remaining_months", "ecl_amount AS base_ecl", "ecl_12m", "lifetime_ecl"),
+            "array(ecl_12m, lifetime_ecl, double(loss_if_default))[ifrs9_stage - 1] AS discounted_ecl",
+        )
+    )
+
+
 def challenger_provision(
     loans: DataFrame,
     borrowers: DataFrame,

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lossbook.operators import bootstrap, calibration, discrimination, portfolio, sketches
+from lossbook.models.economy import fit_default_rate
+from lossbook.operators import bootstrap, calibration, default_history, discrimination, portfolio, sketches
 from lossbook.operators.scores import latest_model_scores
 from lossbook.plans import book
-from lossbook.sources.inputs import read_tables
-from lossbook.sources.schemas import BORROWERS, LOANS, SCORE_FEED
+from lossbook.sources.inputs import read_table, read_tables
+from lossbook.sources.schemas import BORROWERS, LOAN_DEFAULTS, LOANS, SCORE_FEED
 
 
 def discrimination_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +53,19 @@ def pd_traffic_lights(spark: SparkSession, folder: str) -> DataFrame:
 def vintage_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Expected and observed defaults, Brier score and AUC per origination quarter."""
     return calibration.vintage_backtest(book.scored_loans(spark, folder))
+
+
+def lifetime_default_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed and predicted cumulative default by score band and months on book."""
+    loans, defaults = book.scored_loans(spark, folder), read_table(spark, folder, LOAN_DEFAULTS)
+    return default_history.default_curves(default_history.with_time_at_risk(loans, defaults, book.OPENING_DATE))
+
+
+def macro_default_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's first defaults beside the rate that growth, unemployment and the policy rate explain."""
+    months = book.default_months(spark, folder)
+    model = fit_default_rate(months)
+    names = ("intercept", "gdp_coefficient", "unemployment_coefficient", "refi_rate_coefficient")
+    terms = (F.lit(value).alias(name) for name, value in zip(names, (model.intercept, *model.coefficients.values())))
+    fitted = model.score(months, "fitted_rate")
+    return fitted.select("month_start", "at_risk_count", "default_count", "fitted_rate", *terms)

@@ -55,3 +55,41 @@ errors AS (
 SELECT quarter_start, loan_count, bad_count, expected_bads, brier_score, auc
 FROM errors JOIN ({ranking_power_sql("FROM dated", "quarter_start")}) USING (quarter_start)
 """
+
+
+def _loan_months_sql(loans: str) -> str:
+    """Each loan once for every month in which it is at risk of its first default."""
+    return f"""
+    SELECT *, (first_default IS NOT NULL AND months_on_book = duration)::INT AS defaults,
+           (date_trunc('month', origination_date) + to_months(months_on_book))::DATE AS month_start
+    FROM (
+        SELECT *, date_diff('month', origination_date, coalesce(first_default, DATE '2024-09-30')) AS duration,
+               unnest(range(duration + 1))::INT AS months_on_book
+        FROM (
+            SELECT *, (SELECT min(default_date) FROM loan_defaults d WHERE d.loan_id = l.loan_id
+                       AND default_date BETWEEN origination_date AND DATE '2024-09-30') AS first_default
+            FROM ({loans}) l WHERE origination_date <= DATE '2024-09-30'
+        )
+    )
+    """
+
+
+MONTHLY_DEFAULTS_SQL = f"""
+SELECT months.*, gdp_growth_pct, unemployment_rate_pct, ecb_refi_rate_pct
+FROM (
+    SELECT month_start, count(*) AS at_risk_count, sum(defaults)::BIGINT AS default_count
+    FROM ({_loan_months_sql("FROM fact_loans")}) GROUP BY 1
+) months ASOF LEFT JOIN dim_macro_credit ON month_start > record_date
+"""
+
+DEFAULT_CURVES_SQL = f"""
+WITH loans AS (SELECT *, {score_band_sql("scorecard_points")} AS score_band FROM ({_loan_months_sql(SCORED_LOANS_SQL)}))
+SELECT *, 1 - product(1 - default_count / at_risk_count) OVER (PARTITION BY score_band ORDER BY months_on_book)
+           AS observed_pd,
+       (SELECT avg(1 - pow(1 - least(greatest(pd_12m, 0), 1), m.months_on_book / 12)) FROM loans
+        WHERE loans.score_band = m.score_band AND loans.months_on_book = 0) AS model_pd
+FROM (
+    SELECT score_band, months_on_book, count(*) AS at_risk_count, sum(defaults)::BIGINT AS default_count
+    FROM loans GROUP BY 1, 2
+) m
+"""

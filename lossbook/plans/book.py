@@ -6,11 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.models.economy import with_known_economy
 from lossbook.operators import portfolio
+from lossbook.operators.default_history import monthly_defaults, with_time_at_risk
 from lossbook.operators.evidence import Cuts, analyst_cuts
 from lossbook.operators.provisioning import provision
 from lossbook.sources.inputs import read_table, read_tables
-from lossbook.sources.schemas import BORROWERS, FEATURE_CUTS, LOANS, PREDICTIONS
+from lossbook.sources.schemas import BORROWERS, FEATURE_CUTS, LOAN_DEFAULTS, LOANS, MACRO, PREDICTIONS
 
 # The quarter under report: the last day before it, its month ends, and the run date at its close.
 OPENING_DATE = date(2024, 9, 30)
@@ -41,6 +43,12 @@ def provisions(spark: SparkSession, folder: str) -> DataFrame:
     return provision(scored_loans(spark, folder))
 
 
+def default_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month before the quarter with its loans at risk, their first defaults and the economy then."""
+    loans, defaults, macro = read_tables(spark, folder, LOANS, LOAN_DEFAULTS, MACRO)
+    return with_known_economy(monthly_defaults(with_time_at_risk(loans, defaults, OPENING_DATE)), macro)
+
+
 def cuts(spark: SparkSession, folder: str) -> Cuts:
     """The analysts' bin limits."""
     return analyst_cuts(read_table(spark, folder, FEATURE_CUTS))

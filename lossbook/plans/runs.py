@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lossbook.functions.numeric import money_sum
+from lossbook.jobs.features import build_woe_dataset
+from lossbook.jobs.maintenance import apply_loan_updates
+from lossbook.jobs.predictions import trained_model
+from lossbook.jobs.provisions import provision_book
 from lossbook.jobs.runs import full_run, period_end_run
+from lossbook.models.split import with_split
 from lossbook.operators.views import PORTFOLIO_OVERVIEW
 from lossbook.plans.book import RUN_DATE, SCORED_BOOK
-from lossbook.sources.drill import PlannedStop, StoppingWarehouse
-from lossbook.sources.inputs import read_tables
-from lossbook.sources.schemas import BORROWER_FEED, FEATURE_VALUES, LOAN_FEED, LOANS, SCORE_FEED, SNAPSHOT
+from lossbook.policy import MODEL_FEATURES
+from lossbook.sources import schemas
+from lossbook.sources.csv_files import csv_header, read_csv
+from lossbook.sources.drill import run_until
+from lossbook.sources.inputs import literal_frame, read_table, read_tables
+from lossbook.sources.schemas import BORROWER_FEED, FEATURE_VALUES, LOAN_FEED, LOANS, SCORE_FEED, SNAPSHOT, Table
+from lossbook.sources.scratch import materialize, scratch_path
 from lossbook.sources.warehouse import Warehouse
 
+# The column by whose total a reader can check each delivered file.
+_CONTROL_COLUMNS = {
+    schemas.WOE_DATASET: "is_defaulted",
+    schemas.STAGING_REPORT: "total_ecl",
+    schemas.TOP_EXPOSURES_REPORT: "ecl_amount",
+}
+
 
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's PDs, stage and provision in the published overview, after a run with a new model."""
@@ -24,6 +42,35 @@ def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(PORTFOLIO_OVERVIEW.name).select(*loan, *risk)
 
 
+def monotone_scorecard_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan from encoding to provision, after a run on monotone bins learned from the train loans alone."""
+    warehouse = Warehouse.trial_copy(spark, folder, *SCORED_BOOK, FEATURE_VALUES)
+    full_run(warehouse, *read_tables(spark, folder, BORROWER_FEED, LOAN_FEED), RUN_DATE, monotone=True, train_only=True)
+    encoded = with_split(materialize(warehouse.read(schemas.WOE_DATASET).drop("borrower_code")))
+    scored = trained_model(warehouse).score(encoded, "loan_pd").drop("is_defaulted")
+    loan = ("loan_code", "borrower_code", "days_past_due", "is_defaulted", "split", *MODEL_FEATURES.encoded)
+    risk = ("loan_pd", "pd_12m", "pd_lifetime", "scorecard_points", "ead", "lgd", "ifrs9_stage", "ecl_amount")
+    return spark.table(PORTFOLIO_OVERVIEW.name).join(scored, "loan_id").select(*loan, *risk)
+
+
+def deliver_audit_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What an outside reader finds at the three fixed CSV paths, before and after the servicing messages apply."""
+    outbox = scratch_path(spark)
+    paths = {file: f"{outbox}/{file.name}" for file in schemas.DELIVERED_FILES}
+    warehouse = Warehouse(spark, scratch_path(spark), paths)
+    warehouse.adopt(folder, *SCORED_BOOK, FEATURE_VALUES)
+
+    def deliver(number: int) -> list[tuple]:
+        build_woe_dataset(warehouse)
+        provision_book(warehouse, RUN_DATE)
+        return [(number, file.name, *_control_figures(spark, file, path)) for file, path in paths.items()]
+
+    first = deliver(1)
+    apply_loan_updates(warehouse, read_table(spark, folder, schemas.LOAN_UPDATES))
+    columns = "delivery int, file_name string, row_count bigint, control_total decimal(22,2)"
+    return literal_frame(spark, first + deliver(2), columns)
+
+
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A restart drill: the snapshot of a period-end run that is stopped twice and started again.
 
@@ -32,9 +79,19 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = Warehouse.trial_copy(spark, folder, *SCORED_BOOK, SNAPSHOT, FEATURE_VALUES)
     feeds = read_tables(spark, folder, BORROWER_FEED, LOAN_FEED, SCORE_FEED)
+
+    def run(target: Warehouse) -> None:
+        period_end_run(target, *feeds, RUN_DATE, run_id="drill")
+
     for table in (LOANS, SNAPSHOT):
-        with suppress(PlannedStop):
-            period_end_run(StoppingWarehouse(warehouse, table), *feeds, RUN_DATE, run_id="drill")
-    period_end_run(warehouse, *feeds, RUN_DATE, run_id="drill")
+        run_until(warehouse, table, run)
+    run(warehouse)
     codes = warehouse.read(LOANS).select("loan_id", "loan_code")
     return codes.join(warehouse.read(SNAPSHOT), "loan_id").drop("loan_id", "ecl_id", "created_at")
+
+
+def _control_figures(spark: SparkSession, file: Table, path: str) -> tuple[int, Decimal]:
+    """Records and control total of a delivered file, read with no knowledge of the warehouse."""
+    if csv_header(spark, path) != list(file.columns):
+        raise ValueError(f"{path} does not have the columns of {file.name}")
+    return tuple(read_csv(spark, path, file.schema).agg(F.count("*"), money_sum(_CONTROL_COLUMNS[file])).first())

@@ -31,6 +31,11 @@ def remaining_term_ecl(spark: SparkSession, folder: str) -> DataFrame:
     return stress.remaining_term_ecl(book.scored_loans(spark, folder), book.RUN_DATE)
 
 
+def discounted_ecl(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan's expected losses over its amortising balance, discounted at its own interest rate."""
+    return stress.discounted_ecl(book.scored_loans(spark, folder), book.RUN_DATE)
+
+
 def challenger_provision(spark: SparkSession, folder: str) -> DataFrame:
     """What a switch to each outside model would do to the stages and provisions of the loans it covers."""
     model_scores = latest_model_scores(read_table(spark, folder, SCORE_FEED))

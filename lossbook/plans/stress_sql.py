@@ -60,6 +60,24 @@ SELECT loan_id, base.ifrs9_stage, remaining_months, own.pd_lifetime AS term_pd,
 FROM ({PROVISIONS_SQL}) base JOIN ({provisions_sql(LOANS_ON_OWN_TERM_SQL)}) own USING (loan_id)
 """
 
+DISCOUNTED_ECL_SQL = f"""
+SELECT loan_id, ifrs9_stage, n::INT AS remaining_months, ecl_amount AS base_ecl,
+       sum(chance * lost) FILTER (k <= 12) AS ecl_12m, sum(chance * lost) AS lifetime_ecl,
+       [ecl_12m, lifetime_ecl, any_value(loss)::DOUBLE][ifrs9_stage] AS discounted_ecl
+FROM (
+    SELECT *, pow(1 - p, (k - 1) / 12) - pow(1 - p, k / 12) AS chance,
+           ead * IF(r = 0, (n - k + 1) / n, (1 - pow(1 + r, k - 1 - n)) / (1 - pow(1 + r, -n))) AS owed,
+           IF(owed > 0, least(greatest(1 - 0.8 * collateral_value / owed, 0.05), 0.9), 0.05) * owed / pow(1 + r, k)
+               AS lost
+    FROM (
+        SELECT *, greatest(term_months - date_diff('month', origination_date, DATE '2024-12-01'), 1) AS n,
+               greatest(interest_rate_pct, 0) / 12 AS r, least(greatest(pd_12m, 0), 1)::DOUBLE AS p,
+               unnest(range(1, n + 1)) AS k
+        FROM ({PROVISIONS_SQL})
+    )
+) GROUP BY 1, 2, 3, 4
+"""
+
 CHALLENGED_LOANS_SQL = f"""
 SELECT l.* REPLACE (c.model_type AS model_type, c.pd_12m AS pd_12m, c.pd_lifetime AS pd_lifetime)
 FROM ({SCORED_LOANS_SQL}) l JOIN ({predictions_sql(LATEST_MODEL_SCORES_SQL)}) c USING (borrower_code)

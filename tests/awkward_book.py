@@ -53,6 +53,8 @@ def write(folder: Path, seed: int = 7) -> None:
         delivered = maker.delivered(table, messages)
         for part in range(FEED_FILES):
             write_parquet(folder / f"{table.name}.parquet" / f"{part}.parquet", table, delivered[part::FEED_FILES])
+    for table, rows in ((schemas.LOAN_DEFAULTS, maker.defaults()), (schemas.MACRO_SCENARIOS, maker.scenarios())):
+        write_parquet(folder / f"{table.name}.parquet", table, rows)
 
 
 class _Maker(random.Random):
@@ -162,6 +164,28 @@ class _Maker(random.Random):
             for place, day in enumerate(days)
         ]
 
+    def defaults(self) -> list[dict]:
+        """Several defaults of some loans, a third of them of one, and dates that cannot count."""
+        odd_days = [None, date(1970, 1, 1), date(2099, 12, 31), date(2024, 9, 30), date(2024, 10, 1)]
+        loans = [self.mostly(self.choice(self.loans[:400]), self.loans[3], share=1 / 3) for _ in range(600)]
+        return [
+            dict(
+                default_id=place,
+                loan_id=self.mostly(loan["loan_id"], 0, share=0.02),
+                default_date=self.mostly(loan["origination_date"] + timedelta(self.mostly(place, -1, 0)), *odd_days),
+            )
+            for place, loan in enumerate(loans)
+        ]
+
+    def scenarios(self) -> list[dict]:
+        """A withdrawn outlook, two under one name, and weights that do not add up to 1."""
+        outlooks = [("calm", "3", "0.02", "0.05"), ("slump", "1.5", "-0.2", "0.3"), ("calm", "0", "0.02", "0.05")]
+        names = ("weight", "gdp_growth_pct", "unemployment_rate_pct", "ecb_refi_rate_pct")
+        return [
+            dict(zip(names, map(Decimal, [*numbers, "0.01"])), scenario_id=place, scenario_name=name)
+            for place, (name, *numbers) in enumerate(outlooks)
+        ]
+
     def cuts(self) -> list[dict]:
         """No limits for the interest rate, and limits that leave bins empty or repeat."""
         limits = {

@@ -47,6 +47,7 @@ IN_ANY_ORDER = {
     backtests.calibration_curve: backtests_sql.CALIBRATION_CURVE_SQL,
     backtests.pd_traffic_lights: backtests_sql.TRAFFIC_LIGHTS_SQL,
     backtests.vintage_backtest: backtests_sql.VINTAGE_BACKTEST_SQL,
+    backtests.lifetime_default_curves: backtests_sql.DEFAULT_CURVES_SQL,
     provisions.ecl_inputs: provisions_sql.ECL_INPUTS_SQL,
     provisions.provision_backfill: provisions_sql.PROVISION_HISTORY_SQL,
     provisions.arrears_roll_rates: provisions_sql.ROLL_RATES_SQL,
@@ -60,6 +61,7 @@ IN_ANY_ORDER = {
     stress.haircut_sensitivity: stress_sql.HAIRCUT_SENSITIVITY_SQL,
     stress.pd_stress_scenarios: stress_sql.PD_STRESS_SQL,
     stress.remaining_term_ecl: stress_sql.REMAINING_TERM_ECL_SQL,
+    stress.discounted_ecl: stress_sql.DISCOUNTED_ECL_SQL,
     stress.challenger_provision: stress_sql.CHALLENGER_PROVISION_SQL,
     stress.default_contagion: stress_sql.DEFAULT_CONTAGION_SQL,
     stress.loans_with_macro: stress_sql.LOANS_WITH_MACRO_SQL,
