@@ -87,7 +87,7 @@ class ByteBpe:
         visible = np.pad((codes > 0x20) & (codes < 0x7F), 1)
         return (codes == 0x20) & (visible[:-2] | visible[2:]) & (self.pattern == SPLIT_PATTERN)
 
-    def _merge(self, texts: list[str]) -> Iterator[list[int]]:
+    def _merge(self, texts: list[str]) -> Iterator[bytes]:
         """A pre-token that is a token stays whole, even if no order of merges leads to it."""
         pre_tokens = [[_letters(match.encode()) for match in self._pre_tokens(text)] for text in texts]
         merged = iter(self._processor.encode([letters for own in pre_tokens for letters in own], num_threads=1))
@@ -96,7 +96,7 @@ class ByteBpe:
             for letters, pieces in zip(own, merged):
                 whole = self._piece_ranks.get(letters)
                 ids.extend(map(self._ranks.__getitem__, pieces) if whole is None else [whole])
-            yield ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
     def __getstate__(self) -> dict:
         return {"pattern": self.pattern, "model": self.model, "_ranks": self._ranks, "_processor": None}

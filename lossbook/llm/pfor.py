@@ -3,7 +3,7 @@
 Values are coded in blocks of 128, as differences from the block's minimum. A block is, in little-endian order::
 
     minimum (4 bytes) | width (1) | number of exceptions (1) | bytes per exception (1)
-    the low ``width`` bits of all differences, as one plane of 16 bytes per bit
+    the low ``width`` bits of all differences, in planes: 128 bytes per whole byte, then 16 per further bit
     the places of the exceptions (1 byte each) | their remaining high bits
 
 ``width`` is the least that holds the chosen percentile of the differences; larger ones are the exceptions.
@@ -19,7 +19,6 @@ import numpy as np
 BLOCK = 128
 PERCENTILE = 90.0
 
-_PLANE_BYTES = BLOCK // 8
 _HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
 
 
@@ -37,9 +36,12 @@ def pack(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[bytes, np.
 
     layout = _Layout(header)
     layout.header[:] = header.view(np.uint8).reshape(len(blocks), -1)
-    for bit, plane in enumerate(layout.planes):
-        plane[:] = np.packbits(differences & np.uint32(1 << bit) != 0, axis=1, bitorder="little")
-    block, place = np.nonzero(high)
+    for byte, plane in enumerate(layout.byte_planes):
+        plane[:] = differences >> 8 * byte
+    top_byte = (differences >> layout.whole_bits).astype(np.uint8)
+    for bit, plane in enumerate(layout.bit_planes):
+        plane[:] = np.packbits(top_byte & 1 << bit, axis=1, bitorder="little")
+    block, place = np.divmod(np.flatnonzero(high != 0), BLOCK)
     layout.places[layout.listed] = place
     layout.highs[layout.listed] = high[block, place].astype("<u4").view(np.uint8).reshape(-1, 4)
     sizes = np.count_nonzero(layout.used, axis=1)
@@ -54,10 +56,12 @@ def unpack(coded: bytes, block_starts: np.ndarray, start: int, stop: int) -> np.
     layout = _Layout(header)
     layout.rows[layout.used] = data[wanted[0] :][: np.count_nonzero(layout.used)]
 
-    blocks = np.zeros((len(header), BLOCK), np.uint32)
-    for plane in reversed(layout.planes):
-        blocks <<= 1
-        blocks |= np.unpackbits(plane, axis=1, bitorder="little")
+    top_byte = np.zeros((len(header), BLOCK), np.uint8)
+    for plane in reversed(layout.bit_planes):
+        top_byte += top_byte + np.unpackbits(plane, axis=1, bitorder="little")
+    blocks = top_byte << layout.whole_bits
+    for byte, plane in enumerate(layout.byte_planes):
+        blocks |= plane.astype(np.uint32) << 8 * byte
     block = np.nonzero(layout.listed)[0]
     high = layout.highs[layout.listed].view("<u4")[:, 0]
     blocks[block, layout.places[layout.listed]] |= high << header["width"][block]
@@ -68,21 +72,28 @@ class _Layout:
     """Blocks as equally long ``rows``, with views of their sections. ``used`` marks the bytes that are stored."""
 
     def __init__(self, header: np.ndarray) -> None:
-        count, width, exceptions = len(header), int(header["width"].max()), int(header["exceptions"].max())
+        count, exceptions = len(header), int(header["exceptions"].max())
+        whole_bytes, further_bits = np.divmod(header["width"][:, None], 8)
+        self.whole_bits = whole_bytes * np.uint32(8)
         self.listed = np.arange(exceptions) < header["exceptions"][:, None]
         sections = [
             np.ones((count, _HEADER.itemsize), bool),
-            np.repeat(np.arange(width) < header["width"][:, None], _PLANE_BYTES, axis=1),
+            np.repeat(np.arange(whole_bytes.max()) < whole_bytes, BLOCK, axis=1),
+            np.repeat(np.arange(further_bits.max()) < further_bits, BLOCK // 8, axis=1),
             self.listed,
             (self.listed[:, :, None] & (np.arange(4) < header["high_bytes"][:, None, None])).reshape(count, -1),
         ]
         self.used = np.hstack(sections)
         self.rows = np.zeros(self.used.shape, np.uint8)
         ends = np.cumsum([section.shape[1] for section in sections])
-        self.header, low, self.places, highs = np.split(self.rows, ends[:-1], axis=1)
-        self.planes = [low[:, bit * _PLANE_BYTES : (bit + 1) * _PLANE_BYTES] for bit in range(width)]
+        self.header, low_bytes, low_bits, self.places, highs = np.split(self.rows, ends[:-1], axis=1)
+        self.byte_planes, self.bit_planes = _planes(low_bytes, BLOCK), _planes(low_bits, BLOCK // 8)
         self.highs = highs.reshape(count, exceptions, 4)
 
 
+def _planes(section: np.ndarray, size: int) -> list[np.ndarray]:
+    return [section[:, start : start + size] for start in range(0, section.shape[1], size)]
+
+
 def _bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1]

@@ -5,13 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 
 # Encoders should be given about this much text at a time: enough that most of its words are repeats.
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 8 << 20
 
 # With at most so many pieces of at most this length, a cache stays under about two hundred megabytes.
 _MAX_PIECES = 1_000_000
@@ -26,11 +25,12 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 class PieceCache:
     """Encodes texts piece by piece, passing to ``encode`` only the pieces that it has not seen lately.
 
-    ``may_cut`` marks the bytes before which a text can be cut without changing its ids.
+    ``may_cut`` marks the bytes before which a text can be cut without changing its ids. ``encode`` gives the ids
+    of each piece as little-endian 32-bit integers.
     """
 
     def __init__(
-        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[Sequence[int]]]
+        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[bytes]]
     ) -> None:
         self._may_cut, self._encode = may_cut, encode
         self._known: dict[bytes, bytes] = {}
@@ -44,19 +44,19 @@ class PieceCache:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         per_piece = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(pieces.indices)
-        text_ends = per_piece.offsets.to_numpy()[np.searchsorted(cuts, text_bounds[1:])]
-        return np.split(per_piece.flatten().to_numpy(), text_ends)[:-1]
+        _, offsets, packed = per_piece.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // 4
+        return np.split(np.frombuffer(packed, "<u4", bounds[-1]), bounds)[1:-1]
 
-    def _look_up(self, pieces: list[bytes]) -> pa.LargeListArray:
+    def _look_up(self, pieces: list[bytes]) -> pa.LargeBinaryArray:
         packed = list(map(self._known.get, pieces))
         new = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(new, self._encode([pieces[place].decode(errors="replace") for place in new])):
-            packed[place] = pack(f"<{len(ids)}I", *ids)
+            packed[place] = ids
             if len(pieces[place]) <= _MAX_PIECE_BYTES:
-                self._known[pieces[place]] = packed[place]
+                self._known[pieces[place]] = ids
         if len(self._known) > _MAX_PIECES:
             # The latest entries go, since frequent pieces are met early.
             for _ in range(len(self._known) - _MAX_PIECES * 3 // 4):
                 self._known.popitem()
-        bounds = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), "<u4"))
+        return pa.array(packed, pa.large_binary())

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossbook.llm.byte_bpe import ByteBpe, round_trip_documents
+from lossbook.llm.json_tokenizer import UncasedWordTokenizer
 from lossbook.llm.licenses import scan_licenses
 from lossbook.llm.line_frequency import remove_frequent_lines
 from lossbook.llm.mixing import cyclic_weights, mix_sources
@@ -18,7 +19,7 @@ from lossbook.llm.quality_classifier import fit_quality_model
 from lossbook.llm.sharding import plan_shards
 from lossbook.llm.substrings import remove_repeated_passages
 from lossbook.llm.text_counts import text_counts
-from lossbook.llm.token_store import JsonTokenizer, read_token_store, write_token_store
+from lossbook.llm.token_store import read_token_store, write_token_store
 from lossbook.llm.top_k import quantised, top_k_inner_product
 from lossbook.llm.words import GAP
 from lossbook.sources.scratch import scratch_path
@@ -71,7 +72,7 @@ def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as packed token ids, and describe each document as it is read back from the files."""
-    path, tokenizer = scratch_path(spark), JsonTokenizer(vocabulary_path(WORD_VOCABULARY), drops_white_space=True)
+    path, tokenizer = scratch_path(spark), UncasedWordTokenizer(vocabulary_path(WORD_VOCABULARY))
     write_token_store(read_corpus_table(spark, folder), path, tokenizer, end_id=1)
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -12,7 +12,6 @@ The blocks are those of :mod:`lossbook.llm.pfor`. ``parts`` is written last; wit
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from pathlib import Path
 from typing import Protocol
 
 import numpy as np
@@ -21,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from lossbook.llm import pfor
 from lossbook.llm.frames import each, in_groups, per_worker, utf8
-from lossbook.llm.piece_cache import ENCODING_BYTES, PieceCache
-from lossbook.llm.words import in_word
+from lossbook.llm.piece_cache import ENCODING_BYTES
 
 SEGMENT_TOKENS = 1 << 16
 
@@ -44,35 +41,6 @@ class Encoder(Protocol):
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]: ...
 
 
-class JsonTokenizer:
-    """A tokenizer file of the ``tokenizers`` library. No special tokens are added to a text.
-
-    Set ``drops_white_space`` only for a tokenizer that splits at white space and discards it. Texts are then
-    encoded word by word, which gives the same ids and is many times faster, as most words have been seen before.
-    """
-
-    def __init__(self, path: str | Path, drops_white_space: bool = False) -> None:
-        self.__setstate__((Path(path).read_text(encoding="utf-8"), drops_white_space))
-
-    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        return self._cache.ids(texts)
-
-    def _may_cut(self, codes: np.ndarray) -> np.ndarray:
-        return ~in_word(codes) & self._by_word
-
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-        return (self._tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
-
-    def __getstate__(self) -> tuple[str, bool]:
-        return self._definition, self._by_word
-
-    def __setstate__(self, state: tuple[str, bool]) -> None:
-        self._definition, self._by_word = state
-        self._tokenizer, self._cache = None, PieceCache(self._may_cut, self._encode_pieces)
-
-
 def write_token_store(
     docs: DataFrame,
     path: str,

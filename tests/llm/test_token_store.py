@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
 import zlib
-from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -13,14 +13,15 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from lossbook.llm import pfor, queries
+from lossbook.llm.json_tokenizer import JsonTokenizer, UncasedWordTokenizer
 from lossbook.llm.piece_cache import vocabulary_path
-from lossbook.llm.token_store import JsonTokenizer, read_token_range, read_token_store, write_token_store
+from lossbook.llm.token_store import read_token_range, read_token_store, write_token_store
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
 def tokenizer() -> JsonTokenizer:
-    return JsonTokenizer(vocabulary_path(queries.WORD_VOCABULARY), drops_white_space=True)
+    return UncasedWordTokenizer(vocabulary_path(queries.WORD_VOCABULARY))
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,13 @@ def test_encoding_word_by_word_changes_no_id(tokenizer, expected_ids, text):
     assert tokenizer.encode([text.encode()])[0].tolist() == expected_ids(text)[:-1]
 
 
+def test_cuts_and_separators_change_no_id(tokenizer, expected_ids):
+    texts = ["".join(text) for length in range(5) for text in itertools.product(" sJ'.\x01\u030c", repeat=length)]
+    texts += ["A<|endoftext|>.", "a<|ENDOFTEXT|>.", *(prose(seed, 200) for seed in range(3))]
+    encoded = tokenizer.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == [expected_ids(text)[:-1] for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
     path, text = vocabulary_path("byte_bpe_50k.json"), "two  spaces\nand a line"
     (ids,) = JsonTokenizer(path).encode([text.encode()])
@@ -73,7 +81,7 @@ def test_odd_rows_are_stored_in_order_of_id(spark, tmp_path, large_data_plans, t
     write_token_store(docs, path, tokenizer, end_id=1, segment_tokens=300)
 
     sequences = [expected_ids(text) for _, text in rows]
-    starts = accumulate(map(len, sequences), initial=0)
+    starts = itertools.accumulate(map(len, sequences), initial=0)
     stored = read_token_store(spark, path).orderBy("start").collect()
     expected = [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, sequences)]
     assert [(*row[:3], as_ids(row.ids)) for row in stored] == expected
@@ -93,7 +101,7 @@ def test_an_empty_store_reads_back_empty_and_is_not_replaced(spark, tmp_path, to
 
 def test_the_query_describes_every_document(spark, small, expected_ids):
     sequences = {doc_id: expected_ids(text) for doc_id, text in sorted(stored_texts(small).items())}
-    starts = accumulate(map(len, sequences.values()), initial=0)
+    starts = itertools.accumulate(map(len, sequences.values()), initial=0)
     expected = [
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         for (doc_id, ids), start in zip(sequences.items(), starts)
