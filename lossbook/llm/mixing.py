@@ -104,8 +104,8 @@ def _origin() -> Column:
 def _targets(sized: DataFrame, weights: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Fill the sources up to one level of words per unit of weight, each as far as its ceiling allows.
 
-    In the order in which sources become full, suppose that all before one are full and the rest are not. Each such
-    guess gives a level that is too low or right, so the highest is the answer. No source reaches the driver.
+    In the order in which sources become full, suppose that all before one are full and the rest are not. Each
+    such guess gives a level that is too low or right, so the highest is the answer. The sources are never collected.
     """
     totals = sized.groupBy("origin").agg(F.sum("words").alias("source_size"), F.count("*").alias("documents"))
     given = weights.where("weight > 0").groupBy(_origin().alias("origin")).agg(F.max("weight").alias("weight"))
@@ -117,7 +117,8 @@ def _targets(sized: DataFrame, weights: DataFrame, budget_share: float, max_copi
     to_share = F.col("overall_source_size") * budget_share - F.expr("running_ceiling - ceiling")
     guesses = summed.where("weight > 0").select(to_share / F.expr("overall_weight - running_weight + weight"))
     level = guesses.toDF("level").agg(F.max("level")).first()[0] or 0.0
-    return summed.select("origin", "source_size", "documents", F.least("ceiling", level * F.col("weight")).alias("target"))
+    target = F.least("ceiling", level * F.col("weight"))
+    return summed.select("origin", "source_size", "documents", target.alias("target"))
 
 
 def _reduce_tree(entries: DataFrame, largest: int, node_size: int, seed: int) -> DataFrame:

@@ -18,8 +18,8 @@ repeats AS (
 ),
 lines AS (
     SELECT *, len(string_split(normalised, ' ')) AS n_words FROM (
-        SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[\x20\x09-\x0D]+', ' ', 'g'), ' ')
-            AS normalised
+        SELECT *, regexp_replace(lower(line), '[0-9]+', '0', 'g') AS folded,
+            trim(regexp_replace(folded, '[\x20\x09-\x0D]+', ' ', 'g'), ' ') AS normalised
         FROM (
             SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
                 generate_subscripts(string_split(text, chr(10)), 1) - 1 AS number

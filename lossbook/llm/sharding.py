@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lossbook.llm.frames import utf8
@@ -34,10 +34,11 @@ def write_shards(docs: DataFrame, path: str, shards: int, overhead: int = RECORD
     The document, with all its columns, is in the struct ``document``.
     """
     placed = _placed(_measured(docs, overhead, F.struct("*").alias("document")), shards)
-    placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    in_order = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
-def _measured(docs: DataFrame, overhead: int, *carried) -> DataFrame:
+def _measured(docs: DataFrame, overhead: int, *carried: Column) -> DataFrame:
     size = F.octet_length(utf8()).cast("long") + overhead
     return docs.select("doc_id", size.alias("size"), F.crc32(utf8()).alias("text_crc32"), *carried)
 

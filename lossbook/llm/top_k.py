@@ -59,7 +59,7 @@ def top_k_inner_product(
     offered = _in_tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
 
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        width = max(max(side["width"].to_numpy().max(initial=1) for side in (left, right)), 1)
+        width = max(side["width"].to_numpy().max(initial=1) for side in (left, right))
         found = search(*(SegmentedVectors.from_table(side, width, resolutions) for side in (left, right)), k)
         return pa.table(list(found.T), ["query_id", "vec_id", "score"])
 
@@ -95,10 +95,9 @@ def search(queries: SegmentedVectors, candidates: SegmentedVectors, k: int) -> n
         best, floors = found[0], np.full(len(queries.ids), -np.inf)
         for columns in _slices(len(candidates.ids), _CANDIDATES_AT_ONCE):
             query, candidate = survivors(queries, rows, candidates, columns, floors[rows])
-            scores = np.zeros(len(query), np.int64)
-            for pairs in _slices(len(query), _PAIRS_AT_ONCE):
-                scores[pairs] = np.einsum("ij,ij->i", queries.values[query[pairs]], candidates.values[candidate[pairs]])
-            best = np.vstack([best, np.column_stack([query, candidates.ids[candidate], scores])[scores >= floors[query]]])
+            scores = _exact_scores(queries.values, query, candidates.values, candidate)
+            good = scores >= floors[query]
+            best = np.vstack([best, np.column_stack([query[good], candidates.ids[candidate[good]], scores[good]])])
             best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
             rank = np.arange(len(best)) - np.searchsorted(best[:, 0], best[:, 0])
             floors[best[rank == k - 1, 0]] = best[rank == k - 1, 2]
@@ -123,6 +122,13 @@ def survivors(
     return rows[query], columns[candidate]
 
 
+def _exact_scores(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    scores = np.zeros(len(left_rows), np.int64)
+    for pairs in _slices(len(scores), _PAIRS_AT_ONCE):
+        scores[pairs] = np.einsum("ij,ij->i", left[left_rows[pairs]], right[right_rows[pairs]])
+    return scores
+
+
 def _slices(count: int, size: int) -> list[np.ndarray]:
     return [np.arange(start, min(start + size, count)) for start in range(0, count, size)]
 

@@ -76,7 +76,8 @@ def test_a_vocabulary_must_cover_all_bytes():
 
 
 def test_odd_rows(spark, vocabulary, expected_ids):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id", None), *[(20, "twice")] * 2, (21, prose(1, 50_000)), (22, "ab" * 9000)]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id", None), *[(20, "twice")] * 2]
+    rows += [(21, prose(1, 50_000)), (22, "ab" * 9000)]
     docs = with_clashing_columns(documents(spark, rows), "token_ids", "ids")
     coded = records(decode_documents(encode_documents(docs, vocabulary), vocabulary))
     assert [row["token_ids"] for row in coded] == [expected_ids(row[1] or "") for row in rows]

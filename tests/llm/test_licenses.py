@@ -43,8 +43,9 @@ def test_a_rewrapped_licence_in_comments_is_found_between_other_paragraphs():
 
 
 def test_notices_are_found_as_lines_and_as_sentences():
-    text = f"É 😀 {prose(1, 50)}\nLicenced under ＣＣ BY-SA 4.0\n{prose(2, 30)}. All rights reserved. {prose(3, 9)}"
-    assert found(text) == [("CC-BY-SA-4.0", "Licenced under ＣＣ BY-SA 4.0"), ("All-Rights-Reserved", "All rights reserved.")]
+    line, sentence = "Licenced under ＣＣ BY-SA 4.0", "All rights reserved."
+    text = f"É 😀 {prose(1, 50)}\n{line}\n{prose(2, 30)}. {sentence} {prose(3, 9)}"
+    assert found(text) == [("CC-BY-SA-4.0", line), ("All-Rights-Reserved", sentence)]
 
 
 def test_a_mere_mention_is_no_licence():
@@ -67,7 +68,7 @@ def test_size_bounds_prune_templates_but_never_a_match(min_dice, share_left):
 
 def test_odd_rows(spark):
     two = "Released under the MIT License.\nLicensed under CC BY 4.0"
-    rows = [*enumerate(ODD_TEXTS), (None, two, None), (None, two, None), (9, f"{prose(0, 100_000)}\nAll rights reserved")]
+    rows = [*enumerate(ODD_TEXTS), *[(None, two, None)] * 2, (9, f"{prose(0, 100_000)}\nAll rights reserved")]
     docs = with_clashing_columns(documents(spark, rows), "license", "m", "rank")
     scanned = records(scan_licenses(docs))
     assert [(row["license"], row["dice"], len(row["license_matches"])) for row in scanned] == [

@@ -17,7 +17,7 @@ def by_id(rows) -> dict:
 
 def test_counts_of_a_text_worked_by_hand(spark):
     text = "a b c d e\nÉé <b> 42!\n \na b c d e\n \nso so."
-    counts = [row["counts"] for row in records(documents(spark, [(1, text), (2, None)]).select(text_counts().alias("counts")))]
+    counts = [row[0].asDict() for row in documents(spark, [(1, text), (2, None)]).select(text_counts()).collect()]
     assert counts[0] == dict(
         n_words=15,
         n_distinct_words=10,
@@ -53,7 +53,8 @@ def test_a_small_host_loses_lines_by_their_share(spark):
     rows = [(n, prose(n, 12) + "\nmenu" * (n < 5) + "\nrare" * (n < 4), "small") for n in range(10)]
     rows += [(100 + n, prose(100 + n, 12) + "\nmenu" * (n < 5), "large") for n in range(100)]
     cleaned = by_id(remove_frequent_lines(documents(spark, rows)))
-    assert {n: row["removed_lines"] for n, row in cleaned.items() if row["removed_lines"]} == dict.fromkeys(range(5), [1])
+    removed = {n: row["removed_lines"] for n, row in cleaned.items() if row["removed_lines"]}
+    assert removed == dict.fromkeys(range(5), [1])
 
 
 def test_documents_with_too_little_left_are_depleted(spark):

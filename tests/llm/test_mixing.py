@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -92,7 +92,7 @@ def test_odd_rows(spark):
     assert_targets_met(drawn, given, slack=2)
     assert_clashing_columns_kept(drawn, "chance", "node", "weight", "origin")
     expected = [(row["doc_id"], copy) for row in drawn for copy in range(row["copies"])]
-    assert sorted(map(tuple, repeat_copies(mixed).select("doc_id", "copy").collect()), key=repr) == sorted(expected, key=repr)
+    assert Counter(map(tuple, repeat_copies(mixed).select("doc_id", "copy").collect())) == Counter(expected)
 
 
 def test_no_documents_give_no_mix(spark):

@@ -17,7 +17,7 @@ from tests.support import assert_same, records, run_sql
 def test_a_plan_worked_by_hand(spark):
     docs = documents(spark, [(4, "x" * 22), (3, "é"), (2, "x" * 32), (1, "x" * 4), (0, None)])
     plan = plan_shards(docs, shards=2).orderBy("doc_id").select("size", "byte_offset", "shard", "slot")
-    assert list(map(tuple, plan.collect())) == [(8, 0, 0, 0), (12, 8, 0, 1), (40, 20, 0, 2), (10, 60, 1, 0), (30, 70, 1, 1)]
+    assert plan.collect() == [(8, 0, 0, 0), (12, 8, 0, 1), (40, 20, 0, 2), (10, 60, 1, 0), (30, 70, 1, 1)]
 
 
 def test_shards_are_balanced_although_a_third_of_the_texts_are_copies(spark, large_data_plans):
@@ -31,7 +31,8 @@ def test_shards_are_balanced_although_a_third_of_the_texts_are_copies(spark, lar
 
 
 def test_odd_rows_are_written_in_order(spark, tmp_path, large_data_plans):
-    rows = [(None, "no id", None), *enumerate(ODD_TEXTS), (20, "x" * 1_000_000), *[(21, "again")] * 3, (21, "once more")]
+    rows = [(None, "no id", None), *enumerate(ODD_TEXTS), (20, "x" * 1_000_000)]
+    rows += [*[(21, "again")] * 3, (21, "once more")]
     docs = with_clashing_columns(documents(spark, reversed(rows)), "shard", "slot", "size", "part", "document")
     write_shards(docs, str(tmp_path / "shards"), shards=5)
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))

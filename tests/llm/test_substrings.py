@@ -31,7 +31,8 @@ def test_merged_sketches_miss_no_repeat_and_pass_few_others(spark):
     sketches = pa.concat_tables(sketch.of_partition(part, own) for part, own in enumerate(keys))
     merged = sketch.merge(spark.createDataFrame(sketches)).collect()
     for part, own in enumerate(keys):
-        suspected = sketch.may_repeat(own, np.sort([cell for row in merged if row.part == part for cell in row.repeated]))
+        repeated_cells = np.sort([cell for row in merged if row.part == part for cell in row.repeated])
+        suspected = sketch.may_repeat(own, repeated_cells)
         assert suspected[:100].all() and suspected[100:].mean() < 0.01
 
 

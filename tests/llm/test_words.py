@@ -17,7 +17,7 @@ def assert_one_hash_each(items: list, hashes: list) -> None:
 def test_words_of_any_length_get_one_hash_each():
     texts = [text or "" for text in ODD_TEXTS] * 2
     for length in range(1, 50):
-        texts.append(" ".join("a" * place + odd + "a" * (length - place - 1) for place in range(length) for odd in "ab\0"))
+        texts.append(" ".join(("a" * place + odd).ljust(length, "a") for place in range(length) for odd in "ab\0"))
     texts.append("\t".join(map("".join, itertools.product("etaoinsh", repeat=6))))
     words = Words([text.encode() for text in texts])
     assert list(map(len, words.per_text(words.hashes))) == [len(words_of(text)) for text in texts]
