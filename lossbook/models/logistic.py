@@ -110,6 +110,12 @@ class _Search:
             raise OneClassError
         if not np.isfinite(sums).all():
             raise ValueError("Model inputs must be finite and not null")
+        if not self.weights.any():
+            # The sums at 0 also give those at the best constant model, which saves about two passes.
+            rate = bads / (goods + bads)
+            gradient, curvature = gradient + (4 * rate - 2) * curvature[:size], 4 * rate * (1 - rate) * curvature
+            loss = -bads * math.log(rate) - goods * math.log1p(-rate)
+            self.weights = np.array([math.log(bads / goods), *self.weights[1:]])
 
         cost = loss + self._penalty @ self.weights**2 / 2
         if cost > self._accepted_cost * (1 + 1e-12):
