@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from lossbook.models.logistic import LogisticModel, Regression, fit_together
 from lossbook.models.profiles import OneClassError
 from lossbook.operators.macro import INDICATORS, with_macro
+from lossbook.sources.inputs import literal_frame
 from lossbook.sources.scratch import settle
 
 # A fit that has a maximum reaches it in about ten steps. One that has none keeps moving for as long as it may.
@@ -39,3 +41,26 @@ def fit_default_rate(months: DataFrame) -> LogisticModel:
         return fit_together(known.coalesce(1), [Regression(INDICATORS, c=math.inf)], _MAX_STEPS)[0]
     except (OneClassError, ArithmeticError, np.linalg.LinAlgError) as cause:
         raise NoMaximumError("No finite coefficients maximise the likelihood of these defaults") from cause
+
+
+def planned_outlook(scenarios: DataFrame, macro: DataFrame, model: LogisticModel, run_date: date) -> DataFrame:
+    """A planner's scenarios, each with the factor by which the model says it multiplies today's default intensity.
+
+    Today is the last record up to the run date. Scenarios without a positive weight are left out, and the other
+    weights are scaled to add up to 1.
+    """
+    intensity = F.log1p(F.exp(F.expr(model.log_odds_sql())))
+    run_day = literal_frame(macro.sparkSession, [(run_date,)], "day date")
+    today = with_macro(run_day, macro, "day").select(intensity).first()[0]
+    if today is None:
+        raise ValueError(f"There is no macro record up to {run_date}")
+    planned = scenarios.where("weight > 0")
+    share = F.col("weight") / planned.agg(F.sum("weight")).scalar()
+    return settle(
+        planned.select(
+            F.col("scenario_name").alias("scenario"),
+            share.cast("decimal(13,12)").alias("weight"),
+            *INDICATORS,
+            F.round(intensity / today, 4).alias("intensity_factor"),
+        )
+    )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lossbook.models.economy import fit_default_rate, planned_outlook
 from lossbook.operators import breakeven, macro, stress
 from lossbook.operators.scores import latest_model_scores
 from lossbook.plans import book
 from lossbook.sources.inputs import read_table, read_tables
-from lossbook.sources.schemas import LOANS, MACRO, SCORE_FEED
+from lossbook.sources.schemas import LOANS, MACRO, MACRO_SCENARIOS, SCORE_FEED
 
 
 def haircut_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +58,10 @@ def macro_scenario_ecl(spark: SparkSession, folder: str) -> DataFrame:
     """The provision in four economic scenarios, and its probability-weighted value."""
     outlook = macro.scenario_outlook(read_table(spark, folder, MACRO), book.RUN_DATE)
     return macro.scenario_ecl(book.scored_loans(spark, folder), outlook)
+
+
+def planned_scenario_ecl(spark: SparkSession, folder: str) -> DataFrame:
+    """The provision in each of the planner's scenarios, with the economy's effect estimated from past defaults."""
+    model = fit_default_rate(book.default_months(spark, folder))
+    outlook = planned_outlook(*read_tables(spark, folder, MACRO_SCENARIOS, MACRO), model, book.RUN_DATE)
+    return macro.scenario_ecl(book.scored_loans(spark, folder), outlook)

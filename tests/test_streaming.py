@@ -116,7 +116,7 @@ def test_borrower_match(warehouse, deliver, large_data_plans):
     ],
     ids=["loan load", "prediction upsert", "provision refresh", "default alerts", "borrower match"],
 )
-def test_no_batch_shuffles_a_whole_table(spark, awkward, warehouse, large_data_plans, monkeypatch, start, feeds, tables):
+def test_no_batch_shuffles_a_table(spark, awkward, warehouse, large_data_plans, monkeypatch, start, feeds, tables):
     warehouse.adopt(awkward, *SCORED_BOOK)
     for table in tables:
         filler = (f"{'id' if name.endswith(('_id', '_code')) else 'NULL'} AS {name}" for name in table.columns)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from lossbook.models.economy import planned_outlook
+from lossbook.models.logistic import LogisticModel
 from lossbook.operators import macro
 from lossbook.operators.breakeven import breakeven_haircut
 from lossbook.plans import book_sql, stress
 from lossbook.sources.inputs import literal_frame
-from lossbook.sources.schemas import MACRO
+from lossbook.sources.schemas import MACRO, MACRO_SCENARIOS
 from tests.support import frame, records, run_sql
 
 
@@ -76,8 +79,26 @@ def test_scenarios_start_from_the_last_record_known_at_the_run_date(spark):
         macro.scenario_outlook(history, date(2024, 12, 31), macro.SCENARIOS[1:])
 
 
-def test_scenario_provisions(spark, folder):
-    rows = {row.scenario: row for row in stress.macro_scenario_ecl(spark, folder).collect()}
+def test_planned_scenarios_are_measured_from_today_and_weighed_to_one(spark):
+    history = macro_records(spark, (1, date(2024, 1, 31), "0", "0.05"), (2, date(2025, 1, 31), "0", "0.50"))
+    plans = [("flat", "3", "0.05"), ("worse", "1", "0.06"), ("withdrawn", "0", "0.90")]
+    rows = [dict(scenario_name=name, weight=Decimal(w), unemployment_rate_pct=Decimal(u)) for name, w, u in plans]
+    # The monthly odds of default are 1 today and 3 with a point more unemployment: survival falls from 1/2 to 1/4.
+    model = LogisticModel(-5 * math.log(3), {"unemployment_rate_pct": 100 * math.log(3)})
+    outlook = planned_outlook(frame(spark, MACRO_SCENARIOS, rows), history, model, date(2024, 12, 31))
+    assert sorted((*row[:2], row[-1]) for row in outlook.collect()) == [("flat", 0.75, 1), ("worse", 0.25, 2)]
+
+
+@pytest.mark.parametrize(
+    ("query", "scenarios"),
+    [
+        (stress.macro_scenario_ecl, "FROM range(4)"),
+        (stress.planned_scenario_ecl, "FROM macro_scenarios WHERE weight > 0"),
+    ],
+    ids=["assumed", "planned"],
+)
+def test_scenario_provisions(spark, folder, query, scenarios):
+    rows = {row.scenario: row for row in query(spark, folder).collect()}
     weighted = rows.pop("weighted")
     for row in rows.values():
         shifted = ", ".join(
@@ -88,5 +109,5 @@ def test_scenario_provisions(spark, folder):
         totals = f"SELECT {book_sql.PROVISION_TOTALS_SQL}, count(*) FILTER (ifrs9_stage = 2) AS loans_stage2"
         (expected,) = records(run_sql(folder, f"{totals} FROM ({provisions})"))
         assert {name: row[name] for name in expected} == expected
-    assert len(rows) == 4
+    assert len(rows) == len(run_sql(folder, scenarios))
     assert abs(weighted.total_ecl - sum(row.weight * row.total_ecl for row in rows.values())) <= Decimal("0.02")
