@@ -5,4 +5,4 @@ ECL expected credit loss, WoE weight of evidence and IV information value. A loa
 default flag is 1 and "good" otherwise.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
