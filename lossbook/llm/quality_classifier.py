@@ -157,10 +157,10 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap, base_rate: float
         for batch in batches:
             features = fourier(batch["statistics"])
             sums += features.T @ np.column_stack([features, batch["label"].to_numpy() - base_rate])
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"cell": np.arange(sums.size), "share": sums.ravel()})
 
-    shares = examples.mapInArrow(partition_sums, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    return shares.treeReduce(np.add, depth=3).reshape(shape)
+    cells = examples.mapInArrow(partition_sums, "cell long, share double").groupBy("cell")
+    return cells.agg(F.sum("share").alias("total")).toArrow().sort_by("cell")["total"].to_numpy().reshape(shape)
 
 
 def _left_out_scores(
