@@ -4,7 +4,7 @@ A store is a folder with two tables. Spark writes both, so they can lie on any f
 task that fails leaves nothing behind::
 
     segments/   runs of whole documents: ids and lengths, the coded blocks, and the byte where each block starts
-    parts/      for each file of segments, the place of its first token in the whole sequence
+    parts/      for each file of segments, its number of tokens and the place of the first in the whole sequence
 
 The blocks are those of :mod:`lossbook.llm.pfor`. ``parts`` is written last; without it a store cannot be read.
 """
@@ -16,7 +16,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,9 +78,9 @@ def write_token_store(
     segments = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(pack_part, _SEGMENTS)
     segments.withColumn("part", F.spark_partition_id()).write.options(**_SEGMENT_FILES).parquet(f"{path}/segments")
 
-    totals = _stored_segments(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
-    part_start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    totals.select("part", part_start.alias("part_start")).write.parquet(f"{path}/parts")
+    totals = _stored_segments(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("part_tokens"))
+    part_start = F.sum("part_tokens").over(Window.orderBy("part")) - F.col("part_tokens")
+    totals.withColumn("part_start", part_start).write.parquet(f"{path}/parts")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +109,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
     """The tokens from place ``start`` to before ``stop``, as ``start`` and ``ids`` per segment that holds some.
 
-    The index of block starts leads straight to the blocks that are wanted; no others are decoded.
+    Other parts' files are skipped, and the index of block starts leads straight to the blocks that are wanted.
     """
 
     def unpack_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +118,12 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = pfor.unpack(segment["blocks"], np.array(segment["block_starts"]), first, end)
             yield pa.record_batch({"start": [segment["start"] + first], "ids": [ids.astype("<u4").tobytes()]})
 
-    overlaps = F.greatest("start", F.lit(start)) < F.least(F.expr("start + n_tokens"), F.lit(stop))
-    return _placed_segments(spark, path).where(overlaps).mapInArrow(unpack_range, "start long, ids binary")
+    def overlaps(first: str, count: str) -> Column:
+        return F.greatest(first, F.lit(start)) < F.least(F.col(first) + F.col(count), F.lit(stop))
+
+    parts = [row.part for row in _parts(spark, path).where(overlaps("part_start", "part_tokens")).collect()]
+    segments = _placed_segments(spark, path).where(F.col("part").isin(parts) & overlaps("start", "n_tokens"))
+    return segments.mapInArrow(unpack_range, "start long, ids binary")
 
 
 def _in_segments(documents: Iterable[tuple[int, np.ndarray]], tokens: int) -> Iterator[list[tuple[int, np.ndarray]]]:
@@ -138,10 +142,13 @@ def _stored_segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{_SEGMENTS}, part int").parquet(f"{path}/segments")
 
 
+def _parts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per shuffle partition of the writer, whatever the size of the corpus."""
+    return spark.read.schema("part int, part_tokens long, part_start long").parquet(f"{path}/parts")
+
+
 def _placed_segments(spark: SparkSession, path: str) -> DataFrame:
-    parts = spark.read.schema("part int, part_start long").parquet(f"{path}/parts")
-    # One row per shuffle partition of the writer, whatever the size of the corpus.
-    placed = _stored_segments(spark, path).join(F.broadcast(parts), "part")
+    placed = _stored_segments(spark, path).join(F.broadcast(_parts(spark, path)), "part")
     return placed.withColumn("start", F.expr("part_start + offset"))
 
 
