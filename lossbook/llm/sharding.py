@@ -31,11 +31,23 @@ def plan_shards(docs: DataFrame, shards: int, overhead: int = RECORD_OVERHEAD) -
 def write_shards(docs: DataFrame, path: str, shards: int, overhead: int = RECORD_OVERHEAD) -> None:
     """Write the shards of :func:`plan_shards` as new folders ``shard=N``, each one file in order of ``slot``.
 
-    The document, with all its columns, is in the struct ``document``.
+    The document, with all its columns, is in the struct ``document``. It finds its shard by bisection among the
+    shards' first records, so the texts are shuffled only once. Repeated rows at a cut all go to the later shard.
     """
-    placed = _placed(_measured(docs, overhead, F.struct("*").alias("document")), shards)
-    in_order = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
-    in_order.write.partitionBy("shard").parquet(path)
+    record = F.struct(*(F.col(name).cast("long").alias(name) for name in _ORDER))
+    starts = plan_shards(docs, shards, overhead).where("slot = 0")
+    # One entry per shard. As JSON, the list is a single constant of the plan.
+    listed = starts.agg(F.sort_array(F.collect_list(F.struct(record.alias("first"), "shard"))).alias("starts"))
+    cuts = F.from_json(F.lit(listed.select(F.to_json("starts")).first()[0]), listed.schema["starts"].dataType)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + stride)["first"] <= record, passed + stride).otherwise(passed)
+
+    strides = F.lit([1 << bit for bit in reversed(range(shards.bit_length()))])
+    shard = F.element_at(cuts, F.aggregate(strides, F.lit(0), advance))["shard"]
+    slot = F.row_number().over(Window.partitionBy("shard").orderBy(*_ORDER)).cast("long") - 1
+    placed = _measured(docs, overhead, F.struct("*").alias("document")).withColumn("shard", shard)
+    placed.repartitionById(shards, "shard").withColumn("slot", slot).write.partitionBy("shard").parquet(path)
 
 
 def _measured(docs: DataFrame, overhead: int, *carried: Column) -> DataFrame:

@@ -44,7 +44,15 @@ def test_odd_rows_are_written_in_order(spark, tmp_path, large_data_plans):
     assert_clashing_columns_kept(written, "shard", "slot", "size", "part", "document")
 
 
-def test_no_documents_give_no_plan_and_no_shards_are_an_error(spark):
+def test_written_shards_follow_the_plan(spark, small, tmp_path):
+    docs, place = queries.read_corpus_table(spark, small), ("doc_id", "shard", "slot")
+    write_shards(docs, str(tmp_path / "shards"), shards=16)
+    assert_same(spark.read.parquet(str(tmp_path / "shards")).select(*place), plan_shards(docs, 16).select(*place))
+
+
+def test_no_documents_give_no_plan_and_no_shards_are_an_error(spark, tmp_path):
+    write_shards(documents(spark, []), str(tmp_path / "shards"), shards=3)
+    assert list(tmp_path.rglob("*.parquet")) == []
     assert records(plan_shards(documents(spark, []), shards=3)) == []
     with pytest.raises(ValueError, match="one shard"):
         plan_shards(documents(spark, []), shards=0)
