@@ -2,11 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last
 return the columns that they were given. What a stage does with nulls, empty texts and repeated rows is stated by
-its operator; without documents, every stage returns none.
+its operator; without documents, every stage returns none. To run them all::
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///corpus hdfs:///tokens
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +22,7 @@ from lossbook.llm.piece_cache import vocabulary_path
 from lossbook.llm.quality_classifier import fit_quality_model
 from lossbook.llm.queries import BYTE_VOCABULARY, MIN_QUALITY, SOURCE_WEIGHTS, read_corpus_table, training_labels
 from lossbook.llm.substrings import remove_repeated_passages
+from lossbook.session import build_session
 from lossbook.sources.scratch import materialize
 
 
@@ -82,3 +87,11 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _with_text(text: Column) -> Column:
     return F.col("row").withField("text", text)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
