@@ -31,13 +31,15 @@ PART_BYTES = 16 << 20
 # For sizing only: the bytes of a word and of a row beside its text, and the cells that a key gets in a sketch row.
 _WORD_BYTES, _ROW_BYTES, _CELLS_PER_KEY = 6, 64, 16
 
-_SUSPECTS = "part int, high long, low long, first_id long, last_id long, places array<long>"
+_SUSPECTS = "part int, high long, low long, first_id long, places array<long>"
 _CUT_TEXTS = "text binary, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # A place in a part is its row's number in the high bits, and a word's number in these low bits.
 _WORD_BITS = 32
 
+_CERTAIN_PLACES_PER_ROW = 1024
+
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every row, without the words in any run of ``window`` words that a document with a smaller id also has.
@@ -73,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, part_bytes:
     )
     # A window has one row per part here, however many documents hold it.
     owned = suspects.withColumn("owner", F.min("first_id").over(Window.partitionBy("high", "low")))
-    repeats = owned.where("owner < last_id").select("part", "owner", "places")
+    repeats = owned.where("first_id IS NULL OR owner < first_id").select("part", "places")
     schema = StructType([packed.schema["rest"], *StructType.fromDDL(_CUT_TEXTS)])
     cut = corpus.cogroup(by_part(repeats)).applyInArrow(lambda part, found: _cut_part(part, found, window), schema)
 
@@ -109,7 +111,11 @@ def _suspected_starts(part: pa.Table, merged: pa.Table, sketch: CountMin, window
 
 
 def _suspect_windows(part: pa.Table, merged: pa.Table, sketch: CountMin, window: int) -> pa.Table:
-    """One row for each distinct window of the part that may be repeated, with all its places there."""
+    """One row for each distinct window of the part that may be repeated, with its places under its first id there.
+
+    Its places under later ids are repeats for certain. They travel without a ``first_id`` in rows of their own,
+    under made-up keys, so the many places of a common window never meet in one task.
+    """
     part = _in_fixed_order(part)
     fingerprints, places = [np.empty((0, 2), np.uint64)], [np.empty(0, np.int64)]
     for row, starts in enumerate(_suspected_starts(part, merged, sketch, window)):
@@ -122,25 +128,25 @@ def _suspect_windows(part: pa.Table, merged: pa.Table, sketch: CountMin, window:
     order = np.lexsort(fingerprints.T)
     fingerprints, places = fingerprints[order], places[order]
     bounds = _run_bounds(fingerprints)
-    rows, ids = places >> _WORD_BITS, part["id"].to_numpy()
+    ids, firsts = part["id"].to_numpy()[places >> _WORD_BITS], bounds[:-1]
+    certain = ids > np.repeat(ids[firsts], np.diff(bounds))
+    first_bounds = np.searchsorted(np.flatnonzero(~certain), bounds)
+    certain_ends = np.arange(len(places), first_bounds[-1], -_CERTAIN_PLACES_PER_ROW)[::-1]
+    number, list_bounds = part["part"][0].as_py(), np.append(first_bounds, certain_ends).astype(np.int32)
     return pa.table(
         {
-            "part": part["part"].to_numpy()[rows[bounds[:-1]]],
-            "high": fingerprints[bounds[:-1], 0],
-            "low": fingerprints[bounds[:-1], 1],
-            "first_id": ids[rows[bounds[:-1]]],
-            "last_id": ids[rows[bounds[1:] - 1]],
-            "places": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), places),
+            "part": np.full(len(list_bounds) - 1, number, np.int32),
+            "high": np.append(fingerprints[firsts, 0], np.full(len(certain_ends), number)),
+            "low": np.append(fingerprints[firsts, 1], certain_ends),
+            "first_id": pa.concat_arrays([pa.array(ids[firsts]), pa.nulls(len(certain_ends), pa.int64())]),
+            "places": pa.ListArray.from_arrays(list_bounds, np.append(places[~certain], places[certain])),
         }
     )
 
 
 def _cut_part(part: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
     part = _in_fixed_order(part)
-    lists = repeats["places"].combine_chunks()
-    places, owners = lists.flatten().to_numpy(), repeats["owner"].to_numpy()[lists.value_parent_indices()]
-    places = np.sort(places[part["id"].to_numpy()[places >> _WORD_BITS] > owners])
-    rows, starts = np.divmod(places, 1 << _WORD_BITS)
+    rows, starts = np.divmod(np.sort(repeats["places"].combine_chunks().flatten()), 1 << _WORD_BITS)
     per_row = np.split(starts, np.searchsorted(rows, np.arange(1, len(part))))
     texts, n_words, spans = zip(*map(partial(_cut_text, window=window), each(part["text"]), per_row))
     return pa.table(
