@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lossbook.llm.count_min import PARTITION_SKETCH, CountMin
@@ -25,8 +26,9 @@ from lossbook.llm.words import HASHING_BYTES, Words, covered, distinct, runs, sl
 
 WINDOW = 50
 
-# A task holds one part of the corpus, of about this size.
+# A task holds one part of the corpus at a time, of about this size. Beyond so many tasks, each gets several parts.
 PART_BYTES = 16 << 20
+_MAX_TASKS = 200_000
 
 # For sizing only: the bytes of a word and of a row beside its text, and the cells that a key gets in a sketch row.
 _WORD_BYTES, _ROW_BYTES, _CELLS_PER_KEY = 6, 64, 16
@@ -59,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, part_bytes:
     sketch = CountMin(width=math.ceil(_CELLS_PER_KEY * expected_keys) + 1)
 
     def by_part(frame: DataFrame) -> GroupedData:
-        return frame.repartitionById(parts, "part").groupBy("part")
+        return frame.repartitionById(min(parts, _MAX_TASKS), "part").groupBy("part")
 
     # All three passes read this one shuffle of the documents.
     packed = docs.select(
@@ -77,7 +79,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, part_bytes:
     owned = suspects.withColumn("owner", F.min("first_id").over(Window.partitionBy("high", "low")))
     repeats = owned.where("first_id IS NULL OR owner < first_id").select("part", "places")
     schema = StructType([packed.schema["rest"], *StructType.fromDDL(_CUT_TEXTS)])
-    cut = corpus.cogroup(by_part(repeats)).applyInArrow(lambda part, found: _cut_part(part, found, window), schema)
+    # Timestamps reach a task in the session's zone, but must come back in UTC.
+    returned = to_arrow_schema(schema)
+    cut = corpus.cogroup(by_part(repeats)).applyInArrow(
+        lambda part, found: _cut_part(part, found, window).cast(returned), schema
+    )
 
     added = ["n_words", "n_removed", "removed_spans"]
     restored = (

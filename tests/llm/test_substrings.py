@@ -79,6 +79,12 @@ def test_odd_rows(spark):
     assert records(remove_repeated_passages(docs.where("false"))) == []
 
 
+def test_further_columns_of_any_type_pass_through(spark):
+    further = ["TIMESTAMP '2024-07-01 12:00:00' AS seen", "map('a', array(1)) AS tags", "NULL AS gap", "1.5BD AS fee"]
+    docs = documents(spark, [(1, "a b c")]).selectExpr("*", *further)
+    assert remove_repeated_passages(docs).select(*docs.columns).collect() == docs.collect()
+
+
 def test_the_query_matches_sql_and_shuffles_the_texts_once(spark, small, medium):
     cleaned = queries.substring_dedup(spark, small)
     assert_same(cleaned, run_sql(small, queries_sql.REPEATED_PASSAGES_SQL))
