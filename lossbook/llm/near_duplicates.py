@@ -26,7 +26,7 @@ from lossbook.llm.minhash import CirculantMinHash, MinHashSettings, shingle_sets
 from lossbook.llm.words import HASHING_BYTES
 from lossbook.operators.joins import SALT, HotKeys, lookup
 from lossbook.sources.scratch import materialize
-from lossbook.sources.sizes import narrowed
+from lossbook.sources.sizes import is_batch
 
 MIN_SIMILARITY = 0.8
 
@@ -143,8 +143,9 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     members = (
         distinct_sets.select("doc_id", F.explode("buckets").alias("bucket"))
         .selectExpr("*", hot.one_salt_sql("doc_id"))
-        .select("doc_id", "bucket", F.when(parts > 1, parts * _MEMBERS_PER_HOT_PART).otherwise(counted).alias("members"))
+        .withColumn("members", F.when(parts > 1, parts * _MEMBERS_PER_HOT_PART).otherwise(counted))
         .where("members > 1")
+        .drop(SALT)
     )
     members = materialize(members.withColumn("company", F.sum("members").over(Window.partitionBy("doc_id"))))
     pivots = members.groupBy("bucket").agg(F.expr("min(struct(-company, doc_id)).doc_id AS pivot"))
@@ -164,7 +165,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 
     joined = pairs = materialize(pairs.distinct())
     for end, other in (("b", "a"), ("a", "b")):
-        own = narrowed(sets.selectExpr(f"doc_id AS {end}", f"shingles AS set_{end}"), pairs, [end])
+        own = _sets_for(sets, pairs.select(end)).selectExpr(f"doc_id AS {end}", f"shingles AS set_{end}")
         hot = HotKeys.find(pairs, end)
         joined, own = hot.salted(joined, own, spread_by=other)
         # Rows that carry whole sets are too large for a broadcast or a hash table, however few they seem.
@@ -172,6 +173,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return joined.where(similar("set_a", "set_b")).select("a", "b")
 
 
+def _sets_for(sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least the sets of these ids. While the ids are few, no other set goes on to a shuffle."""
+    return sets.join(F.broadcast(ids.toDF("doc_id")), "doc_id", "left_semi") if is_batch(ids) else sets
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     labelled = rows.join(groups.toDF("doc_id", "component_id"), "doc_id", "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -196,7 +202,8 @@ def _open_pairs(spokes: DataFrame, groups: DataFrame, sets: DataFrame, least: Fr
     )
 
     tiles = contenders.groupBy("bucket").agg(
-        F.ceil(F.count_if("outsider") / TILE_MEMBERS).alias("rows"), F.ceil(F.count("*") / TILE_MEMBERS).alias("columns")
+        F.ceil(F.count_if("outsider") / TILE_MEMBERS).alias("rows"),
+        F.ceil(F.count("*") / TILE_MEMBERS).alias("columns"),
     )
     tiled = lookup(contenders, tiles.where("rows > 0"), "bucket", "doc_id")
     outsiders = _in_tiles(tiled.where("outsider"), "rows", "columns", "a")
@@ -210,7 +217,8 @@ def _sharing_enough(members: DataFrame, sets: DataFrame, least: Fraction) -> Dat
 
     No others can gain a link. In linear time, this empties the buckets that a much-quoted passage has filled.
     """
-    documents = materialize(sets.drop("parity").join(members.select("doc_id", "component_id").distinct(), "doc_id"))
+    wanted = members.select("doc_id", "component_id").distinct()
+    documents = materialize(_sets_for(sets, wanted.select("doc_id")).drop("parity").join(wanted, "doc_id"))
     held = documents.select("doc_id", "component_id", "n_shingles", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.expr("min(component_id) < max(component_id) AS crosses")).where("crosses")
     common = lookup(held, spread, "shingle", "doc_id", "left_semi").groupBy("doc_id", "n_shingles").count()
