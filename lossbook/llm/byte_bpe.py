@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lossbook.llm.frames import in_groups, list_array, per_worker, utf8
-from lossbook.llm.piece_cache import ENCODING_BYTES, PieceCache
+from lossbook.llm.piece_cache import PieceCache
 
 # The pre-tokens of the common byte-level vocabularies: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,6 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTERS = "".join(chr(0x100 + code) for code in range(256))
 _BYTES = {ord(letter): code for code, letter in enumerate(_LETTERS)}
 
+# These bound a worker's memory: the pieces that it remembers, and the text or id lists that it handles at a time.
+_CACHED_PIECES = 400_000
+_BYTES_AT_ONCE = 2 << 20
 _LISTS_AT_ONCE = 512
 
 # Field numbers and enum values of SentencePiece's model format.
@@ -80,7 +83,7 @@ class ByteBpe:
             tokens = {rank: codecs.charmap_encode(piece, None, _BYTES)[0] for piece, rank in self._piece_ranks.items()}
             self._tokens = pa.array([tokens.get(rank, b"") for rank in range(self._ranks[-1] + 2)])
             self._pre_tokens = regex.compile(self.pattern).findall
-            self._cache = PieceCache(self._may_cut, self._merge)
+            self._cache = PieceCache(self._may_cut, self._merge, _CACHED_PIECES)
 
     def _may_cut(self, codes: np.ndarray) -> np.ndarray:
         """Under the standard pattern, a space beside a visible ASCII character always starts a pre-token."""
@@ -111,9 +114,8 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     shared = per_worker(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        groups = in_groups(texts, ENCODING_BYTES)
-        return list_array([ids for group in groups for ids in shared.value.encode(group)], np.int32)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _id_lists(batches, shared.value)
 
     return docs.withColumn("token_ids", encode(utf8()))
 
@@ -126,9 +128,10 @@ def decode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     shared = per_worker(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
-    def decode(id_lists: pa.Array) -> pa.Array:
-        starts = range(0, len(id_lists), _LISTS_AT_ONCE)
-        return pa.concat_arrays([shared.value.decode(id_lists.slice(start, _LISTS_AT_ONCE)) for start in starts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for start in range(0, len(id_lists), _LISTS_AT_ONCE):
+                yield shared.value.decode(id_lists.slice(start, _LISTS_AT_ONCE))
 
     return docs.withColumn("decoded", decode("token_ids"))
 
@@ -139,15 +142,19 @@ def round_trip_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     names = ["token_ids", "decoded"]
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
-        id_lists = (list_array(shared.value.encode(group), np.int32) for group in in_groups(texts, ENCODING_BYTES))
-        coded = [pa.StructArray.from_arrays([ids, shared.value.decode(ids)], names) for ids in id_lists]
-        return pa.concat_arrays(coded)
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in _id_lists(batches, shared.value):
+            yield pa.StructArray.from_arrays([id_lists, shared.value.decode(id_lists)], names)
 
     both = encode_and_decode(utf8())
     return docs.withColumns({name: both[name] for name in names})
 
 
+def _id_lists(batches: Iterator[pa.Array], vocabulary: ByteBpe) -> Iterator[pa.ListArray]:
+    groups = (group for texts in batches for group in in_groups(texts, _BYTES_AT_ONCE))
+    return (list_array(vocabulary.encode(group), np.int32) for group in groups)
+
+
 def _letters(token: bytes) -> str:
     return codecs.charmap_decode(token, None, _LETTERS)[0]
 

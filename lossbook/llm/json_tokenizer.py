@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from lossbook.llm.piece_cache import PieceCache
 
+_CACHED_WORDS = 1_000_000
 _PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
 
 # The first UTF-8 bytes of the combining accents. With them, a capital may compose otherwise than its small letter.
@@ -86,7 +87,7 @@ class UncasedWordTokenizer(JsonTokenizer):
         super().__setstate__(definition)
         special = (token.content.encode().lower() for token in self._tokenizer.get_added_tokens_decoder().values())
         self._case_matters = (*_ACCENT_BYTES, *special)
-        self._cache = PieceCache(_word_breaks, self._encode_words)
+        self._cache = PieceCache(_word_breaks, self._encode_words, _CACHED_WORDS)
 
 
 def _word_breaks(codes: np.ndarray) -> np.ndarray:

@@ -9,11 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-# Encoders should be given about this much text at a time: enough that most of its words are repeats.
-ENCODING_BYTES = 8 << 20
-
-# With at most so many pieces of at most this length, a cache stays under about two hundred megabytes.
-_MAX_PIECES = 1_000_000
+# Longer pieces are not remembered, so an entry of the cache takes at most about 250 bytes.
 _MAX_PIECE_BYTES = 32
 
 
@@ -26,13 +22,13 @@ class PieceCache:
     """Encodes texts piece by piece, passing to ``encode`` only the pieces that it has not seen lately.
 
     ``may_cut`` marks the bytes before which a text can be cut without changing its ids. ``encode`` gives the ids
-    of each piece as little-endian 32-bit integers.
+    of each piece as little-endian 32-bit integers. At most ``size`` pieces are kept between calls.
     """
 
     def __init__(
-        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[bytes]]
+        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Iterable[bytes]], size: int
     ) -> None:
-        self._may_cut, self._encode = may_cut, encode
+        self._may_cut, self._encode, self._size = may_cut, encode, size
         self._known: dict[bytes, bytes] = {}
 
     def ids(self, texts: Sequence[bytes]) -> list[np.ndarray]:
@@ -55,8 +51,8 @@ class PieceCache:
             packed[place] = ids
             if len(pieces[place]) <= _MAX_PIECE_BYTES:
                 self._known[pieces[place]] = ids
-        if len(self._known) > _MAX_PIECES:
+        if len(self._known) > self._size:
             # The latest entries go, since frequent pieces are met early.
-            for _ in range(len(self._known) - _MAX_PIECES * 3 // 4):
+            for _ in range(len(self._known) - self._size * 3 // 4):
                 self._known.popitem()
         return pa.array(packed, pa.large_binary())

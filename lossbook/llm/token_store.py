@@ -23,10 +23,12 @@ from pyspark.sql.types import StructType
 
 from lossbook.llm import pfor
 from lossbook.llm.frames import each, in_groups, per_worker, utf8
-from lossbook.llm.piece_cache import ENCODING_BYTES
 
 SEGMENT_TOKENS = 1 << 16
 
+# The encoder gets about this much text at a time: enough that most of its words are repeats.
+_ENCODING_BYTES = 8 << 20
+
 _SEGMENTS = (
     "offset long, n_tokens long, doc_ids array<long>, lengths array<int>, block_starts array<int>, blocks binary"
 )
@@ -60,7 +62,7 @@ def write_token_store(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
-            groups = map(shared.value.encode, in_groups(batch["text"], ENCODING_BYTES))
+            groups = map(shared.value.encode, in_groups(batch["text"], _ENCODING_BYTES))
             ended = (np.append(ids, np.uint32(end_id)) for group in groups for ids in group)
             yield from zip(each(batch["doc_id"]), ended)
 

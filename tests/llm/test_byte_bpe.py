@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lossbook.llm import piece_cache, queries
+from lossbook.llm import byte_bpe, queries
 from lossbook.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
 from lossbook.llm.piece_cache import vocabulary_path
 from lossbook.sources.inputs import literal_frame
@@ -54,8 +54,9 @@ def test_any_text_gets_the_expected_ids_and_comes_back(vocabulary, expected_ids,
     assert vocabulary.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text.encode()]
 
 
-def test_cutting_texts_into_cached_pieces_changes_no_id(vocabulary, expected_ids, monkeypatch):
-    monkeypatch.setattr(piece_cache, "_MAX_PIECES", 500)
+def test_cutting_texts_into_cached_pieces_changes_no_id(expected_ids, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CACHED_PIECES", 500)
+    vocabulary = ByteBpe.from_file(vocabulary_path(queries.BYTE_VOCABULARY))
     for length in range(6):
         texts = list(map("".join, itertools.product(" \n\xa0s'é", repeat=length)))
         encoded = vocabulary.encode([text.encode() for text in texts])
