@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+
 from lossbook.jobs.base import job
 from lossbook.operators.views import VIEWS, large_borrowers
 from lossbook.sources.schemas import LOANS
@@ -20,8 +24,11 @@ def publish_views(warehouse: Warehouse, database: str | None = None) -> list[str
     if database:
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    relations = {table: f"({warehouse.live_sql(table)})" for table in VIEW_SOURCES}
-    hot = large_borrowers(warehouse.read(LOANS))
-    for view in VIEWS:
-        warehouse.spark.sql(f"CREATE OR REPLACE {kind} {prefix}{view.name} AS {view.sql(relations, hot)}")
+    hot, in_thread = large_borrowers(warehouse.read(LOANS)), inheritable_thread_target(warehouse.spark)
+    # Each step mostly waits for folder listings and tiny jobs, so they run side by side.
+    with ThreadPoolExecutor(len(VIEWS)) as pool:
+        queries = pool.map(in_thread(warehouse.live_sql), VIEW_SOURCES)
+        relations = {table: f"({query})" for table, query in zip(VIEW_SOURCES, queries, strict=True)}
+        statements = [f"CREATE OR REPLACE {kind} {prefix}{view.name} AS {view.sql(relations, hot)}" for view in VIEWS]
+        list(pool.map(in_thread(warehouse.spark.sql), statements))
     return [prefix + view.name for view in VIEWS]
