@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -52,6 +53,7 @@ class ByteBpe:
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         tokens = sorted(filter(None, ranks), key=ranks.get)
         self.pattern = pattern
+        self._aligned_pattern = _aligned_with_tiktoken(pattern)
         self.model = _serialised_model((_letters(token), -ranks[token]) for token in tokens)
         self._ranks = [ranks[token] for token in tokens]
         self._processor = None
@@ -82,7 +84,7 @@ class ByteBpe:
             self._piece_ranks = dict(zip(pieces, self._ranks))
             tokens = {rank: codecs.charmap_encode(piece, None, _BYTES)[0] for piece, rank in self._piece_ranks.items()}
             self._tokens = pa.array([tokens.get(rank, b"") for rank in range(self._ranks[-1] + 2)])
-            self._pre_tokens = regex.compile(self.pattern).findall
+            self._pre_tokens = regex.compile(self._aligned_pattern, regex.VERSION1).findall
             self._cache = PieceCache(self._may_cut, self._merge, _CACHED_PIECES)
 
     def _may_cut(self, codes: np.ndarray) -> np.ndarray:
@@ -102,7 +104,8 @@ class ByteBpe:
             yield struct.pack(f"<{len(ids)}I", *ids)
 
     def __getstate__(self) -> dict:
-        return {"pattern": self.pattern, "model": self.model, "_ranks": self._ranks, "_processor": None}
+        settings = ("pattern", "model", "_aligned_pattern", "_ranks")
+        return {name: getattr(self, name) for name in settings} | {"_processor": None}
 
 
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
@@ -155,6 +158,28 @@ def _id_lists(batches: Iterator[pa.Array], vocabulary: ByteBpe) -> Iterator[pa.L
     return (list_array(vocabulary.encode(group), np.int32) for group in groups)
 
 
+def _aligned_with_tiktoken(pattern: str) -> str:
+    """The pattern with letters and digits as tiktoken sees them, whose Unicode version may not be that of ``regex``.
+
+    Models are served with tiktoken, so training data must be split alike. An encoding of single bytes keeps just
+    the characters that its pattern matches, which shows the members of a class.
+    """
+    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes = {bytes([code]): code for code in range(256)}
+    for name in (r"\p{L}", r"\p{N}"):
+        sieve = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        disputed = set(bytes(sieve.encode_ordinary(characters)).decode()) ^ set(regex.findall(name, characters))
+        if disputed:
+            pattern = pattern.replace(name, f"[{name}~~{_character_set(disputed)}]")
+    return pattern
+
+
+def _character_set(characters: Iterable[str]) -> str:
+    codes = np.array(sorted(map(ord, characters)))
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "[" + "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs) + "]"
+
+
 def _letters(token: bytes) -> str:
     return codecs.charmap_decode(token, None, _LETTERS)[0]
 

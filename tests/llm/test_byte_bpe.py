@@ -54,6 +54,14 @@ def test_any_text_gets_the_expected_ids_and_comes_back(vocabulary, expected_ids,
     assert vocabulary.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [text.encode()]
 
 
+def test_recently_encoded_characters_get_the_expected_ids(vocabulary, expected_ids):
+    # After a letter or digit, 's is a contraction. After any other character, the apostrophe goes with that one.
+    codes = [*range(0x80, 0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x40000, 16)]
+    texts = [f"{chr(code)}'s" for code in codes]
+    encoded = vocabulary.encode([text.encode() for text in texts])
+    assert [text for text, ids in zip(texts, encoded) if ids.tolist() != expected_ids(text)] == []
+
+
 def test_cutting_texts_into_cached_pieces_changes_no_id(expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_CACHED_PIECES", 500)
     vocabulary = ByteBpe.from_file(vocabulary_path(queries.BYTE_VOCABULARY))
