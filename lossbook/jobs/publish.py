@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 from lossbook.jobs.base import job
 from lossbook.operators.views import VIEWS, large_borrowers
@@ -32,3 +34,10 @@ def publish_views(warehouse: Warehouse, database: str | None = None) -> list[str
         statements = [f"CREATE OR REPLACE {kind} {prefix}{view.name} AS {view.sql(relations, hot)}" for view in VIEWS]
         list(pool.map(in_thread(warehouse.spark.sql), statements))
     return [prefix + view.name for view in VIEWS]
+
+
+def view_sizes(spark: SparkSession, names: Sequence[str]) -> dict[str, int]:
+    """The rows in each view, read by name. One query over all would resolve their tables one after the other."""
+    count = inheritable_thread_target(spark)(lambda name: spark.table(name).count())
+    with ThreadPoolExecutor(len(VIEWS)) as pool:
+        return dict(zip(names, pool.map(count, names), strict=True))

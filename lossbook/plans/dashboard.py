@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lossbook.jobs import publish
 from lossbook.operators import dashboard, sketches, views
-from lossbook.operators.merging import stacked
-from lossbook.sources.inputs import read_table, read_tables
+from lossbook.sources.inputs import literal_frame, read_table, read_tables
 from lossbook.sources.schemas import BORROWERS, LOANS, SNAPSHOT
 from lossbook.sources.warehouse import Warehouse
 
@@ -35,7 +34,7 @@ def top_impaired_loans(spark: SparkSession, folder: str) -> DataFrame:
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """The five reporting views, published in the session, with the number of rows in each."""
     names = publish.publish_views(Warehouse.trial_copy(spark, folder, *publish.VIEW_SOURCES))
-    return stacked([spark.table(name).selectExpr(f"'{name}' AS view_name", "count(*) AS row_count") for name in names])
+    return literal_frame(spark, publish.view_sizes(spark, names).items(), "view_name string, row_count bigint")
 
 
 def staging_matrix(spark: SparkSession, folder: str) -> DataFrame:
