@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.evidence import loan_outcome, outcome_sums
@@ -35,13 +35,15 @@ def scored_loans(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame)
 
 
 def scored_outcomes(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each prediction that reaches a loan, with the borrower's good and bad loans and ``total_ead``.
+    """Each prediction that reaches a loan, with the borrower's good and bad loans and ``total_ead``."""
+    exposure = F.sum("current_balance").alias("total_ead")
+    return borrower_outcomes(loans, scored_borrowers(borrowers, predictions), exposure)
+
+
+def borrower_outcomes(loans: DataFrame, borrowers: DataFrame, *totals: Column) -> DataFrame:
+    """Each borrower who has a loan, with their good and bad loans and any further ``totals`` over those.
 
     Loans are summed per borrower before the join, so a large customer is one row like any other.
     """
-    per_borrower = (
-        loans.withColumns(loan_outcome())
-        .groupBy("borrower_id")
-        .agg(*outcome_sums(), F.sum("current_balance").alias("total_ead"))
-    )
-    return sized_join(per_borrower, scored_borrowers(borrowers, predictions), "borrower_id")
+    per_borrower = loans.withColumns(loan_outcome()).groupBy("borrower_id").agg(*outcome_sums(), *totals)
+    return sized_join(per_borrower, borrowers, "borrower_id")

@@ -93,4 +93,4 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _value_counts(spark: SparkSession, folder: str, features: FeatureSet) -> DataFrame:
-    return evidence.value_counts(evidence.as_outcomes(modelling_frame(spark, folder)), features)
+    return evidence.book_value_counts(*read_tables(spark, folder, LOANS, BORROWERS), features)

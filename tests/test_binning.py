@@ -94,6 +94,23 @@ def test_dataset_holds_the_evidence_of_the_supervised_bins(spark, folder):
         assert dataset[f"{name}_woe"].to_numpy() == pytest.approx(expected.to_numpy())
 
 
+def test_a_borrowers_values_count_once_per_loan_and_unmatched_rows_not_at_all(spark, large_data_plans):
+    own = FeatureSet(("region", "amount"), categorical=("region",))
+    borrowers = literal_frame(spark, [(1, "north"), (2, None), (3, "no loans")], "borrower_id bigint, region string")
+    loans = literal_frame(
+        spark,
+        [(1, 1, 10, 0), (2, 1, 10, 1), (3, 1, 20, 0), (4, 2, 20, 1), (5, None, 30, 1), (6, 9, 10, 1)],
+        "loan_id bigint, borrower_id bigint, amount int, is_defaulted int",
+    )
+    counts = evidence.book_value_counts(loans, borrowers, own).orderBy("feature_name", "value", "category")
+    assert list(map(tuple, counts.collect())) == [
+        ("amount", 10, None, 1, 1),
+        ("amount", 20, None, 1, 1),
+        ("region", None, None, 0, 1),
+        ("region", None, "north", 2, 1),
+    ]
+
+
 @pytest.mark.parametrize("supervised", [False, True])
 def test_own_features_with_missing_and_unseen_values(spark, supervised):
     own = FeatureSet(("strain", "region"), categorical=("region",))
