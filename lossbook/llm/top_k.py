@@ -13,14 +13,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # Segments per vector at each resolution, coarse to fine.
 RESOLUTIONS = (4, 16, 32)
 
-# A task holds one block of queries and one of candidates, each of about so many rows.
-BLOCK_ROWS = 8192
+# A task holds one block of queries and one of candidates, each of about so many components and statistics. Each
+# side is shuffled once per block of the other, so blocks are as large as a task's memory comfortably allows.
+BLOCK_VALUES = 1 << 23
+
+# Beyond so many tasks, each gets several tiles, one after the other.
+_MAX_TASKS = 200_000
 
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE, _PAIRS_AT_ONCE = 256, 512, 2048
 
@@ -40,12 +44,13 @@ def top_k_inner_product(
     candidates: DataFrame,
     k: int,
     resolutions: Sequence[int] = RESOLUTIONS,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``vector``, an array of integers; other columns are ignored. Every block of
-    queries meets every block of candidates in some task, and only ``k`` rows per query leave it.
+    queries meets every block of candidates in some task, and only ``k`` rows per query leave it. Unless
+    ``block_rows`` is given, the longest vector decides how many rows a block holds.
 
     A query never finds its own id, and ties go to the smaller ``vec_id``. Shorter vectors count as filled with zeros,
     and repeated rows count once. Rows take no part if the id, the vector or a component is null, or if the squared
@@ -53,22 +58,48 @@ def top_k_inner_product(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, candidate_blocks = (max(math.ceil(rows.count() / block_rows), 1) for rows in (queries, candidates))
-    tile = ("query_block", "candidate_block")
+    counts, widths = zip(*(rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, candidates)))
+    block_rows = block_rows or rows_per_block(max(width or 0 for width in widths), resolutions)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    query_blocks, candidate_blocks = tile_grid(*counts, block_rows, cores)
     asked = _in_tiles(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
     offered = _in_tiles(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
 
+    def by_tile(rows: DataFrame) -> GroupedData:
+        # A tile is much work for its bytes, so tiles are dealt out evenly instead of being hashed or coalesced.
+        numbered = rows.withColumn("tile", F.col("query_block") * candidate_blocks + F.col("candidate_block"))
+        return numbered.repartitionById(min(query_blocks * candidate_blocks, _MAX_TASKS), "tile").groupBy("tile")
+
     def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         width = max(side["width"].to_numpy().max(initial=1) for side in (left, right))
         found = search(*(SegmentedVectors.from_table(side, width, resolutions) for side in (left, right)), k)
         return pa.table(list(found.T), ["query_id", "vec_id", "score"])
 
-    tiles = asked.groupBy(*tile).cogroup(offered.groupBy(*tile))
+    tiles = by_tile(asked).cogroup(by_tile(offered))
     found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def rows_per_block(width: int, resolutions: Sequence[int] = RESOLUTIONS) -> int:
+    """How many vectors of this width fit a block, together with their statistics."""
+    return max(BLOCK_VALUES // (max(width, 1) + 2 * sum(resolutions)), 1)
+
+
+def tile_grid(queries: int, candidates: int, block_rows: int, cores: int) -> tuple[int, int]:
+    """The numbers of query and candidate blocks: enough to bound their rows, and to give each core a tile.
+
+    The side with the larger blocks is cut further first, as square tiles shuffle the fewest rows per pair.
+    """
+    query_blocks, candidate_blocks = (max(math.ceil(rows / block_rows), 1) for rows in (queries, candidates))
+    while query_blocks * candidate_blocks < cores:
+        if queries * candidate_blocks > candidates * query_blocks:
+            query_blocks += 1
+        else:
+            candidate_blocks += 1
+    return query_blocks, candidate_blocks
+
+
 class SegmentedVectors:
     """Integer vectors, and for each resolution their segment means and deviations times the root of the length."""
 

@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from lossbook.llm import queries, queries_sql
-from lossbook.llm.top_k import RESOLUTIONS, SegmentedVectors, quantised, survivors, top_k_inner_product
+from lossbook.llm.top_k import (
+    BLOCK_VALUES,
+    RESOLUTIONS,
+    SegmentedVectors,
+    quantised,
+    rows_per_block,
+    survivors,
+    tile_grid,
+    top_k_inner_product,
+)
 from lossbook.sources.inputs import literal_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same, executed_plan, run_sql
@@ -51,6 +60,19 @@ def test_the_search_equals_all_pairs_among_many_ties_and_copies(spark, block_row
     assert sorted(map(tuple, found.collect())) == best_of_all_pairs(asked, offered, 6)
 
 
+@pytest.mark.parametrize("width", [1, 64, 4096])
+def test_a_block_takes_the_same_memory_at_any_width(width):
+    one = SegmentedVectors(np.arange(1), np.ones((1, width), np.int64), RESOLUTIONS)
+    per_row = one.values.size + sum(statistics.size for statistics in one.statistics)
+    assert BLOCK_VALUES - per_row < rows_per_block(width) * per_row <= BLOCK_VALUES
+
+
+def test_tiles_are_bounded_nearly_square_and_fill_the_cores():
+    assert tile_grid(5_000_000, 100_000_000, 50_000, cores=8) == (100, 2000)
+    assert tile_grid(50_000, 1_000_000, 50_000, cores=2000) == (10, 200)
+    assert tile_grid(0, 0, 50_000, cores=4) == (1, 4)
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [1] * 5000), (5, [2**31, 0])]
     unusable = [(None, [9, 9]), (6, None), (7, [1, None]), (8, [2**40, 1])]
