@@ -5,7 +5,7 @@ two groups matter, so the work goes in three steps, none of which loses such a l
 
 1. Documents with equal sets are linked at once, and only the first of them enters the buckets.
 2. Each member of a bucket is compared with the bucket's most central member, its pivot.
-3. Members that have not joined their pivot's group are compared with the rest of the bucket, except where an
+3. If a bucket still holds several groups, those outside the largest are compared with the rest, except where an
    exact bound shows that they cannot be similar enough.
 """
 
@@ -186,43 +186,69 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _open_pairs(spokes: DataFrame, groups: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """Pairs that share a bucket but not a group, and that neither their sizes nor their bitmaps rule out.
 
-    One of such a pair is an outsider to its pivot's group, so the members of that group never meet each other.
+    One of such a pair is an outsider to the bucket's largest group, so the members of that group never meet.
     """
-    labelled = materialize(
-        lookup(_with_component(spokes, groups), groups.toDF("pivot", "home"), "pivot", "doc_id", "left", spokes)
-        .where("members > 2")
-        .selectExpr("bucket", "members", "doc_id", "component_id", "component_id != coalesce(home, pivot) AS outsider")
-    )
-    with_outsiders = labelled.where("outsider").select("bucket").distinct()
-    unsettled = lookup(labelled, with_outsiders, "bucket", "doc_id", "left_semi")
-    crowded = unsettled.where(F.col("members") > CROWDED_BUCKET)
-    thinned = crowded.join(_sharing_enough(crowded, sets, least), "doc_id", "left_semi")
-    contenders = materialize(
-        unsettled.where(F.col("members") <= CROWDED_BUCKET).unionByName(thinned).join(sets.drop("shingles"), "doc_id")
-    )
-
-    tiles = contenders.groupBy("bucket").agg(
-        F.ceil(F.count_if("outsider") / TILE_MEMBERS).alias("rows"),
-        F.ceil(F.count("*") / TILE_MEMBERS).alias("columns"),
+    contenders = materialize(_contenders(spokes, groups, sets, least).join(sets.drop("shingles"), "doc_id"))
+    tiles = (
+        contenders.groupBy("bucket", "component_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("n", "component_id"))["component_id"].alias("largest"),
+            F.ceil((F.sum("n") - F.max("n")) / TILE_MEMBERS).alias("rows"),
+            F.ceil(F.sum("n") / TILE_MEMBERS).alias("columns"),
+        )
     )
     tiled = lookup(contenders, tiles.where("rows > 0"), "bucket", "doc_id")
+    tiled = tiled.withColumn("outsider", F.expr("component_id != largest"))
     outsiders = _in_tiles(tiled.where("outsider"), "rows", "columns", "a")
     met = outsiders.join(_in_tiles(tiled, "columns", "rows", "b"), ["bucket", "rows", "columns"])
     apart = F.expr("a.component_id != b.component_id AND (NOT b.outsider OR a.doc_id < b.doc_id)")
     return met.where(apart & _may_be_similar(least)).selectExpr("a.doc_id AS a", "b.doc_id AS b")
 
 
-def _sharing_enough(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The members that have the required share of their shingles in common with other groups taken together.
+def _contenders(spokes: DataFrame, groups: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The members that may still gain a link, in the buckets where some have not joined their pivot's group."""
+    labelled = materialize(
+        lookup(_with_component(spokes, groups), groups.toDF("pivot", "home"), "pivot", "doc_id", "left", spokes)
+        .where("members > 2")
+        .selectExpr("bucket", "members", "doc_id", "component_id", "component_id != coalesce(home, pivot) AS stray")
+    )
+    with_strays = labelled.where("stray").select("bucket").distinct()
+    unsettled = lookup(labelled, with_strays, "bucket", "doc_id", "left_semi").drop("stray")
+    crowded = F.col("members") > CROWDED_BUCKET
+    return unsettled.where(~crowded).unionByName(_thinned(unsettled.where(crowded), sets, least))
+
+
+def _thinned(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The members that an exact bound, found in linear time, lets be similar enough to one of another group.
 
-    No others can gain a link. In linear time, this empties the buckets that a much-quoted passage has filled.
+    Two such members have in common only shingles that cross groups, and their union holds all shingles of one and
+    the private shingles of the other, which no other group has. This empties the buckets that a much-quoted passage
+    has filled, and parts two large groups of copies whose texts are almost similar enough.
     """
+    hopeful = materialize(members.join(_margins(members, sets, least), "doc_id"))
+    best_case = hopeful.groupBy("bucket").agg(F.min("private").alias("fewest_private"))
+    return lookup(hopeful, best_case, "bucket", "doc_id").where("fewest_private <= room").select(members.columns)
+
+
+def _margins(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Per id: its ``private`` shingles, and the ``room`` for a partner's. Ids that share too little have no row."""
     wanted = members.select("doc_id", "component_id").distinct()
     documents = materialize(_sets_for(sets, wanted.select("doc_id")).drop("parity").join(wanted, "doc_id"))
     held = documents.select("doc_id", "component_id", "n_shingles", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.expr("min(component_id) < max(component_id) AS crosses")).where("crosses")
-    common = lookup(held, spread, "shingle", "doc_id", "left_semi").groupBy("doc_id", "n_shingles").count()
-    return common.where(F.col("count") * least.denominator >= F.col("n_shingles") * least.numerator).select("doc_id")
+    return (
+        lookup(held, spread, "shingle", "doc_id", "left_semi")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.count("*").alias("crossing"))
+        .groupBy("doc_id")
+        .agg(
+            F.expr("min(greatest(n_shingles - crossing, 0)) AS private"),
+            F.expr(f"max(crossing * {least.denominator} div {least.numerator} - n_shingles) AS room"),
+        )
+        .where("room >= 0")
+    )
 
 
 def _in_tiles(members: DataFrame, own: str, other: str, side: str) -> DataFrame:
