@@ -71,9 +71,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, min_similarity: float = MIN_SIMILARITY, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
-    """One row of each group of :func:`near_duplicate_groups`: that with the smallest id, with all its columns."""
+    """One row of each group of :func:`near_duplicate_groups`: that with the smallest id, with all its columns.
+
+    Of several rows with that id, the one whose text sorts first stays, null last; the other columns break a tie.
+    """
     kept = near_duplicate_groups(docs, min_similarity, settings).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.join(kept, "doc_id", "left_semi").select(
+        "doc_id", "text", F.struct("*").dropFields("text").alias("rest")
+    )
+    order = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.col("rest").cast("string"))
+    first = rows.withColumn("place", F.row_number().over(order)).where("place = 1")
+    return first.select(
+        *((F.col("text") if name.lower() == "text" else F.col("rest")[name]).alias(name) for name in docs.columns)
+    )
 
 
 def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
