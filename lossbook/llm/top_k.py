@@ -122,11 +122,14 @@ class SegmentedVectors:
 def search(queries: SegmentedVectors, candidates: SegmentedVectors, k: int) -> np.ndarray:
     """Rows of query id, candidate id and score: each query's ``k`` best among these candidates."""
     found = [np.empty((0, 3), np.int64)]
+    # No score exceeds the product of two norms, so the narrowest integers that hold it are exact, and the fastest.
+    exact = np.min_scalar_type(-2 - int(queries.norms.max(initial=1) * candidates.norms.max(initial=1)))
+    asked, offered = (side.values.astype(exact, copy=False) for side in (queries, candidates))
     for rows in _slices(len(queries.ids), _QUERIES_AT_ONCE):
         best, floors = found[0], np.full(len(queries.ids), -np.inf)
         for columns in _slices(len(candidates.ids), _CANDIDATES_AT_ONCE):
             query, candidate = survivors(queries, rows, candidates, columns, floors[rows])
-            scores = _exact_scores(queries.values, query, candidates.values, candidate)
+            scores = _exact_scores(asked, query, offered, candidate)
             good = scores >= floors[query]
             best = np.vstack([best, np.column_stack([query[good], candidates.ids[candidate[good]], scores[good]])])
             best = best[np.lexsort((best[:, 1], -best[:, 2], best[:, 0]))]
@@ -155,8 +158,9 @@ def survivors(
 
 def _exact_scores(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     scores = np.zeros(len(left_rows), np.int64)
-    for pairs in _slices(len(scores), _PAIRS_AT_ONCE):
-        scores[pairs] = np.einsum("ij,ij->i", left[left_rows[pairs]], right[right_rows[pairs]])
+    for start in range(0, len(scores), _PAIRS_AT_ONCE):
+        pairs = slice(start, start + _PAIRS_AT_ONCE)
+        scores[pairs] = np.einsum("ij,ij->i", left.take(left_rows[pairs], 0), right.take(right_rows[pairs], 0))
     return scores
 
 

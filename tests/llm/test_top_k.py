@@ -12,6 +12,7 @@ from lossbook.llm.top_k import (
     SegmentedVectors,
     quantised,
     rows_per_block,
+    search,
     survivors,
     tile_grid,
     top_k_inner_product,
@@ -73,6 +74,14 @@ def test_tiles_are_bounded_nearly_square_and_fill_the_cores():
     assert tile_grid(0, 0, 50_000, cores=4) == (1, 4)
 
 
+@pytest.mark.parametrize("component", [7, 8, 127, 128, 2**15 - 1, 2**15, 2**30])
+def test_scores_are_exact_at_the_edge_of_each_integer_width(component):
+    rows = list(enumerate([[component] * 2, [component] * 2, [-component] * 2, [component, -component]]))
+    segmented = SegmentedVectors(np.arange(4), np.array([vector for _, vector in rows]), RESOLUTIONS)
+    expected = [[query_id, vec_id, score] for query_id, _, vec_id, score in best_of_all_pairs(rows, rows, 3)]
+    assert search(segmented, segmented, 3).tolist() == expected
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2, 3]), (2, [-4]), (3, []), (4, [1] * 5000), (5, [2**31, 0])]
     unusable = [(None, [9, 9]), (6, None), (7, [1, None]), (8, [2**40, 1])]
