@@ -1,7 +1,8 @@
 """Finding licences in texts by their likeness to templates: the Dice coefficient over sets of word bigrams.
 
-A notice is a small part of its document, so the whole text is compared first, then its paragraphs, their lines
-and those lines' sentences. A passage that matches is not divided further.
+A notice is a small part of its document, and may span paragraphs or start in the middle of a line. So the text is
+cut into pieces at the ends of lines and sentences, and every run of consecutive pieces is a possible match. A whole
+text or paragraph that matches is not divided further.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
+from collections import OrderedDict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +30,8 @@ MIN_DICE = 0.85
 _MATCHES = "array<struct<license: string, dice: double, start: int, end: int>>"
 _TOKEN = re.compile(r"[^\W_]+")
 
-# What ends a paragraph, a line and a sentence.
-_DIVIDERS = tuple(map(re.compile, (r"\n[^\w\n]*\n", r"\n", r"(?<=[.!?])\s+")))
+_PARAGRAPH_GAP = re.compile(r"\n[^\w\n]*\n")
+_LINE_OR_SENTENCE_GAP = re.compile(r"\n|(?<=[.!?])[^\S\n]+")
 
 
 def scan_licenses(
@@ -55,8 +58,16 @@ def scan_licenses(
 
 def bigrams(text: str) -> set[tuple[str, str]]:
     """Pairs of neighbouring words, regardless of case, Unicode form, punctuation and the spelling of 'licence'."""
-    folded = unicodedata.normalize("NFKC", text).lower().replace("licenc", "licens")
-    return set(pairwise(_TOKEN.findall(folded)))
+    return set(pairwise(_words(text)))
+
+
+def _words(text: str) -> list[str]:
+    return _TOKEN.findall(unicodedata.normalize("NFKC", text).lower().replace("licenc", "licens"))
+
+
+def _parts(text: str, gaps: re.Pattern, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The spans that ``text[start:end]`` falls into when it is cut on both sides of each gap."""
+    return pairwise([start, *(place for gap in gaps.finditer(text, start, end) for place in gap.span()), end])
 
 
 class TemplateIndex:
@@ -85,27 +96,72 @@ class TemplateIndex:
         smallest, largest = -(-size * over // under), known * under // over
         return self._templates[bisect_left(self._sizes, smallest) : bisect_right(self._sizes, largest)]
 
-    def matches(self, passage: str, offset: int = 0, depth: int = 0) -> Iterator[tuple[str, float, int, int]]:
-        """Licence, coefficient, start and end of the passage if it matches, or else of its matching parts."""
-        own = bigrams(passage)
+    def matches(self, text: str) -> Iterator[tuple[str, float, int, int]]:
+        """Licence, coefficient, start and end of the text if it matches, or else of its matching runs, in order.
+
+        Of runs that overlap, the highest coefficient wins, then the most bigrams, then the shortest span.
+        """
+        own = bigrams(text)
         known = own & self._known
+        if whole := self._best(len(own), known):
+            yield *whole, 0, len(text)
+        elif held := self._held_templates(known):
+            taken, chosen = bytearray(len(text)), []
+            for _, (name, dice, start, end) in sorted(self._ranked_runs(text, held)):
+                if taken.find(1, start, end) < 0:
+                    taken[start:end] = b"\1" * (end - start)
+                    chosen.append((name, dice, start, end))
+            yield from sorted(chosen, key=itemgetter(2))
+
+    def _best(self, size: int, known: set) -> tuple[str, float] | None:
+        """Licence and coefficient of the nearest template, if a passage of ``size`` bigrams matches any."""
         scores = (
-            (2 * len(known & template) / (len(own) + len(template)), name)
-            for name, template in self.candidates(len(own), len(known))
+            (name, 2 * len(known & template) / (size + len(template)))
+            for name, template in self.candidates(size, len(known))
         )
-        dice, name = min(scores, key=lambda score: (-score[0], score[1]), default=(0.0, None))
-        if dice >= self._min_dice:
-            yield name, dice, offset, offset + len(passage)
-        elif self._may_hold_a_match(known):
-            for level in range(depth, len(_DIVIDERS)):
-                cuts = [place for gap in _DIVIDERS[level].finditer(passage) for place in gap.span()]
-                if cuts:
-                    for start, end in zip([0, *cuts[1::2]], [*cuts[::2], len(passage)]):
-                        yield from self.matches(passage[start:end], offset + start, level + 1)
-                    return
-
-    def _may_hold_a_match(self, known: set) -> bool:
-        """A part has no bigram that its passage lacks, so the passage must hold enough of some template."""
+        matching = (score for score in scores if score[1] >= self._min_dice)
+        return min(matching, key=lambda score: (-score[1], score[0]), default=None)
+
+    def _held_templates(self, known: set) -> list[set]:
+        """A run has no bigram that its text lacks, so it can only match templates of which the text holds enough."""
         over, under = self._ratio
         fitting = self.candidates(0, len(known))
-        return any(len(known & template) * under >= len(template) * over for _, template in fitting)
+        return [template for _, template in fitting if len(known & template) * under >= len(template) * over]
+
+    def _pieces(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
+        """Start, end and words of each matching paragraph, and of each sentence in the lines of the others."""
+        for paragraph in _parts(text, _PARAGRAPH_GAP, 0, len(text)):
+            own = bigrams(text[slice(*paragraph)])
+            whole = self._best(len(own), own & self._known)
+            for start, end in [paragraph] if whole else _parts(text, _LINE_OR_SENTENCE_GAP, *paragraph):
+                if words := _words(text[start:end]):
+                    yield start, end, words
+
+    def _ranked_runs(self, text: str, held: list[set]) -> Iterator[tuple[tuple, tuple[str, float, int, int]]]:
+        """Rank and match of the runs of pieces that match one of the ``held`` templates.
+
+        A run's coefficient changes only where a new bigram appears, so it grows from one such piece to the next,
+        until it has too many foreign bigrams for even the largest template. The work per piece thus depends on the
+        templates alone, however long or repetitive the text is.
+        """
+        over, under = self._ratio
+        wanted, most_foreign = set().union(*held), max(map(len, held)) * (under - over) // over
+        # The bigrams from the current piece on, in order of first appearance, each with the end of the piece there.
+        ahead, following = OrderedDict(), []
+        for start, piece_end, words in reversed(list(self._pieces(text))):
+            placed = [*((word, piece_end) for word in words), *following]
+            for (second, end), (first, _) in pairwise(reversed(placed)):
+                ahead[first, second] = end
+                ahead.move_to_end((first, second), last=False)
+            following, known, foreign = placed[:1], set(), 0
+            for end, fresh in groupby(ahead.items(), key=itemgetter(1)):
+                for pair, _ in fresh:
+                    if pair in wanted:
+                        known.add(pair)
+                    elif (foreign := foreign + 1) > most_foreign:
+                        break
+                if foreign > most_foreign:
+                    break
+                size = len(known) + foreign
+                if best := self._best(size, known):
+                    yield (-best[1], -size, end - start, start), (*best, start, end)

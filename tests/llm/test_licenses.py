@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -27,6 +29,12 @@ def found(text: str) -> list[tuple[str, str]]:
     return [(name, text[start:end]) for name, _, start, end in INDEX.matches(text)]
 
 
+def in_paragraphs(name: str) -> str:
+    """A licence in its usual layout: wrapped, with a paragraph for each condition and for the disclaimer."""
+    breaks = r" (?=[123]\. |The above copyright|(?:The|This) software is provided)"
+    return "\n\n".join(map(textwrap.fill, re.split(breaks, " ".join(FULL_TEXTS[name].split()))))
+
+
 def test_every_template_finds_its_own_licence():
     assert all(found(wording) == [(name, wording)] for name, wording in TEMPLATES)
 
@@ -48,6 +56,57 @@ def test_notices_are_found_as_lines_and_as_sentences():
     assert found(text) == [("CC-BY-SA-4.0", line), ("All-Rights-Reserved", sentence)]
 
 
+@pytest.mark.parametrize("margin", ["", "# ", " * "])
+@pytest.mark.parametrize("name", ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"])
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_document(name, margin):
+    wording = textwrap.indent(in_paragraphs(name), margin, lambda line: True)
+    before = f"{prose(1, 300)}\n\nCopyright (c) 2020 Example\n\n"
+    text = f"{before}{wording}\n\n{prose(2, 300)}"
+    assert list(INDEX.matches(text)) == [(name, 1.0, len(before), len(before) + len(wording))]
+
+
+@pytest.mark.parametrize("width", [20, 47, 72, 10_000])
+def test_a_wrapped_notice_is_found_inside_a_paragraph(width):
+    for name, wording in FULL_TEXTS.items():
+        paragraph = f"{prose(1, 200)}. {' '.join(wording.split()).rstrip('.')}. {prose(2, 200)}"
+        text = textwrap.fill(paragraph, width, break_long_words=False)
+        assert [match[:2] for match in INDEX.matches(text)] == [(name, 1.0)]
+
+
+def test_neighbouring_licences_are_found_one_by_one():
+    stated = [(name, in_paragraphs(name)) for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT", "MIT", "ISC")]
+    stated.insert(3, ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"))
+    assert found("\n\n".join(wording for _, wording in stated)) == stated
+
+
+def test_a_wrapped_notice_wins_over_its_first_line():
+    notice = "Licensed under the GNU General Public License, version\n3."
+    assert found(f"{prose(1, 50)}\n{notice}\n{prose(2, 50)}") == [("GPL-3.0", notice)]
+
+
+def test_a_notice_repeated_many_times_is_found_each_time():
+    notice = "Released under\nthe MIT License."
+    assert found("\n".join([prose(1, 50), *[notice] * 10_000])) == [("MIT", notice)] * 10_000
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.7, 0.85, 1.0])
+def test_the_search_agrees_with_scoring_every_run_of_lines(min_dice):
+    draw = random.Random(0)
+    for _ in range(150):
+        lines = [" ".join(draw.choices("abcde", k=draw.randint(1, 4))) for _ in range(14)]
+        templates = [(name, " ".join(lines[draw.randrange(10) :][: draw.randint(2, 6)])) for name in "XYZ"]
+        text, runs, expected = "\n".join([prose(0, 200), *lines]), [], []
+        spans = [line.span() for line in re.finditer(".+", text)][1:]
+        for (start, _), (_, end) in combinations_with_replacement(spans, 2):
+            own = bigrams(text[start:end])
+            rank, name = min((-2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), n) for n, t in templates)
+            runs.append((rank, -len(own), end - start, start, end, name))
+        for rank, _, _, start, end, name in sorted(runs):
+            if -rank >= min_dice and all(end <= other[2] or other[3] <= start for other in expected):
+                expected.append((name, -rank, start, end))
+        assert list(TemplateIndex(templates, min_dice).matches(text)) == sorted(expected, key=lambda match: match[2])
+
+
 def test_a_mere_mention_is_no_licence():
     assert found("We argued for hours about whether the MIT License suits a book of poems.") == []
 
