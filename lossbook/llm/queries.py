@@ -16,7 +16,7 @@ from lossbook.llm.mixing import cyclic_weights, mix_sources
 from lossbook.llm.near_duplicates import near_duplicate_groups
 from lossbook.llm.piece_cache import vocabulary_path
 from lossbook.llm.quality_classifier import fit_quality_model
-from lossbook.llm.sharding import plan_shards
+from lossbook.llm.sharding import describe_shards, write_shards
 from lossbook.llm.substrings import remove_repeated_passages
 from lossbook.llm.text_counts import text_counts
 from lossbook.llm.token_store import read_token_store, write_token_store
@@ -98,8 +98,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Place the documents in 24 contiguous shards of nearly equal bytes."""
-    return plan_shards(read_corpus_table(spark, folder), shards=24).selectExpr(
+    """Write the corpus as 24 contiguous shards of nearly equal bytes, and describe each document as it is read back."""
+    docs, path = read_corpus_table(spark, folder), scratch_path(spark)
+    write_shards(docs, path, shards=24)
+    return describe_shards(spark, path, docs.schema).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "byte_offset"
     )
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lossbook.llm.frames import utf8
 from lossbook.sources.scratch import materialize
@@ -12,6 +13,7 @@ from lossbook.sources.scratch import materialize
 RECORD_OVERHEAD = 8
 
 _ORDER = ("doc_id", "size", "text_crc32")
+_LAST_COPY = 2**63 - 1
 
 
 def plan_shards(docs: DataFrame, shards: int, overhead: int = RECORD_OVERHEAD) -> DataFrame:
@@ -32,24 +34,48 @@ def write_shards(docs: DataFrame, path: str, shards: int, overhead: int = RECORD
     """Write the shards of :func:`plan_shards` as new folders ``shard=N``, each one file in order of ``slot``.
 
     The document, with all its columns, is in the struct ``document``. It finds its shard by bisection among the
-    shards' first records, so the texts are shuffled only once. Repeated rows at a cut all go to the later shard.
+    shards' first records, so the texts are shuffled only once. Only if a cut parts repeated rows are the rows at the
+    cuts shuffled once more, to number their copies.
     """
     record = F.struct(*(F.col(name).cast("long").alias(name) for name in _ORDER))
-    starts = plan_shards(docs, shards, overhead).where("slot = 0")
+    key = F.struct(record.alias("record"), F.col("copy").cast("long").alias("copy"))
+    copy = F.row_number().over(Window.partitionBy(*_ORDER).orderBy("shard", "slot"))
+    starts = plan_shards(docs, shards, overhead).withColumn("copy", copy).where("slot = 0")
     # One entry per shard. As JSON, the list is a single constant of the plan.
-    listed = starts.agg(F.sort_array(F.collect_list(F.struct(record.alias("first"), "shard"))).alias("starts"))
-    cuts = F.from_json(F.lit(listed.select(F.to_json("starts")).first()[0]), listed.schema["starts"].dataType)
+    listed = starts.agg(F.sort_array(F.collect_list(F.struct(key.alias("first"), "shard"))).alias("starts"))
+    as_json, parts_copies = listed.select(F.to_json("starts"), F.array_max("starts.first.copy") > 1).first()
+    cuts = F.from_json(F.lit(as_json), listed.schema["starts"].dataType)
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + stride)["first"] <= record, passed + stride).otherwise(passed)
+        return F.when(F.try_element_at(cuts, passed + stride)["first"] <= key, passed + stride).otherwise(passed)
 
     strides = F.lit([1 << bit for bit in reversed(range(shards.bit_length()))])
-    shard = F.element_at(cuts, F.aggregate(strides, F.lit(0), advance))["shard"]
+    cut = F.element_at(cuts, F.aggregate(strides, F.lit(0), advance))
+    rows = _measured(docs, overhead, F.struct("*").alias("document")).withColumn("copy", F.lit(_LAST_COPY))
+    if parts_copies:
+        at_cut = cut["first"]["record"] == record
+        any_copy = F.row_number().over(Window.partitionBy(*_ORDER).orderBy(*_ORDER))
+        rows = rows.where(~at_cut).unionByName(rows.where(at_cut).withColumn("copy", any_copy))
     slot = F.row_number().over(Window.partitionBy("shard").orderBy(*_ORDER)).cast("long") - 1
-    placed = _measured(docs, overhead, F.struct("*").alias("document")).withColumn("shard", shard)
+    placed = rows.withColumn("shard", cut["shard"]).drop("copy")
     placed.repartitionById(shards, "shard").withColumn("slot", slot).write.partitionBy("shard").parquet(path)
 
 
+def describe_shards(spark: SparkSession, path: str, schema: StructType, overhead: int = RECORD_OVERHEAD) -> DataFrame:
+    """The columns of :func:`plan_shards`, worked out from the texts and places that :func:`write_shards` stored.
+
+    ``schema`` is that of the documents. An empty corpus leaves no file from which it could be read.
+    """
+    layout = StructType().add("document", schema).add("slot", "long").add("shard", "integer")
+    stored = spark.read.schema(layout).parquet(path).select("document.doc_id", "document.text", "shard", "slot")
+    # Written down, so that the texts are read once although their sizes are needed twice.
+    records = materialize(_measured(stored, overhead, F.col("shard"), F.col("slot")))
+    totals = records.groupBy("shard").agg(F.sum("size").alias("bytes"))
+    earlier = totals.select("shard", (F.sum("bytes").over(Window.orderBy("shard")) - F.col("bytes")).alias("earlier"))
+    offset = F.col("earlier") + F.sum("size").over(Window.partitionBy("shard").orderBy("slot")) - F.col("size")
+    return records.join(F.broadcast(earlier), "shard").select(*_ORDER, offset.alias("byte_offset"), "shard", "slot")
+
+
 def _measured(docs: DataFrame, overhead: int, *carried: Column) -> DataFrame:
     size = F.octet_length(utf8()).cast("long") + overhead
     return docs.select("doc_id", size.alias("size"), F.crc32(utf8()).alias("text_crc32"), *carried)

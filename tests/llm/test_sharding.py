@@ -50,6 +50,14 @@ def test_written_shards_follow_the_plan(spark, small, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "shards")).select(*place), plan_shards(docs, 16).select(*place))
 
 
+@pytest.mark.parametrize("shards", [3, 8, 50])
+def test_repeated_rows_are_parted_at_a_cut_as_planned(spark, tmp_path, shards):
+    docs = documents(spark, [*[(None, None)] * 9, (1, "once"), *[(2, "again")] * 14, (3, "last")])
+    place = ("doc_id", "shard", "slot")
+    write_shards(docs, str(tmp_path / "shards"), shards)
+    assert_same(spark.read.parquet(str(tmp_path / "shards")).select(*place), plan_shards(docs, shards).select(*place))
+
+
 def test_no_documents_give_no_plan_and_no_shards_are_an_error(spark, tmp_path):
     write_shards(documents(spark, []), str(tmp_path / "shards"), shards=3)
     assert list(tmp_path.rglob("*.parquet")) == []
@@ -63,3 +71,15 @@ def test_the_query_matches_sql(spark, medium, large_data_plans):
     assert_same(plan.select(*expected.column_names), expected)
     rest = {row.doc_id: (row.text_crc32, row.law, row.grown_shard) for row in plan.collect()}
     assert rest == {doc_id: (zlib.crc32(text.encode()), "bytes", None) for doc_id, text in stored_texts(medium).items()}
+
+
+@pytest.mark.parametrize("rows", [[], [(None, "no id"), *enumerate(ODD_TEXTS), *[(30, "again")] * 40]])
+def test_the_query_stores_every_text_and_agrees_with_the_plan(spark, tmp_path, monkeypatch, rows):
+    docs, path = documents(spark, rows), tmp_path / "shards"
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "scratch_path", lambda _: str(path))
+    described, plan = queries.balanced_shards(spark, str(tmp_path)), plan_shards(docs, shards=24)
+    stored = [row for file in path.glob("shard=*/*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
+    assert Counter((row["document"]["doc_id"], row["document"]["text"]) for row in stored) == Counter(rows)
+    assert described.select(*plan.columns).dtypes == plan.dtypes
+    assert Counter(described.select(*plan.columns).collect()) == Counter(plan.collect())
