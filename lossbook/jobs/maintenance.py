@@ -11,8 +11,8 @@ from lossbook.operators.joins import lookup
 from lossbook.operators.servicing import latest_reports, with_reported_values
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.schemas import APPLIED_UPDATES, BORROWERS, LOANS, OPENING_VALUES, SNAPSHOT, Table
-from lossbook.sources.scratch import materialize
-from lossbook.sources.sizes import sized_join
+from lossbook.sources.scratch import materialize, reusable
+from lossbook.sources.sizes import is_small, sized_join
 from lossbook.sources.warehouse import Warehouse
 
 
@@ -27,8 +27,12 @@ def apply_loan_updates(warehouse: Warehouse, updates: DataFrame, policy: Provisi
     warehouse.require(LOANS)
     warehouse.insert_absent(APPLIED_UPDATES, updates.where("loan_code IS NOT NULL").distinct())
     loans, reports = warehouse.read(LOANS), materialize(latest_reports(warehouse.read(APPLIED_UPDATES)))
-    warehouse.insert_absent(OPENING_VALUES, sized_join(loans, reports, "loan_code", "left_semi"))
-    warehouse.replace(LOANS, with_reported_values(sized_join(loans, reports, "loan_code", "left"), policy))
+    joined = sized_join(loans, reports.drop("last_event_time"), "loan_code", "left")
+    if not is_small(reports):
+        # This join shuffles the loans, so both writes share its result.
+        joined = reusable(joined)
+    warehouse.insert_absent(OPENING_VALUES, joined.where("reported IS NOT NULL"))
+    warehouse.replace(LOANS, with_reported_values(joined, policy))
 
 
 @job
