@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from lossbook.functions import evidence
 from lossbook.functions.numeric import step_function
 from lossbook.operators.joins import lookup
-from lossbook.operators.merging import stacked
-from lossbook.operators.portfolio import borrower_outcomes
+from lossbook.operators.portfolio import loans_with_borrowers
 from lossbook.policy import MODEL_FEATURES, WOE_SUFFIX, FeatureSet
 from lossbook.sources.inputs import literal_frame
 from lossbook.sources.scratch import settle
@@ -62,17 +61,8 @@ def value_counts(outcomes: DataFrame, features: FeatureSet = MODEL_FEATURES, by:
 
 
 def book_value_counts(loans: DataFrame, borrowers: DataFrame, features: FeatureSet = MODEL_FEATURES) -> DataFrame:
-    """The :func:`value_counts` of the loans that have a borrower, without building their modelling rows.
-
-    A borrower's features are counted once, weighted by their loans, and only a loan's own features once per loan.
-    """
-    of_borrower = features.only([name for name in features.names if name in borrowers.columns])
-    of_loan = features.only([name for name in features.names if name not in borrowers.columns])
-    parts = [value_counts(borrower_outcomes(loans, borrowers), of_borrower)] if of_borrower.names else []
-    if of_loan.names:
-        held = lookup(loans, borrowers.select("borrower_id"), "borrower_id", "loan_id", "left_semi")
-        parts.append(value_counts(as_outcomes(held), of_loan))
-    return stacked(parts)
+    """The :func:`value_counts` of the loans that have a borrower, in one scan of each table."""
+    return value_counts(as_outcomes(loans_with_borrowers(loans, borrowers)), features)
 
 
 def information_values(counts: DataFrame) -> DataFrame:
