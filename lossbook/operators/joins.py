@@ -30,6 +30,9 @@ _MAX_HOT_KEYS = 2000
 # A key that is just hot gets this many parts. Parts are dealt out by hash, and only small ones even out.
 _FEWEST_PARTS = 4
 
+# Rows of both sides that one task of a join on bare keys sorts.
+KEYS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -109,6 +112,21 @@ def lookup(
     return many.join(few, hot.join_columns, how).drop(SALT)
 
 
+def unmatched_keys(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The key of every fact that has one which the dimension lacks.
+
+    Bare keys compress so well that a shuffle partition of ordinary size holds many millions, and takes gigabytes
+    to sort. So the tasks are counted from the rows, and their memory stays the same as the tables grow.
+    """
+    named, known = facts.where(F.col(key).isNotNull()), dimension.select(key)
+    if is_small(known) or is_small(named):
+        return lookup(named, known, key, spread_by, "left_anti").select(key)
+    tasks = max(math.ceil((facts.count() + dimension.count()) / KEYS_PER_TASK), shuffle_partitions(facts.sparkSession))
+    hot = HotKeys.find(named, key)
+    many, few = (side.repartition(tasks, *hot.join_columns) for side in hot.salted(named, known, spread_by))
+    return many.join(few.hint("merge"), hot.join_columns, "left_anti").select(key)
+
+
 def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The table's rows that have one of a batch's keys, ready for several passes.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.functions.scoring import is_probability
-from lossbook.operators.merging import not_stored
+from lossbook.operators.joins import unmatched_keys
 from lossbook.operators.validation import FeedRules
 from lossbook.policy import STANDARD_SCALE, ScoreScale
 
@@ -42,9 +42,13 @@ def repeated_keys(rows: DataFrame, key: Column, message_id: str | None = None) -
 
 
 def missing_parents(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """Non-null foreign keys that no parent has. Counting first means that each is looked up once."""
-    named = children.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return not_stored(named, parents, key).selectExpr(f"string({key}) AS missing_key", "row_count")
+    """Non-null foreign keys that no parent has, and the rows that hold each. The children's id is their first column.
+
+    Only the missing keys are counted, so sound references never fill an aggregation's memory.
+    """
+    missing = unmatched_keys(children, parents, key, children.columns[0])
+    counted = missing.groupBy(key).agg(F.count("*").alias("row_count"))
+    return counted.selectExpr(f"string({key}) AS missing_key", "row_count")
 
 
 def acceptance_checks(
