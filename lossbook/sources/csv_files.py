@@ -26,13 +26,16 @@ ROWS_PER_FILE = 1_000_000
 # This one is longer than every stored text, so that no value can be mistaken for it.
 _NULL_MARKER = "null" * 32
 
+# Repeated values shrink well even at gzip's fastest level.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files."""
-    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a new folder of CSV files, plain or compressed with gzip."""
+    rows.write.options(**DIALECT, **(_GZIP if compressed else {}), maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
-def deliver_csv(rows: DataFrame, path: str) -> None:
+
+def deliver_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Put a folder of CSV files at a fixed path, in place of the earlier delivery.
 
     The files are finished beside the path and then renamed to it, so a failed write leaves the earlier ones whole.
@@ -40,12 +43,12 @@ def deliver_csv(rows: DataFrame, path: str) -> None:
     """
     files = Files(rows.sparkSession, path)
     path = files.absolute(path)
-    if not all(name.endswith(".csv") for name in files.names(path)):
+    if not all(name.endswith((".csv", ".csv.gz")) for name in files.names(path)):
         raise FileExistsError(f"{path} holds something other than an earlier delivery")
     draft = TemporaryFolder(rows.sparkSession, path.rpartition("/")[0], "_draft")
     archived = f"{_archive(path)}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     try:
-        write_csv(rows, f"{draft.location}/csv")
+        write_csv(rows, f"{draft.location}/csv", compressed)
         if files.exists(path):
             files.move(path, archived)
         files.move(f"{draft.location}/csv", path)

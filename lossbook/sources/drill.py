@@ -17,6 +17,7 @@ class StoppingWarehouse(Warehouse):
 
     def __init__(self, warehouse: Warehouse, before: Table) -> None:
         super().__init__(warehouse.spark, warehouse.root, warehouse.csv_paths)
+        self.compressed_files = warehouse.compressed_files
         self._before = before
 
     def _commit(self, table: Table, manifest: Manifest) -> None:

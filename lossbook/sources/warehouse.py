@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lossbook.sources.csv_files import deliver_csv, earlier_deliveries, read_csv
 from lossbook.sources.files import Files
 from lossbook.sources.inputs import literal_frame, table_path
-from lossbook.sources.schemas import DELIVERED_FILES, Table
+from lossbook.sources.schemas import DELIVERED_FILES, WOE_DATASET, Table
 from lossbook.sources.scratch import PARQUET_CODEC, materialize, scratch_path
 from lossbook.sources.sizes import input_bytes, is_batch, is_small, sized_join
 
@@ -56,6 +56,7 @@ class Warehouse:
     """The tables under ``root``, which may lie on any file system that Spark can reach.
 
     ``csv_paths`` says where to deliver the encoded loans and the reports; by default, under ``root/files``.
+    All are plain CSV but encoded loans without a path: those only pass from job to job, and are compressed with gzip.
     """
 
     def __init__(self, spark: SparkSession, root: str, csv_paths: Mapping[Table, str] | None = None) -> None:
@@ -63,6 +64,7 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.absolute(root)
         self.csv_paths = {table: f"{self.root}/files/{table.name}" for table in DELIVERED_FILES} | dict(csv_paths or {})
+        self.compressed_files = {WOE_DATASET} - set(csv_paths or {})
 
     @classmethod
     def trial_copy(cls, spark: SparkSession, folder: str, *tables: Table) -> Self:
@@ -150,7 +152,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         if table in self.csv_paths:
-            deliver_csv(table.conform(rows), self.csv_paths[table])
+            deliver_csv(table.conform(rows), self.csv_paths[table], table in self.compressed_files)
         else:
             number = self._current(table.name).number + 1
             self._commit(table, Manifest(number, self._write(table, number, rows)))
