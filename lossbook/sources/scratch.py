@@ -51,7 +51,8 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute rows once and read them back from Parquet, by default in the same session."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path, compression=PARQUET_CODEC if _scope_folder.get() else None)
+    writer = rows.write.option("compression", PARQUET_CODEC) if _scope_folder.get() else rows.write
+    writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

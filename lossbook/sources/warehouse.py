@@ -221,10 +221,10 @@ class Warehouse:
         """Write new folders, one for each value of ``part``, and return them."""
         version = f"{self.root}/{table.name}/data/version={number:08d}-{uuid.uuid4().hex[:8]}"
         if part is None:
-            table.conform(rows).write.parquet(f"{version}/part=all", compression=PARQUET_CODEC)
+            table.conform(rows).write.option("compression", PARQUET_CODEC).parquet(f"{version}/part=all")
         else:
             parted = table.conform(rows).withColumn("part", part)
-            parted.write.partitionBy("part").parquet(version, compression=PARQUET_CODEC)
+            parted.write.option("compression", PARQUET_CODEC).partitionBy("part").parquet(version)
         return [f"{version}/{name}" for name in self.files.names(version)]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
