@@ -14,7 +14,7 @@ from lossbook.jobs.predictions import trained_model
 from lossbook.jobs.provisions import provision_book
 from lossbook.jobs.runs import full_run, period_end_run
 from lossbook.models.split import with_split
-from lossbook.operators.views import PORTFOLIO_OVERVIEW
+from lossbook.operators.views import PORTFOLIO_OVERVIEW, large_borrowers
 from lossbook.plans.book import RUN_DATE, SCORED_BOOK
 from lossbook.policy import MODEL_FEATURES
 from lossbook.sources import schemas
@@ -59,10 +59,12 @@ def deliver_audit_files(spark: SparkSession, folder: str) -> DataFrame:
     paths = {file: f"{outbox}/{file.name}" for file in schemas.DELIVERED_FILES}
     warehouse = Warehouse(spark, scratch_path(spark), paths)
     warehouse.adopt(folder, *SCORED_BOOK, FEATURE_VALUES)
+    # Servicing messages never move a loan to another borrower, so these hold for both deliveries.
+    hot = large_borrowers(warehouse.read(LOANS))
 
     def deliver(number: int) -> list[tuple]:
-        build_woe_dataset(warehouse)
-        provision_book(warehouse, RUN_DATE)
+        build_woe_dataset(warehouse, hot=hot)
+        provision_book(warehouse, RUN_DATE, hot=hot)
         return [(number, file.name, *_control_figures(spark, file, path)) for file, path in paths.items()]
 
     first = deliver(1)

@@ -10,11 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossbook.jobs import provisions
+from lossbook.operators.joins import HotKeys
 from lossbook.operators.portfolio import scored_loans
-from lossbook.operators.provisioning import provision, top_exposures
+from lossbook.operators.provisioning import provision, top_exposure_candidates, top_exposures
+from lossbook.operators.views import large_borrowers
 from lossbook.plans.book import RUN_DATE, SCORED_BOOK
+from lossbook.plans.runs import deliver_audit_files
+from lossbook.sources.inputs import read_tables
 from lossbook.sources.schemas import LOANS, SNAPSHOT, TOP_EXPOSURES_REPORT
-from tests.support import assert_same
+from lossbook.sources.scratch import materialize
+from tests.support import assert_same, executed_plan, frame
 
 
 def test_provisions_are_written_compactly_and_without_codes(warehouse, awkward, large_data_plans, monkeypatch):
@@ -40,3 +45,54 @@ def test_codes_decide_among_tied_top_exposures(warehouse, awkward, large_data_pl
     provisions.provision_book(warehouse, RUN_DATE)
     expected = top_exposures(provision(scored_loans(*map(warehouse.read, SCORED_BOOK))))
     assert_same(warehouse.read(TOP_EXPOSURES_REPORT), TOP_EXPOSURES_REPORT.conform(expected))
+
+
+@pytest.mark.slow
+def test_one_search_for_large_borrowers_serves_both_deliveries(spark, awkward, large_data_plans, monkeypatch):
+    def of_the_loans(rows) -> bool:
+        return any(LOANS.name in file for file in rows.inputFiles())
+
+    def recorded_find(rows, key):
+        searches.append(of_the_loans(rows))
+        return find(rows, key)
+
+    def recorded_salted(hot, many, few, spread_by):
+        joins.append(of_the_loans(many) and bool(hot.parts))
+        return salted(hot, many, few, spread_by)
+
+    searches, joins, find, salted = [], [], HotKeys.find, HotKeys.salted
+    monkeypatch.setattr(HotKeys, "find", recorded_find)
+    monkeypatch.setattr(HotKeys, "salted", recorded_salted)
+    deliver_audit_files(spark, awkward)
+    assert (sum(searches), sum(joins)) == (1, 4)
+
+
+def test_large_borrowers_found_earlier_change_no_row_despite_null_keys_and_copies(spark, awkward, large_data_plans):
+    loans, borrowers, predictions = read_tables(spark, awkward, *SCORED_BOOK)
+    hot = large_borrowers(loans)
+    gaps = {"loan_id": F.expr("IF(loan_id % 3 = 0, NULL, loan_id)"), "borrower_id": F.expr("nullif(borrower_id, 0)")}
+    book = loans.union(loans.withColumns(gaps)), borrowers.union(borrowers), predictions
+    assert hot.parts
+    assert_same(scored_loans(*book, hot), scored_loans(*book))
+
+
+@pytest.mark.parametrize(
+    ("amounts", "kept", "second_pass"),
+    [
+        pytest.param([9, 8, 7, 6, None], 3, False, id="no tie"),
+        pytest.param([9, 7, 7, 6, 6], 3, False, id="ties within and below"),
+        pytest.param([9, 8, 7, 7, 7, 6], 5, True, id="tie for the last place"),
+        pytest.param([9, 8, -7, None], 3, True, id="just enough"),
+        pytest.param([9, None, None, None], 4, True, id="too few amounts"),
+        pytest.param([], 0, True, id="none impaired"),
+    ],
+)
+def test_candidates_for_the_top_exposures_usually_take_one_pass(spark, amounts, kept, second_pass):
+    impaired = [
+        dict(loan_id=place % 2 or None, ifrs9_stage=2, ecl_amount=amount and Decimal(amount))
+        for place, amount in enumerate(amounts)
+    ]
+    performing = dict(loan_id=5, ifrs9_stage=1, ecl_amount=Decimal(99))
+    candidates = top_exposure_candidates(materialize(frame(spark, SNAPSHOT, [performing, *impaired])), count=3)
+    assert_same(candidates, frame(spark, SNAPSHOT, impaired[:kept]))
+    assert ("FileScan" in executed_plan(candidates)) == second_pass
