resume_after_stop: commit finished work instead of redoing it

Symptom: A period-end run that stopped twice read 61.6 million rows and shuffled 507 MB for a book of 2 million loans.
Evidence: After each stop the restart ignored the table version that was already fully written, so the loan load and the provisioning joins both ran twice, stage for stage.
Fix: Note a written version in the run's journal before its commit. A restart with the same run id commits it if the feed, source tables, date and policy are unchanged, and computes afresh otherwise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 1001 s, shuffle 5.36 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.79 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4702 -> 3242 s, shuffle 32.23 -> 21.07 GB, spill 0.00 -> 0.00 GB, read 29.92 -> 22.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1230 -> 969 s, shuffle 5.36 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.79 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossbook.jobs.base import alongside, job
+from lossbook.jobs.restart import Prepared, write_once
 from lossbook.operators import loading
 from lossbook.operators.merging import highest_id
 from lossbook.operators.ordering import number_rows
 from lossbook.operators.validation import BORROWER_RULES
 from lossbook.sources.schemas import BORROWERS, LOANS, REJECTED_BORROWERS, REJECTED_LOANS, Table
 from lossbook.sources.scratch import materialize
-from lossbook.sources.warehouse import Warehouse
+from lossbook.sources.warehouse import Manifest, Warehouse
 
 
 @job
@@ -20,16 +21,24 @@ def load_borrowers(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the feed's new borrowers, creating the table if need be."""
     rejects = loading.rejected(BORROWER_RULES.screen(feed)).distinct()
     with alongside(warehouse, lambda: warehouse.insert_absent(REJECTED_BORROWERS, rejects)):
-        _add(warehouse, BORROWERS, loading.new_borrowers(feed, warehouse.read(BORROWERS)))
+        new = loading.new_borrowers(feed, warehouse.read(BORROWERS))
+        warehouse.commit(BORROWERS, _add(warehouse, BORROWERS, new))
 
 
 @job
-def load_loans(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Add the feed's new loans, each linked to its stored borrower."""
-    borrowers = warehouse.read(BORROWERS).select("borrower_code", "borrower_id")
-    screened = materialize(loading.screen_loans(feed, borrowers))
-    with alongside(warehouse, lambda: warehouse.insert_absent(REJECTED_LOANS, loading.rejected(screened))):
-        _add(warehouse, LOANS, loading.new_loans(screened, warehouse.read(LOANS)))
+def load_loans(warehouse: Warehouse, feed: DataFrame, run_id: str | None = None) -> None:
+    """Add the feed's new loans, each linked to its stored borrower.
+
+    With a ``run_id``, a restart takes up the loans that the run had written before it stopped.
+    """
+
+    def prepare() -> Prepared:
+        borrowers = warehouse.read(BORROWERS).select("borrower_code", "borrower_id")
+        screened = materialize(loading.screen_loans(feed, borrowers))
+        with alongside(warehouse, lambda: warehouse.insert_absent(REJECTED_LOANS, loading.rejected(screened))):
+            return Prepared(_add(warehouse, LOANS, loading.new_loans(screened, warehouse.read(LOANS))))
+
+    write_once(warehouse, LOANS, prepare, run_id, inputs=[feed, BORROWERS])
 
 
 @job
@@ -48,6 +57,7 @@ def highest_book_id(warehouse: Warehouse) -> int:
     return highest_id(warehouse.read(BORROWERS).select("borrower_id"), loan_ids)
 
 
-def _add(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+def _add(warehouse: Warehouse, table: Table, rows: DataFrame) -> Manifest:
+    """Number, stamp and write new rows. They count once the returned version is committed."""
     numbered = number_rows(rows, table.id_column, after=highest_book_id(warehouse))
-    warehouse.append(table, numbered.withColumn("created_at", F.localtimestamp()))
+    return warehouse.prepare_append(table, numbered.withColumn("created_at", F.localtimestamp()))

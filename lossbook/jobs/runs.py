@@ -13,6 +13,7 @@ from lossbook.jobs.load import load_borrowers, load_loans, load_portfolio
 from lossbook.jobs.predictions import merge_scores, train_and_score
 from lossbook.jobs.provisions import provision_book
 from lossbook.jobs.publish import publish_views
+from lossbook.jobs.restart import journal_folder
 from lossbook.models.boosted import STANDARD_BOOSTING, Boosting
 from lossbook.policy import STANDARD_POLICY, ProvisionPolicy
 from lossbook.sources.schemas import WOE_DATASET
@@ -34,7 +35,8 @@ def full_run(
 ) -> None:
     """Load, encode, train and score, provision and publish.
 
-    ``monotone`` and ``train_only`` choose the bins, as in the feature job. See :func:`period_end_run` for ``run_id``.
+    ``monotone`` and ``train_only`` choose the bins, as in the feature job. With a ``run_id``, a restart skips the
+    stages that were completed under that id.
     """
     stages = {
         "load": lambda: load_portfolio(warehouse, borrower_feed, loan_feed),
@@ -60,20 +62,21 @@ def period_end_run(
     """Load, merge outside scores, provision and publish.
 
     After a stop, call it again: repeating a stage changes nothing. With a ``run_id``, the stages that were
-    completed under that id are not even repeated.
+    completed under that id are not even repeated, and loans or a snapshot that were already written from the same
+    inputs are committed without being computed again.
     """
     stages = {
         "borrowers": lambda: load_borrowers(warehouse, borrower_feed),
-        "loans": lambda: load_loans(warehouse, loan_feed),
+        "loans": lambda: load_loans(warehouse, loan_feed, run_id),
         "scores": lambda: merge_scores(warehouse, score_feed, run_date),
-        "provisions": lambda: provision_book(warehouse, run_date, policy),
+        "provisions": lambda: provision_book(warehouse, run_date, policy, run_id=run_id),
     }
     _run_in_order(warehouse, stages, run_id)
     publish_views(warehouse, database)
 
 
 def _run_in_order(warehouse: Warehouse, stages: Mapping[str, Callable[[], None]], run_id: str | None) -> None:
-    journal = f"{warehouse.root}/_runs/{run_id}"
+    journal = journal_folder(warehouse, run_id)
     completed = warehouse.files.names(journal) if run_id else []
     for name, run in stages.items():
         if name in completed:

@@ -126,6 +126,10 @@ class Warehouse:
         (folder,) = [self.csv_paths[table]] if table in self.csv_paths else self._current(table.name).folders
         return folder
 
+    def version(self, table: Table) -> Manifest:
+        """The version of a Parquet table that is in force; number 0 if it was never written."""
+        return self._current(table.name)
+
     def highest_id(self, table: Table) -> int:
         """The table's highest id, and at least 0. Only if the last write did not record it is the table scanned."""
         recorded = self._current(table.name).highest_id
@@ -154,15 +158,27 @@ class Warehouse:
         if table in self.csv_paths:
             deliver_csv(table.conform(rows), self.csv_paths[table], table in self.compressed_files)
         else:
-            number = self._current(table.name).number + 1
-            self._commit(table, Manifest(number, self._write(table, number, rows)))
+            self.commit(table, self.prepare_replace(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are new, without rewriting any others."""
+        self.commit(table, self.prepare_append(table, rows))
+
+    def prepare_replace(self, table: Table, rows: DataFrame) -> Manifest:
+        """Write the files of a Parquet table's :meth:`replace`. Readers see nothing until :meth:`commit`."""
+        number = self._current(table.name).number + 1
+        return Manifest(number, self._write(table, number, rows))
+
+    def prepare_append(self, table: Table, rows: DataFrame) -> Manifest:
+        """Write the files of an :meth:`append`. Readers see nothing until :meth:`commit`."""
         current = self._current(table.name)
         written = self._write(table, current.number + 1, rows)
         added = [] if current.folders and self._scan(table, written).isEmpty() else written
-        self._commit(table, Manifest(current.number + 1, current.folders + added, current.buckets))
+        return Manifest(current.number + 1, current.folders + added, current.buckets)
+
+    def commit(self, table: Table, version: Manifest) -> None:
+        """Put a prepared version in force. This fails if the table has changed since it was prepared."""
+        self._commit(table, version)
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Of rows with distinct keys, add those whose key is not stored yet."""
