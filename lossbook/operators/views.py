@@ -54,21 +54,28 @@ def _rounded_mean(value: str, digits: int) -> str:
     return _rounded_quotient(f"sum(CAST({value} AS decimal(18,6)))", "count(*)", digits)
 
 
+# All four tables grow with the book, so none is broadcast, and loans and borrowers are each shuffled twice. Only the
+# second shuffle needs the salt. There, columns with few different values stand side by side, which compresses better.
 PORTFOLIO_OVERVIEW = View(
     "vw_credit_portfolio_overview",
     (LOANS, BORROWERS, PREDICTIONS, SNAPSHOT),
     f"""
-    WITH loans AS (SELECT *, {{one_salt}} FROM {{fact_loans}}),
+    WITH provisions AS (SELECT loan_id, ifrs9_stage, lgd, ecl_amount FROM {{fact_ecl_impairment}}),
+    loans AS (
+        SELECT loan_code, {{one_salt}}, is_defaulted, days_past_due, ifrs9_stage, term_months, interest_rate_pct,
+               loan_amount, collateral_value, lgd, current_balance, ecl_amount, loan_id, borrower_id
+        FROM {{fact_loans}} LEFT JOIN provisions USING (loan_id)
+    ),
     borrowers AS (
-        SELECT b.*, pd_12m, pd_lifetime, scorecard_points, {{all_salts}}
+        SELECT b.borrower_code, employment_status, {{all_salts}}, age, credit_score_bureau, debt_to_income_ratio,
+               annual_income, scorecard_points, pd_12m, pd_lifetime, borrower_id
         FROM {{dim_borrowers}} b LEFT JOIN {{pd_model_predictions}} p ON p.borrower_code = b.borrower_code
-    ),
-    provisions AS (SELECT loan_id, ifrs9_stage, lgd, ecl_amount FROM {{fact_ecl_impairment}})
+    )
     SELECT loan_id, loan_code, borrower_code, age, employment_status, annual_income, debt_to_income_ratio,
            credit_score_bureau, loan_amount, interest_rate_pct, term_months, collateral_value,
            current_balance AS ead, days_past_due, is_defaulted, pd_12m, pd_lifetime, scorecard_points,
            ifrs9_stage, lgd, ecl_amount, {stage_name_sql("ifrs9_stage")} AS ifrs9_stage_name
-    FROM loans LEFT JOIN provisions USING (loan_id) JOIN borrowers USING (borrower_id, {SALT})
+    FROM loans JOIN borrowers USING (borrower_id, {SALT})
     """,
 )
 

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lossbook.operators.joins import HotKeys, lookup
+from lossbook.operators.joins import SALT, HotKeys, lookup
 from lossbook.operators.matching import matched_pairs
 from lossbook.operators.ordering import number_rows, running_totals, with_previous
-from lossbook.operators.views import TOP_IMPAIRED_LOANS
-from lossbook.plans import dashboard, features, provisions, stress
+from lossbook.operators.views import PORTFOLIO_OVERVIEW, TOP_IMPAIRED_LOANS
+from lossbook.plans import dashboard, dashboard_sql, features, provisions, stress
 from lossbook.sources.inputs import read_tables
 from lossbook.sources.sizes import is_small, sized_join
-from tests.support import assert_same, executed_plan, largest_shuffle, settings
+from tests.support import assert_same, executed_plan, largest_shuffle, run_sql, settings
 
 
 def skewed_facts(spark):
@@ -71,6 +71,31 @@ def test_the_top_impaired_loans_do_not_shuffle_the_predictions(spark, awkward, l
     assert 0 < largest_shuffle(TOP_IMPAIRED_LOANS.over(loans, borrowers, many, snapshot)) < 1000
 
 
+def test_the_overview_spreads_a_large_borrower_but_shuffles_the_salt_only_once(spark, awkward, large_data_plans):
+    overview = dashboard.portfolio_overview(spark, awkward)
+    plan = executed_plan(overview)
+    below_the_first_shuffle = plan[: plan.index("fact_loans")].rpartition("Exchange")[2]
+    assert SALT in plan and SALT not in below_the_first_shuffle
+    assert largest_task_share(overview) < 1 / 4
+
+
+@pytest.mark.parametrize("kept", ["true", "false"], ids=["with scores and provisions", "without"])
+def test_the_overview_equals_plain_joins_on_null_keys_and_copies(spark, awkward, large_data_plans, kept):
+    def with_copies(rows, *keys):
+        gaps = {key: F.when(F.hash(key, F.lit(place)) % 4 != 0, F.col(key)) for place, key in enumerate(keys)}
+        return rows.union(rows.withColumns(gaps))
+
+    loans, borrowers, predictions, snapshot = read_tables(spark, awkward, *PORTFOLIO_OVERVIEW.tables)
+    tables = dict(
+        fact_loans=with_copies(loans, "loan_id", "borrower_id", "loan_code"),
+        dim_borrowers=with_copies(borrowers, "borrower_id", "borrower_code"),
+        pd_model_predictions=with_copies(predictions, "borrower_code").where(kept),
+        fact_ecl_impairment=with_copies(snapshot, "loan_id").where(kept),
+    )
+    expected = run_sql(awkward, dashboard_sql.PORTFOLIO_OVERVIEW_SQL, **tables)
+    assert_same(PORTFOLIO_OVERVIEW.over(*tables.values()), expected)
+
+
 @pytest.mark.parametrize("join", [sized_join, partial(lookup, spread_by="id")], ids=["plain", "salted"])
 @pytest.mark.parametrize(
     ("limit", "operators"),
